@@ -9,11 +9,17 @@ pandas UDF: one Arrow batch at a time, inside the tasks that hold the rows.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# Ship this module's code with the UDF, so Python workers need no installed package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def fold_text(value: str) -> str:
@@ -22,7 +28,7 @@ def fold_text(value: str) -> str:
     return "".join(ch for ch in folded if not unicodedata.combining(ch))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _fold_series(values: pd.Series) -> pd.Series:
     return values.map(fold_text, na_action="ignore")
 

@@ -42,7 +42,7 @@ def key_violations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def orphan_rows(child: DataFrame, parent: DataFrame, on: str, parent_key: str | None = None) -> DataFrame:
     """Child rows whose non-null ``on`` matches no parent key (FOREIGN KEY rule)."""
     keys = parent.select(F.col(parent_key or on).alias(on)).where(F.col(on).isNotNull())
-    return child.where(F.col(on).isNotNull()).join(keys, on, "left_anti")
+    return child.where(F.col(on).isNotNull()).join(keys, on, "left_anti").select(*child.columns)
 
 
 def orphan_tag_assignments(assignments: DataFrame, customers: DataFrame, tags: DataFrame) -> DataFrame:

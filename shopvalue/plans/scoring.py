@@ -29,7 +29,8 @@ from shopvalue.sources.store import publish
 from shopvalue.sources.tables import Shop
 
 
-def _scored(shop: Shop, **kwargs) -> DataFrame:
+def scored_customers(shop: Shop, **kwargs) -> DataFrame:
+    """Quintile scores of every buyer of ``shop``, converted at the stored rate."""
     rate = exchange_rate_value(shop.rate_documents)
     return rfm_scores(shop.customers, shop.invoices, shop.order_items, rate, **kwargs)
 
@@ -46,7 +47,7 @@ def rfm_batch_run(spark: SparkSession, base_dir: str, publish_root: str | None =
     both replaced from that one copy. Returns the nine result columns.
     """
     shop = Shop(spark, base_dir)
-    scored = materialize(_scored(shop))
+    scored = materialize(scored_customers(shop))
     root = publish_root or scratch_path(spark, "rfm_batch_run")
     write_results(scored, f"{root}/results_table")
     write_results_csv(scored, f"{root}/results_csv")
@@ -80,7 +81,7 @@ FROM scores
 
 def rfm_documented_variant(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scoring as documented: frequency in distinct invoices, recency score 1..5."""
-    return _scored(Shop(spark, base_dir), frequency="invoices", r_top=5)
+    return scored_customers(Shop(spark, base_dir), frequency="invoices", r_top=5)
 
 
 RFM_DOCUMENTED_VARIANT_SQL = (
@@ -298,7 +299,7 @@ MONTH_END_SEGMENT_SERIES_SQL = _month_end_sql()
 def segment_country_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customers and converted spend of the fresh scoring per country and segment."""
     shop = Shop(spark, base_dir)
-    scored = _scored(shop)
+    scored = scored_customers(shop)
     return (
         scored.join(shop.customers.select("customer_id", "country"), "customer_id")
         .groupBy("country", "segment")
@@ -320,7 +321,7 @@ def segment_migration(spark: SparkSession, base_dir: str) -> DataFrame:
     Customers on one side only carry a null segment on the other side.
     """
     shop = Shop(spark, base_dir)
-    current = _scored(shop).select("customer_id", F.col("segment").alias("current_segment"))
+    current = scored_customers(shop).select("customer_id", F.col("segment").alias("current_segment"))
     previous = shop.rfm_segments.select("customer_id", F.col("segment").alias("previous_segment"))
     return (
         previous.join(current, "customer_id", "full")
@@ -356,7 +357,7 @@ def results_upsert_merge(spark: SparkSession, base_dir: str, table_root: str | N
     produces the same rows (apart from created_at).
     """
     shop = Shop(spark, base_dir)
-    merged = materialize(merge_results(shop.rfm_segments, _scored(shop)))
+    merged = materialize(merge_results(shop.rfm_segments, scored_customers(shop)))
     publish(merged, table_root or scratch_path(spark, "rfm_segments_merged"))
     return merged
 
@@ -377,7 +378,7 @@ def loyal_top_products(
 ) -> DataFrame:
     """Top products since ``since`` among customers currently scored Loyal Customers."""
     shop = Shop(spark, base_dir)
-    loyal = _scored(shop).where(F.col("segment") == "Loyal Customers").select("customer_id")
+    loyal = scored_customers(shop).where(F.col("segment") == "Loyal Customers").select("customer_id")
     heads = shop.invoices.where(F.col("invoice_date") >= F.lit(since).cast("timestamp_ntz")).join(
         loyal, "customer_id", "left_semi"
     )
