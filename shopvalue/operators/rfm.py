@@ -64,9 +64,14 @@ def with_recency(measures: DataFrame, snapshot: Column | None = None) -> DataFra
 def rfm_metrics(
     customers: DataFrame, invoices: DataFrame, order_items: DataFrame, frequency: str = "lines"
 ) -> DataFrame:
-    """Per buyer: last_purchase, recency, frequency and monetary_gbp over clean lines."""
+    """Per buyer: last_purchase, recency, frequency and monetary_gbp over clean lines.
+
+    The per-customer aggregates are materialised before the snapshot is taken from
+    them, so the line table is scanned and shuffled once even though the snapshot
+    and the measures both read the aggregate.
+    """
     totals = clean_invoice_totals(customers, invoices, order_items)
-    return with_recency(customer_measures(totals, frequency))
+    return with_recency(materialize(customer_measures(totals, frequency)))
 
 
 def _finish(scored: DataFrame, rate: float | Column, extra: Sequence[str] = ()) -> DataFrame:
@@ -157,5 +162,5 @@ def rfm_scores(
     m_score, rfm_score, segment. The per-customer measures are materialised once and
     reused by every pass over them.
     """
-    metrics = materialize(rfm_metrics(customers, invoices, order_items, frequency))
+    metrics = rfm_metrics(customers, invoices, order_items, frequency)
     return score_metrics(metrics, rate, r_top, **rank_kwargs)
