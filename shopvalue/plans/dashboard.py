@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopvalue.operators import dashboard as dash
-from shopvalue.session import scratch_path
+from shopvalue.session import published_path
 from shopvalue.sources.store import publish
 from shopvalue.sources.tables import Shop
 
@@ -126,7 +126,7 @@ def dashboard_refresh(spark: SparkSession, base_dir: str, publish_root: str | No
     scored-customer table. Returns the eight rows of headline figures.
     """
     scored = Shop(spark, base_dir).rfm_segments
-    root = publish_root or scratch_path(spark, "dashboard")
+    root = publish_root or published_path(spark, "dashboard")
     publish(dash.selection_segments(scored), f"{root}/segments")
     publish(dash.selection_points(scored), f"{root}/points")
     return dash.selection_kpis(scored)

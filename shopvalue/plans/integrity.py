@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopvalue.operators import integrity as chk
-from shopvalue.session import materialize, scratch_path
+from shopvalue.session import materialize, published_path
 from shopvalue.sources.store import publish
 from shopvalue.sources.tables import Shop
 
@@ -113,7 +113,7 @@ def load_validation_quarantine(spark: SparkSession, base_dir: str, publish_root:
     the failures counted per (source, invoice_no, reason).
     """
     shop = Shop(spark, base_dir)
-    root = publish_root or scratch_path(spark, "load_validation")
+    root = publish_root or published_path(spark, "load_validation")
     reasons = materialize(chk.quarantine_reasons(shop.customers, shop.invoices, shop.order_items))
     publish(reasons, f"{root}/quarantine")
     publish(chk.validated_invoices(shop.customers, shop.invoices), f"{root}/validated/invoices")

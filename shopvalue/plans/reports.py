@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shopvalue.operators import reports as rep
 from shopvalue.operators import view as rfm_view
-from shopvalue.session import materialize, scratch_path
+from shopvalue.session import materialize, published_path
 from shopvalue.sources.store import publish
 from shopvalue.sources.tables import Shop
 
@@ -229,7 +229,7 @@ def refresh_recency_scores(spark: SparkSession, base_dir: str, table_root: str |
     shop = Shop(spark, base_dir)
     view = rfm_view.customer_rfm_view(shop.customers, shop.invoices, shop.order_items)
     refreshed = materialize(rfm_view.refresh_recency_scores(shop.rfm_segments, view))
-    publish(refreshed, table_root or scratch_path(spark, "rfm_segments_refreshed"))
+    publish(refreshed, table_root or published_path(spark, "rfm_segments_refreshed"))
     return refreshed
 
 
@@ -265,7 +265,7 @@ def advanced_report_script(spark: SparkSession, base_dir: str, table_root: str |
         "threshold_scores": rfm_view.threshold_scores(view),
     }
     refreshed = materialize(rfm_view.refresh_recency_scores(shop.rfm_segments, view))
-    publish(refreshed, table_root or scratch_path(spark, "rfm_segments_refreshed"))
+    publish(refreshed, table_root or published_path(spark, "rfm_segments_refreshed"))
     steps["refresh_recency_scores"] = refreshed
     counts = None
     for name, df in steps.items():

@@ -22,7 +22,7 @@ from shopvalue.operators.rfm import (
     score_metrics_by_group,
 )
 from shopvalue.plans.sql_parts import CLEAN_LINES_CTE, METRICS_CTE, RATE_CTE, SEGMENT_CASE, bin_ctes
-from shopvalue.session import materialize, scratch_path
+from shopvalue.session import materialize, published_path
 from shopvalue.sources.rates import exchange_rate, exchange_rate_value
 from shopvalue.sources.results import results_table_rows, write_results, write_results_csv
 from shopvalue.sources.store import publish
@@ -48,7 +48,7 @@ def rfm_batch_run(spark: SparkSession, base_dir: str, publish_root: str | None =
     """
     shop = Shop(spark, base_dir)
     scored = materialize(scored_customers(shop))
-    root = publish_root or scratch_path(spark, "rfm_batch_run")
+    root = publish_root or published_path(spark, "rfm_batch_run")
     write_results(scored, f"{root}/results_table")
     write_results_csv(scored, f"{root}/results_csv")
     return scored
@@ -358,7 +358,7 @@ def results_upsert_merge(spark: SparkSession, base_dir: str, table_root: str | N
     """
     shop = Shop(spark, base_dir)
     merged = materialize(merge_results(shop.rfm_segments, scored_customers(shop)))
-    publish(merged, table_root or scratch_path(spark, "rfm_segments_merged"))
+    publish(merged, table_root or published_path(spark, "rfm_segments_merged"))
     return merged
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shopvalue.operators import tags as tag_ops
 from shopvalue.operators import view as rfm_view
 from shopvalue.plans.scoring import RFM_BATCH_RUN_SQL, scored_customers
-from shopvalue.session import materialize, scratch_path
+from shopvalue.session import materialize, published_path
 from shopvalue.sources.store import publish
 from shopvalue.sources.tables import Shop
 
@@ -71,7 +71,7 @@ def tag_maintenance_run(spark: SparkSession, base_dir: str, publish_root: str |
     Rerunning on the published output adds nothing.
     """
     shop = Shop(spark, base_dir)
-    root = publish_root or scratch_path(spark, "tag_maintenance")
+    root = publish_root or published_path(spark, "tag_maintenance")
     grown = materialize(tag_ops.add_tags(shop.tags, shop.tag_requests))
     publish(grown, f"{root}/tags")
     bridge = materialize(tag_ops.assign_tags(shop.tag_assignments, shop.customers, grown))

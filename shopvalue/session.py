@@ -50,6 +50,15 @@ def work_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def published_path(spark: SparkSession, name: str) -> str:
+    """The default home of a published table: a fixed folder under the work folder.
+
+    Reruns publish new versions into the same folder, so they replace what readers
+    see there (see :mod:`shopvalue.sources.store`).
+    """
+    return f"{work_dir(spark)}/published/{name}"
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, never-used folder under the shared work folder."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex}"
