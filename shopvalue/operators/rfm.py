@@ -164,3 +164,38 @@ def rfm_scores(
     """
     metrics = rfm_metrics(customers, invoices, order_items, frequency)
     return score_metrics(metrics, rate, r_top, **rank_kwargs)
+
+
+def cohort_activity(invoice_totals: DataFrame) -> DataFrame:
+    """Per customer and calendar month with clean purchases: ``cohort_month`` and ``month``.
+
+    ``cohort_month`` is the customer's first month with a clean purchase; invoices
+    are reduced to one row per customer and month before the first month is found,
+    so a buyer with very many invoices contributes at most one row per month.
+    """
+    monthly = invoice_totals.select(
+        "customer_id", F.trunc(F.to_date("invoice_date"), "month").alias("month")
+    ).dropDuplicates(["customer_id", "month"])
+    first = monthly.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    return monthly.join(first, "customer_id")
+
+
+def cohort_retention(invoice_totals: DataFrame) -> DataFrame:
+    """Share of each first-purchase cohort buying again N months later.
+
+    Columns: cohort_month, months_since (0 = the first month), customers (cohort
+    members with a clean purchase in that month), cohort_size and retention
+    (customers / cohort_size).
+    """
+    activity = cohort_activity(invoice_totals).withColumn(
+        "months_since", F.months_between("month", "cohort_month").cast("int")
+    )
+    counts = activity.groupBy("cohort_month", "months_since").agg(F.count(F.lit(1)).alias("customers"))
+    sizes = counts.where(F.col("months_since") == 0).select("cohort_month", F.col("customers").alias("cohort_size"))
+    return counts.join(sizes, "cohort_month").select(
+        "cohort_month",
+        "months_since",
+        "customers",
+        "cohort_size",
+        (F.col("customers") / F.col("cohort_size")).alias("retention"),
+    )

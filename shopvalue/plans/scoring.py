@@ -16,6 +16,7 @@ from shopvalue.operators.binning import grouped_quantile_bin, grouped_rank_bin,
 from shopvalue.operators.ranking import global_rank
 from shopvalue.operators.reports import product_sales
 from shopvalue.operators.rfm import (
+    cohort_retention,
     elapsed_days,
     rfm_metrics,
     rfm_scores,
@@ -403,3 +404,28 @@ HAVING count(l.product_name) >= 2
 ORDER BY times_sold DESC, product_name ASC
 LIMIT 5
 """
+
+
+def cohort_retention_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly first-purchase cohorts of buyers and the share buying again each later month.
+
+    Built from clean invoice totals of known customers, like the quintile scoring,
+    so a cohort holds exactly the buyers that scoring sees.
+    """
+    shop = Shop(spark, base_dir)
+    return cohort_retention(lines_ops.clean_invoice_totals(shop.customers, shop.invoices, shop.order_items))
+
+
+COHORT_RETENTION_SQL = f"""
+WITH {CLEAN_LINES_CTE},
+monthly AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', invoice_date) AS DATE) AS month FROM clean),
+firsts AS (SELECT customer_id, min(month) AS cohort_month FROM monthly GROUP BY customer_id),
+counts AS (
+  SELECT f.cohort_month, CAST(date_diff('month', f.cohort_month, m.month) AS INTEGER) AS months_since,
+         count(*) AS customers
+  FROM monthly m JOIN firsts f ON f.customer_id = m.customer_id GROUP BY ALL
+)
+SELECT c.cohort_month, c.months_since, c.customers, s.customers AS cohort_size,
+       c.customers / s.customers AS retention
+FROM counts c JOIN counts s ON s.cohort_month = c.cohort_month AND s.months_since = 0
+"""
