@@ -103,9 +103,11 @@ def late_invoice_handler(work_root: str, delay: str) -> Callable[[DataFrame, int
     return handle
 
 
-def refresh_late_invoices(spark: SparkSession, landing_dir: str, work_root: str, delay: str = "1 day") -> DataFrame:
+def refresh_late_invoices(
+    spark: SparkSession, landing_dir: str, work_root: str, delay: str = "1 day", files_per_batch: int = 100
+) -> DataFrame:
     """Process new arrivals and return every late invoice found so far."""
-    stream = read_arrivals(spark, landing_dir, ARRIVAL_SCHEMA)
+    stream = read_arrivals(spark, landing_dir, ARRIVAL_SCHEMA, files_per_batch)
     run_available(stream, late_invoice_handler(work_root, delay), f"{work_root}/late_checkpoint", "append")
     found = read_all_published(spark, f"{work_root}/late_invoices", schema=LATE_SCHEMA)
     if found is None:

@@ -24,8 +24,13 @@ from shopvalue.sources.store import publish, read_all_published
 EPOCH = "epoch"
 
 
-def read_arrivals(spark: SparkSession, landing_dir: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """Stream of the Parquet files landing under ``landing_dir/*`` (oldest first)."""
+def read_arrivals(spark: SparkSession, landing_dir: str, schema: StructType, files_per_batch: int = 100) -> DataFrame:
+    """Stream of the Parquet files landing under ``landing_dir/*`` (oldest first).
+
+    A micro-batch takes up to ``files_per_batch`` arrival files. Every consumer is
+    correct for any split: rows inside a batch are ordered by their own stamps, and
+    batches follow arrival order.
+    """
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)

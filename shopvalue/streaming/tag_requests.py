@@ -38,9 +38,11 @@ def tag_request_handler(tags: DataFrame, work_root: str) -> Callable[[DataFrame,
     return handle
 
 
-def refresh_tags(spark: SparkSession, landing_dir: str, tags: DataFrame, work_root: str) -> DataFrame:
+def refresh_tags(
+    spark: SparkSession, landing_dir: str, tags: DataFrame, work_root: str, files_per_batch: int = 100
+) -> DataFrame:
     """Apply every newly landed request and return the current tag list."""
-    stream = read_arrivals(spark, landing_dir, TAG_REQUESTS)
+    stream = read_arrivals(spark, landing_dir, TAG_REQUESTS, files_per_batch)
     run_available(stream, tag_request_handler(tags, work_root), f"{work_root}/tags_checkpoint", "append")
     names = committed(spark, f"{work_root}/tags")
     return read_published(spark, f"{work_root}/tags") if names else tags.select("tag_id", "tag_name")

@@ -62,8 +62,11 @@ def test_late_invoices_match_batch_definition(spark):
         "loaded_at",
         F.timestamp_seconds(F.lit(1325376000) + F.array_position(F.array(*[F.lit(x) for x in order]), F.col("invoice_no")) * 60),
     )
-    land(invoice_arrival_rows(stamped, items), f"{base}/landing", ORDER)
-    got = sorted_rows(refresh_late_invoices(spark, f"{base}/landing", base))
+    rows = invoice_arrival_rows(stamped, items)
+    land(rows, f"{base}/landing", ORDER[:2])
+    refresh_late_invoices(spark, f"{base}/landing", base, files_per_batch=1)
+    land(rows, f"{base}/landing", ORDER[2:], start=2)
+    got = sorted_rows(refresh_late_invoices(spark, f"{base}/landing", base, files_per_batch=1))
     assert got == sorted_rows(late_arrivals(stamped))
     assert {r[0] for r in got} == {"E1", "F2", "D1", "F1", "A1", "H1"}
 
@@ -74,5 +77,5 @@ def test_tag_requests_stream_equals_batch(spark):
     base = tempfile.mkdtemp(dir="/tmp")
     for k, ids in enumerate([[1, 2, 3], [4, 5], [6, 7, 8]]):
         requests.where(F.col("request_id").isin(ids)).repartition(1).write.parquet(f"{base}/landing/arrival-{k:05d}")
-    got = refresh_tags(spark, f"{base}/landing", shop.tags(spark), base)
+    got = refresh_tags(spark, f"{base}/landing", shop.tags(spark), base, files_per_batch=1)
     assert sorted_rows(got) == sorted_rows(add_tags(shop.tags(spark), requests))
