@@ -34,8 +34,9 @@ metrics AS (
 RATE_CTE = """
 rate_pick AS (
   SELECT coalesce((
-    SELECT CASE WHEN r > 0 THEN r END FROM (
-      SELECT try(CAST(json_extract(payload, '$.rates.EUR') AS DOUBLE)) AS r
+    SELECT CASE WHEN t IN ('DOUBLE', 'UBIGINT', 'BIGINT') AND r > 0 THEN r END FROM (
+      SELECT try(CAST(json_extract(payload, '$.rates.EUR') AS DOUBLE)) AS r,
+             try(json_type(json_extract(payload, '$.rates.EUR'))) AS t
       FROM rate_documents WHERE upper(trim(base)) = 'GBP'
       ORDER BY fetched_at DESC, doc_id DESC LIMIT 1)), 1.16) AS rate
 )"""

@@ -11,20 +11,26 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Rate used when no usable document exists.
 DEFAULT_EUR_RATE = 1.16
 
-PAYLOAD_SCHEMA = T.StructType([T.StructField("rates", T.MapType(T.StringType(), T.StringType()))])
+# Variant types that are JSON numbers (a quoted "1.1" or true is not a rate).
+NUMERIC_VARIANT = "^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 
 def rate_from_payload(payload: Column, quote: str = "EUR") -> Column:
-    """The positive number stored at ``rates.<quote>`` of a JSON payload, else null."""
-    parsed = F.from_json(payload, PAYLOAD_SCHEMA, {"mode": "PERMISSIVE"})
-    raw = F.try_element_at(parsed["rates"], F.lit(quote))
-    number = raw.try_cast(T.DoubleType())
-    return F.when(number > 0, number)
+    """The positive JSON number stored at ``rates.<quote>`` of a payload, else null.
+
+    The payload is parsed into a VARIANT; text that is not JSON (an HTML error page,
+    a truncated document) gives null, as do a missing entry, a JSON null, a string
+    or a boolean.
+    """
+    doc = F.try_parse_json(payload)
+    path = f"$.rates.{quote}"
+    kind = F.schema_of_variant(F.try_variant_get(doc, path, "variant"))
+    number = F.try_variant_get(doc, path, "double")
+    return F.when(kind.rlike(NUMERIC_VARIANT) & (number > 0), number)
 
 
 def exchange_rate(

@@ -146,6 +146,10 @@ def test_assign_tags_appends_only_valid_new_pairs(spark, tables):
         (['{"rates": {"EUR": 1.2}}', '{"rates": {"EUR": null}}'], 1.16),
         (['{"rates": {"EUR": 1.2}}', '{"rates": {"EUR": -3}}'], 1.16),
         (['{"rates": {"EUR": 1.2}}', '{"rates": {"EUR": 1.25'], 1.16),
+        (['{"rates": {"EUR": "1.2"}}'], 1.16),
+        (['{"rates": {"EUR": true}}'], 1.16),
+        (['<html><body>503</body></html>'], 1.16),
+        (['{"rates": {"EUR": 2, "JPY": "n/a"}}'], 2.0),
     ],
 )
 def test_exchange_rate_pick(spark, payloads, rate):
