@@ -31,20 +31,49 @@ def _lines_since(customers: DataFrame, invoices: DataFrame, order_items: DataFra
     return order_items.join(heads.select("invoice_no"), "invoice_no", "left_semi")
 
 
+def top_spenders(spend: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` first rows of a per-customer spend table, by total_spent (nulls last), then id."""
+    return spend.orderBy(F.col("total_spent").desc_nulls_last(), F.col("customer_id").asc()).limit(k)
+
+
+def rank_spenders(spend: DataFrame, k: int = 10) -> DataFrame:
+    """``top_spenders`` with their ``rank`` 1..k; the window runs over the k kept rows only."""
+    order = Window.orderBy(F.col("total_spent").desc_nulls_last(), F.col("customer_id").asc())
+    return top_spenders(spend, k).withColumn("rank", F.row_number().over(order).cast("int"))
+
+
+def revenue_by_country(spend: DataFrame, min_customers: int = 2, min_revenue: float = 100) -> DataFrame:
+    """Per country of a per-customer spend table: num_customers and total_revenue, both thresholds passed."""
+    per_country = spend.groupBy("country").agg(
+        F.count("customer_id").alias("num_customers"),
+        F.sum("total_spent").cast("decimal(28,2)").alias("total_revenue"),
+    )
+    return per_country.where(
+        (F.col("num_customers") >= min_customers) & (F.col("total_revenue") > F.lit(min_revenue))
+    ).orderBy(F.col("total_revenue").desc(), F.col("country").asc_nulls_first())
+
+
+def spenders_above_mean_invoice(spend: DataFrame, order_items: DataFrame) -> DataFrame:
+    """Rows of a per-customer spend table whose total exceeds the mean invoice total."""
+    keep = above_mean_invoice("total_spent", mean_invoice_total(order_items))
+    return (
+        spend.where(keep)
+        .select("customer_id", "country", "total_spent")
+        .orderBy(F.col("total_spent").desc(), F.col("customer_id").asc())
+    )
+
+
 def top_customers(customers: DataFrame, invoices: DataFrame, order_items: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` highest spenders: customer_id, country, total_spent, num_orders.
 
     Ordered by total_spent descending (nulls last), then customer_id.
     """
-    spend = customer_spend(customers, invoices, order_items)
-    return spend.orderBy(F.col("total_spent").desc_nulls_last(), F.col("customer_id").asc()).limit(k)
+    return top_spenders(customer_spend(customers, invoices, order_items), k)
 
 
 def ranked_customers(customers: DataFrame, invoices: DataFrame, order_items: DataFrame, k: int = 10) -> DataFrame:
     """Top ``k`` customers by spend with their ``rank`` (1..k, all distinct)."""
-    top = top_customers(customers, invoices, order_items, k)
-    order = Window.orderBy(F.col("total_spent").desc_nulls_last(), F.col("customer_id").asc())
-    return top.withColumn("rank", F.row_number().over(order).cast("int"))
+    return rank_spenders(customer_spend(customers, invoices, order_items), k)
 
 
 def country_revenue(
@@ -59,14 +88,7 @@ def country_revenue(
     Keeps countries with at least ``min_customers`` customers (buyers or not) and
     revenue strictly above ``min_revenue``; a null revenue fails. Largest first.
     """
-    spend = customer_spend(customers, invoices, order_items)
-    per_country = spend.groupBy("country").agg(
-        F.count("customer_id").alias("num_customers"),
-        F.sum("total_spent").cast("decimal(28,2)").alias("total_revenue"),
-    )
-    return per_country.where(
-        (F.col("num_customers") >= min_customers) & (F.col("total_revenue") > F.lit(min_revenue))
-    ).orderBy(F.col("total_revenue").desc(), F.col("country").asc_nulls_first())
+    return revenue_by_country(customer_spend(customers, invoices, order_items), min_customers, min_revenue)
 
 
 def country_customer_counts(customers: DataFrame, min_customers: int = 2) -> DataFrame:
@@ -124,13 +146,7 @@ def product_line_counts(
 
 def above_average_customers(customers: DataFrame, invoices: DataFrame, order_items: DataFrame) -> DataFrame:
     """Customers whose total spend exceeds the mean invoice total, largest first."""
-    spend = customer_spend(customers, invoices, order_items)
-    keep = above_mean_invoice("total_spent", mean_invoice_total(order_items))
-    return (
-        spend.where(keep)
-        .select("customer_id", "country", "total_spent")
-        .orderBy(F.col("total_spent").desc(), F.col("customer_id").asc())
-    )
+    return spenders_above_mean_invoice(customer_spend(customers, invoices, order_items), order_items)
 
 
 def above_average_buyers(invoices: DataFrame, order_items: DataFrame) -> DataFrame:

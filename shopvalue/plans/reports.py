@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopvalue.operators import reports as rep
+from shopvalue.operators.lines import customer_spend
 from shopvalue.operators import view as rfm_view
 from shopvalue.session import materialize, published_path
 from shopvalue.sources.store import publish
@@ -248,19 +249,21 @@ FROM rfm_segments s LEFT JOIN v ON v.customer_id = s.customer_id
 def advanced_report_script(spark: SparkSession, base_dir: str, table_root: str | None = None) -> DataFrame:
     """Run the whole SQL script: five reports, the view, fixed-band scores, the refresh.
 
-    Every step is computed from the shop tables; the refreshed scored-customer table
-    is published. Returns one row per step with the number of rows it produced.
+    The per-customer spend and the RFM view are each computed once (materialised)
+    and feed every report that reads them; the refreshed scored-customer table is
+    published. Returns one row per step with the number of rows it produced.
     """
     shop = Shop(spark, base_dir)
     c, i, items = shop.customers, shop.invoices, shop.order_items
+    spend = materialize(customer_spend(c, i, items))
     view = materialize(rfm_view.customer_rfm_view(c, i, items))
     view.createOrReplaceTempView("v_customer_rfm")
     steps = {
-        "top_customers": rep.top_customers(c, i, items),
-        "country_revenue": rep.country_revenue(c, i, items),
+        "top_customers": rep.top_spenders(spend),
+        "country_revenue": rep.revenue_by_country(spend),
         "top_products": rep.top_products(c, i, items),
-        "above_average_customers": rep.above_average_customers(c, i, items),
-        "ranked_customers": rep.ranked_customers(c, i, items),
+        "above_average_customers": rep.spenders_above_mean_invoice(spend, items),
+        "ranked_customers": rep.rank_spenders(spend),
         "customer_rfm_view": view,
         "threshold_scores": rfm_view.threshold_scores(view),
     }
