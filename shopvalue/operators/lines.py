@@ -29,19 +29,31 @@ def known_invoices(invoices: DataFrame, customers: DataFrame) -> DataFrame:
     return invoices.where(F.col("customer_id").isNotNull()).join(ids, "customer_id", "left_semi")
 
 
+def order_lines(customers: DataFrame, invoices: DataFrame, order_items: DataFrame) -> DataFrame:
+    """Lines of invoices whose buyer is a known customer, nulls still in place.
+
+    Columns: invoice_no, customer_id, invoice_date, quantity, unit_price, line_total.
+    """
+    heads = known_invoices(invoices.select("invoice_no", "customer_id", "invoice_date"), customers)
+    return order_items.select("invoice_no", *LINE_MEASURES).join(heads, "invoice_no").select(*CLEAN_LINE_COLUMNS)
+
+
+def clean_lines(lines: DataFrame) -> DataFrame:
+    """Drop a line when any of the six loaded columns is null; nothing else is removed."""
+    return lines.dropna(how="any", subset=CLEAN_LINE_COLUMNS)
+
+
 def clean_order_lines(customers: DataFrame, invoices: DataFrame, order_items: DataFrame) -> DataFrame:
     """Lines of known customers with all six loaded fields present.
 
     Repeats, credit notes, negative quantities and zero or negative prices all stay;
     only nulls are removed. Columns: invoice_no, customer_id, invoice_date, quantity,
-    unit_price, line_total (as stored).
+    unit_price, line_total (as stored). The null tests run before the join, where
+    they are pushed into the scans.
     """
-    heads = known_invoices(
-        invoices.select("invoice_no", "customer_id", "invoice_date").where(F.col("invoice_date").isNotNull()),
-        customers,
-    )
-    lines = order_items.select("invoice_no", *LINE_MEASURES).dropna(how="any")
-    return lines.join(heads, "invoice_no").select(*CLEAN_LINE_COLUMNS)
+    heads = invoices.where(F.col("invoice_date").isNotNull())
+    lines = order_items.dropna(how="any", subset=LINE_MEASURES)
+    return clean_lines(order_lines(customers, heads, lines))
 
 
 def clean_invoice_totals(customers: DataFrame, invoices: DataFrame, order_items: DataFrame) -> DataFrame:

@@ -74,22 +74,61 @@ def rfm_metrics(
     return with_recency(materialize(customer_measures(totals, frequency)))
 
 
-def _finish(scored: DataFrame, rate: float | Column, extra: Sequence[str] = ()) -> DataFrame:
-    """Project the scored rows to ``extra`` columns plus the nine result columns."""
+def snapshot_date(lines: DataFrame) -> DataFrame:
+    """One row, ``snapshot``: the latest invoice date of the lines."""
+    return lines.agg(F.max("invoice_date").alias("snapshot"))
+
+
+def convert_currency(metrics: DataFrame, rate: float | Column = 1.16) -> DataFrame:
+    """Add ``monetary``: the summed pound amount times one exchange rate, as a double."""
     rate_col = rate if isinstance(rate, Column) else F.lit(float(rate))
-    return scored.select(
+    return metrics.withColumn("monetary", F.col("monetary_gbp").cast("double") * rate_col)
+
+
+def recency_score(metrics: DataFrame, top: int = 6, *, count: int | None = None, **rank_kwargs) -> DataFrame:
+    """Add ``r_score = top - bin(recency)``: 2..6 by default, 1..5 with ``top=5``."""
+    binned = quantile_bin(metrics, "recency", "customer_id", "__r_bin", count=count, **rank_kwargs)
+    return binned.withColumn("r_score", (F.lit(top) - F.col("__r_bin")).cast("int")).drop("__r_bin")
+
+
+def monetary_score(metrics: DataFrame, *, count: int | None = None, **rank_kwargs) -> DataFrame:
+    """Add ``m_score = 1 + bin(monetary_gbp)``, binned on the pound sum."""
+    binned = quantile_bin(metrics, "monetary_gbp", "customer_id", "__m_bin", count=count, **rank_kwargs)
+    return binned.withColumn("m_score", (F.col("__m_bin") + 1).cast("int")).drop("__m_bin")
+
+
+def frequency_score(metrics: DataFrame, *, count: int | None = None, **rank_kwargs) -> DataFrame:
+    """Add ``f_score = 1 + bin(rank)``, ranking by frequency with ties by customer id."""
+    n = metrics.count() if count is None else count
+    ranked = global_rank(metrics, ["frequency", "customer_id"], "__f_rank", count=n, **rank_kwargs)
+    return ranked.withColumn("f_score", (rank_bin(F.col("__f_rank"), n) + 1).cast("int")).drop("__f_rank")
+
+
+def rfm_code(scored: DataFrame) -> DataFrame:
+    """Add ``rfm_score``: the three score digits as text, e.g. ``655``."""
+    digits = [F.col(c).cast("string") for c in ("r_score", "f_score", "m_score")]
+    return scored.withColumn("rfm_score", F.concat(*digits))
+
+
+def assign_segment(scored: DataFrame) -> DataFrame:
+    """Add ``segment`` from the recency and frequency scores (first matching rule)."""
+    return scored.withColumn("segment", segment_of(F.col("r_score"), F.col("f_score")))
+
+
+def _finish(scored: DataFrame, rate: float | Column, extra: Sequence[str] = ()) -> DataFrame:
+    """Convert, code and segment scored rows; ``extra`` columns go first."""
+    done = assign_segment(rfm_code(convert_currency(scored, rate)))
+    return done.select(
         *extra,
         "customer_id",
         F.col("recency").cast("int").alias("recency"),
         F.col("frequency").cast("int").alias("frequency"),
-        (F.col("monetary_gbp").cast("double") * rate_col).alias("monetary"),
+        "monetary",
         F.col("r_score").cast("int").alias("r_score"),
         F.col("f_score").cast("int").alias("f_score"),
         F.col("m_score").cast("int").alias("m_score"),
-        F.concat(
-            F.col("r_score").cast("string"), F.col("f_score").cast("string"), F.col("m_score").cast("string")
-        ).alias("rfm_score"),
-        segment_of(F.col("r_score"), F.col("f_score")).alias("segment"),
+        "rfm_score",
+        "segment",
     )
 
 
@@ -101,22 +140,16 @@ def score_metrics(
     extra: Sequence[str] = (),
     **rank_kwargs,
 ) -> DataFrame:
-    """Quintile-score materialised per-customer metrics into the nine result columns.
+    """Quintile-score per-customer metrics into the nine result columns.
 
     ``metrics`` needs customer_id, recency, frequency and monetary_gbp and is read
     several times (count, order statistics, ranking), so pass it materialised.
     ``extra`` names input columns to put before the result columns.
     """
     n = metrics.count()
-    binned = quantile_bin(metrics, "recency", "customer_id", "r_bin", count=n, **rank_kwargs)
-    binned = quantile_bin(binned, "monetary_gbp", "customer_id", "m_bin", count=n, **rank_kwargs)
-    ranked = global_rank(binned, ["frequency", "customer_id"], "f_rank", count=n, **rank_kwargs)
-    scored = ranked.select(
-        "*",
-        (F.lit(r_top) - F.col("r_bin")).alias("r_score"),
-        (rank_bin(F.col("f_rank"), n) + 1).alias("f_score"),
-        (F.col("m_bin") + 1).alias("m_score"),
-    )
+    scored = recency_score(metrics, r_top, count=n, **rank_kwargs)
+    scored = monetary_score(scored, count=n, **rank_kwargs)
+    scored = frequency_score(scored, count=n, **rank_kwargs)
     return _finish(scored, rate, extra)
 
 

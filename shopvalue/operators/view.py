@@ -115,3 +115,32 @@ def refresh_recency_scores(
     joined = segments.join(present, "customer_id", "left")
     new_r = F.when(F.col("__in_view"), recency_band(F.col("recency_days"), r_cuts)).otherwise(F.col("r_score"))
     return joined.select(*[new_r.alias("r_score") if c == "r_score" else F.col(c) for c in segments.columns])
+
+
+def register_rfm_sql(spark, view: DataFrame, view_name: str = "v_customer_rfm") -> None:
+    """Expose the RFM view and the fixed-band scoring function to ``spark.sql``.
+
+    Registers ``view`` as a temporary view and ``calculate_rfm_score(recency,
+    frequency, monetary)`` as a temporary SQL function returning the same integer
+    code as :func:`threshold_scores` with the default bands, so SQL users can write
+    ``SELECT customer_id, calculate_rfm_score(recency_days, frequency, monetary_value)
+    FROM v_customer_rfm``. SQL functions are inlined into the plan, so they run as
+    ordinary expressions.
+    """
+    view.createOrReplaceTempView(view_name)
+    r1, r2, r3, r4 = RECENCY_CUTS
+    f1, f2, f3, f4 = FREQUENCY_CUTS
+    m1, m2, m3, m4 = MONETARY_CUTS
+    spark.sql(
+        f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION calculate_rfm_score(
+            recency INT, frequency BIGINT, monetary DECIMAL(28,2))
+        RETURNS INT
+        RETURN 100 * (CASE WHEN recency <= {r1} THEN 5 WHEN recency <= {r2} THEN 4
+                           WHEN recency <= {r3} THEN 3 WHEN recency <= {r4} THEN 2 ELSE 1 END)
+             + 10 * (CASE WHEN frequency >= {f1} THEN 5 WHEN frequency >= {f2} THEN 4
+                          WHEN frequency >= {f3} THEN 3 WHEN frequency >= {f4} THEN 2 ELSE 1 END)
+             + (CASE WHEN round(monetary, 2) >= {m1} THEN 5 WHEN round(monetary, 2) >= {m2} THEN 4
+                     WHEN round(monetary, 2) >= {m3} THEN 3 WHEN round(monetary, 2) >= {m4} THEN 2 ELSE 1 END)
+        """
+    )

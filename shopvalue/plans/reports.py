@@ -257,7 +257,7 @@ def advanced_report_script(spark: SparkSession, base_dir: str, table_root: str |
     c, i, items = shop.customers, shop.invoices, shop.order_items
     spend = materialize(customer_spend(c, i, items))
     view = materialize(rfm_view.customer_rfm_view(c, i, items))
-    view.createOrReplaceTempView("v_customer_rfm")
+    rfm_view.register_rfm_sql(spark, view)
     steps = {
         "top_customers": rep.top_spenders(spend),
         "country_revenue": rep.revenue_by_country(spend),

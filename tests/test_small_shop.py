@@ -154,3 +154,12 @@ def test_assign_tags_appends_only_valid_new_pairs(spark, tables):
 )
 def test_exchange_rate_pick(spark, payloads, rate):
     assert exchange_rate_value(shop.rate_documents(spark, payloads)) == pytest.approx(rate)
+
+
+def test_sql_function_matches_threshold_scores(spark, tables):
+    view = rfm_view.customer_rfm_view(*tables)
+    rfm_view.register_rfm_sql(spark, view)
+    got = spark.sql(
+        "SELECT customer_id, calculate_rfm_score(recency_days, frequency, monetary_value) AS code FROM v_customer_rfm"
+    )
+    assert {r.customer_id: r.code for r in got.collect()} == {c: v[4] for c, v in EXPECTED_VIEW.items()}
