@@ -74,6 +74,17 @@ def rank_bin(rank: Column, n: Column | int, q: int = QUINTILES) -> Column:
     return total.cast("int")
 
 
+def ordinal_rank(
+    df: DataFrame, value_col: str, tie_break: str = "customer_id", rank_col: str = "rank", **rank_kwargs
+) -> DataFrame:
+    """Add ``rank_col``: positions 1..n by ``value_col`` ascending, ties in ``tie_break`` order.
+
+    Equal values get different ranks (lower keys first), so the ranks are a
+    permutation of 1..n; distributed as described in :mod:`shopvalue.operators.ranking`.
+    """
+    return global_rank(df, [value_col, tie_break], rank_col, **rank_kwargs)
+
+
 def quantile_bin(
     df: DataFrame,
     value_col: str,

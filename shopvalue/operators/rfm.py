@@ -21,9 +21,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopvalue.functions.segments import segment_of
-from shopvalue.operators.binning import grouped_quantile_bin, grouped_rank_bin, quantile_bin, rank_bin
+from shopvalue.operators.binning import (
+    grouped_quantile_bin,
+    grouped_rank_bin,
+    ordinal_rank,
+    quantile_bin,
+    rank_bin,
+)
 from shopvalue.operators.lines import clean_invoice_totals
-from shopvalue.operators.ranking import global_rank
 from shopvalue.session import materialize
 
 METRIC_COLUMNS = ["customer_id", "last_purchase", "recency", "frequency", "monetary_gbp"]
@@ -100,7 +105,7 @@ def monetary_score(metrics: DataFrame, *, count: int | None = None, **rank_kwarg
 def frequency_score(metrics: DataFrame, *, count: int | None = None, **rank_kwargs) -> DataFrame:
     """Add ``f_score = 1 + bin(rank)``, ranking by frequency with ties by customer id."""
     n = metrics.count() if count is None else count
-    ranked = global_rank(metrics, ["frequency", "customer_id"], "__f_rank", count=n, **rank_kwargs)
+    ranked = ordinal_rank(metrics, "frequency", "customer_id", "__f_rank", count=n, **rank_kwargs)
     return ranked.withColumn("f_score", (rank_bin(F.col("__f_rank"), n) + 1).cast("int")).drop("__f_rank")
 
 
@@ -179,7 +184,7 @@ def score_metrics_by_group(
     return _finish(scored, rate, groups)
 
 
-def rfm_scores(
+def rfm_pipeline(
     customers: DataFrame,
     invoices: DataFrame,
     order_items: DataFrame,

@@ -12,14 +12,13 @@ from pyspark.sql import functions as F
 
 from shopvalue.functions.segments import segment_of
 from shopvalue.operators import lines as lines_ops
-from shopvalue.operators.binning import grouped_quantile_bin, grouped_rank_bin, quantile_bin
-from shopvalue.operators.ranking import global_rank
+from shopvalue.operators.binning import grouped_quantile_bin, grouped_rank_bin, ordinal_rank, quantile_bin
 from shopvalue.operators.reports import product_sales
 from shopvalue.operators.rfm import (
     cohort_retention,
     elapsed_days,
     rfm_metrics,
-    rfm_scores,
+    rfm_pipeline,
     score_metrics_by_group,
 )
 from shopvalue.plans.sql_parts import CLEAN_LINES_CTE, METRICS_CTE, RATE_CTE, SEGMENT_CASE, bin_ctes
@@ -33,7 +32,7 @@ from shopvalue.sources.tables import Shop
 def scored_customers(shop: Shop, **kwargs) -> DataFrame:
     """Quintile scores of every buyer of ``shop``, converted at the stored rate."""
     rate = exchange_rate_value(shop.rate_documents)
-    return rfm_scores(shop.customers, shop.invoices, shop.order_items, rate, **kwargs)
+    return rfm_pipeline(shop.customers, shop.invoices, shop.order_items, rate, **kwargs)
 
 
 # --------------------------------------------------------------------------- batch run
@@ -136,7 +135,7 @@ def frequency_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every buyer's distinct position 1..n by clean-line count, ties by customer id."""
     shop = Shop(spark, base_dir)
     metrics = rfm_metrics(shop.customers, shop.invoices, shop.order_items)
-    return global_rank(metrics.select("customer_id", "frequency"), ["frequency", "customer_id"], "rank")
+    return ordinal_rank(metrics.select("customer_id", "frequency"), "frequency", "customer_id", "rank")
 
 
 FREQUENCY_RANK_SQL = f"""

@@ -10,7 +10,7 @@ from shopvalue.operators import reports as rep
 from shopvalue.operators import tags as tag_ops
 from shopvalue.operators import view as rfm_view
 from shopvalue.operators.lines import clean_order_lines
-from shopvalue.operators.rfm import rfm_metrics, rfm_scores
+from shopvalue.operators.rfm import rfm_metrics, rfm_pipeline
 from shopvalue.sources.rates import exchange_rate_value
 
 
@@ -21,7 +21,7 @@ def tables(spark):
 
 @pytest.fixture(scope="module")
 def scored(spark, tables):
-    return rfm_scores(*tables, 1.16).cache()
+    return rfm_pipeline(*tables, 1.16).cache()
 
 
 def test_clean_lines_drop_only_nulls(tables):
@@ -49,7 +49,7 @@ EXPECTED_SCORES = {
 
 @pytest.mark.parametrize("paths", [{}, {"small_limit": 0, "rows_per_partition": 2}])
 def test_quintile_scores(tables, paths):
-    rows = {r.customer_id: r for r in rfm_scores(*tables, 1.16, **paths).collect()}
+    rows = {r.customer_id: r for r in rfm_pipeline(*tables, 1.16, **paths).collect()}
     assert set(rows) == set(EXPECTED_SCORES)
     for cid, (recency, frequency, monetary, code, segment) in EXPECTED_SCORES.items():
         r = rows[cid]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 import shop_fixture as shop
 from shopvalue.operators.arrival import late_arrivals
-from shopvalue.operators.rfm import rfm_metrics, rfm_scores
+from shopvalue.operators.rfm import rfm_metrics, rfm_pipeline
 from shopvalue.operators.tags import add_tags
 from shopvalue.streaming.arrivals import invoice_arrival_rows
 from shopvalue.streaming.late import refresh_late_invoices
@@ -39,7 +39,7 @@ def test_measures_and_scores_after_restart(spark):
     land(arrivals, f"{base}/landing", ORDER[2:], start=2)
     scores = refresh_scores(spark, f"{base}/landing", c, 1.16, f"{base}/work")
     assert sorted_rows(current_measures(spark, f"{base}/work")) == sorted_rows(rfm_metrics(c, i, items))
-    assert sorted_rows(scores) == sorted_rows(rfm_scores(c, i, items, 1.16))
+    assert sorted_rows(scores) == sorted_rows(rfm_pipeline(c, i, items, 1.16))
 
 
 def test_daily_revenue_corrects_old_days(spark):
