@@ -20,11 +20,16 @@ from shopvalue.session import materialize
 from shopvalue.sources.results import write_results
 from shopvalue.sources.store import publish
 from shopvalue.streaming.arrivals import ARRIVAL_SCHEMA
-from shopvalue.streaming.runner import latest_rows, publish_epoch, read_arrivals, run_available
+from shopvalue.streaming.runner import compact_updates, latest_rows, publish_epoch, read_arrivals, run_available
 
 
-def measure_updates(arrivals: DataFrame, customers: DataFrame) -> DataFrame:
-    """Streaming per-customer last_purchase, frequency and monetary_gbp over clean lines."""
+def measure_updates(arrivals: DataFrame) -> DataFrame:
+    """Streaming per-buyer-id last_purchase, frequency and monetary_gbp over clean lines.
+
+    The stream keeps every non-null buyer id; which ids are known customers is
+    decided when the measures are read, so no micro-batch has to scan the customer
+    table and a customer added later is counted with its whole history.
+    """
     clean = arrivals.where(
         F.col("has_line")
         & F.col("customer_id").isNotNull()
@@ -32,7 +37,7 @@ def measure_updates(arrivals: DataFrame, customers: DataFrame) -> DataFrame:
         & F.col(LINE_MEASURES[0]).isNotNull()
         & F.col(LINE_MEASURES[1]).isNotNull()
         & F.col(LINE_MEASURES[2]).isNotNull()
-    ).join(customers.select("customer_id"), "customer_id", "left_semi")
+    )
     return clean.groupBy("customer_id").agg(
         F.max("invoice_date").alias("last_purchase"),
         F.count(F.lit(1)).cast("long").alias("frequency"),
@@ -40,23 +45,22 @@ def measure_updates(arrivals: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def refresh_measures(spark: SparkSession, landing_dir: str, customers: DataFrame, work_root: str) -> None:
-    """Fold every new arrival into the per-customer measures (one refresh)."""
+def refresh_measures(spark: SparkSession, landing_dir: str, work_root: str) -> None:
+    """Fold every new arrival into the per-buyer measures (one refresh), then compact."""
     stream = read_arrivals(spark, landing_dir, ARRIVAL_SCHEMA)
-    run_available(
-        measure_updates(stream, customers),
-        publish_epoch(f"{work_root}/measure_updates"),
-        f"{work_root}/measures_checkpoint",
-    )
+    updates = f"{work_root}/measure_updates"
+    run_available(measure_updates(stream), publish_epoch(updates), f"{work_root}/measures_checkpoint")
+    compact_updates(spark, updates, ["customer_id"])
 
 
-def current_measures(spark: SparkSession, work_root: str) -> DataFrame:
-    """Current measures of every buyer seen so far, with recency to the latest sale."""
+def current_measures(spark: SparkSession, work_root: str, customers: DataFrame) -> DataFrame:
+    """Current measures of every known customer seen so far, recency to the latest sale."""
     latest = latest_rows(spark, f"{work_root}/measure_updates", ["customer_id"])
     if latest is None:
         return spark.createDataFrame([], "customer_id long, last_purchase timestamp_ntz, recency int, "
                                          "frequency long, monetary_gbp decimal(28,2)")
-    return with_recency(latest).select(*METRIC_COLUMNS)
+    known = latest.join(customers.select("customer_id"), "customer_id", "left_semi")
+    return with_recency(materialize(known)).select(*METRIC_COLUMNS)
 
 
 def refresh_scores(
@@ -71,8 +75,8 @@ def refresh_scores(
     The published results table is replaced after each refresh; the scores equal a
     full batch run over everything that has arrived.
     """
-    refresh_measures(spark, landing_dir, customers, work_root)
-    metrics = materialize(current_measures(spark, work_root))
+    refresh_measures(spark, landing_dir, work_root)
+    metrics = current_measures(spark, work_root, customers)
     scored = materialize(score_metrics(metrics, rate))
     write_results(scored, f"{work_root}/results_table")
     publish(scored, f"{work_root}/results")

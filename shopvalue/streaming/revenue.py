@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopvalue.streaming.arrivals import ARRIVAL_SCHEMA
-from shopvalue.streaming.runner import latest_rows, publish_epoch, read_arrivals, run_available
+from shopvalue.streaming.runner import compact_updates, latest_rows, publish_epoch, read_arrivals, run_available
 
 
 def daily_revenue_updates(arrivals: DataFrame) -> DataFrame:
@@ -25,11 +25,9 @@ def daily_revenue_updates(arrivals: DataFrame) -> DataFrame:
 def refresh_daily_revenue(spark: SparkSession, landing_dir: str, work_root: str) -> DataFrame:
     """Fold new arrivals into the per-day table and return its current contents."""
     stream = read_arrivals(spark, landing_dir, ARRIVAL_SCHEMA)
-    run_available(
-        daily_revenue_updates(stream),
-        publish_epoch(f"{work_root}/daily_updates"),
-        f"{work_root}/daily_checkpoint",
-    )
+    updates = f"{work_root}/daily_updates"
+    run_available(daily_revenue_updates(stream), publish_epoch(updates), f"{work_root}/daily_checkpoint")
+    compact_updates(spark, updates, ["day"])
     return current_daily_revenue(spark, work_root)
 
 

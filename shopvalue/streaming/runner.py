@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shopvalue.sources.store import publish, read_all_published
+from shopvalue.sources.store import committed, publish, version_path
 
 EPOCH = "epoch"
+SNAPSHOTS = "compacted"
 
 
 def read_arrivals(spark: SparkSession, landing_dir: str, schema: StructType, files_per_batch: int = 100) -> DataFrame:
@@ -73,11 +74,44 @@ def run_available(
         raise query.exception()
 
 
+def _epoch_of(name: str) -> int:
+    return int(name.rsplit("-", 1)[1])
+
+
 def latest_rows(spark: SparkSession, root: str, keys: list[str]) -> DataFrame | None:
-    """For each key, the row of the latest epoch in a published update log."""
-    log = read_all_published(spark, root)
-    if log is None:
+    """For each key, the row of the latest epoch in a published update log.
+
+    Reads the newest compacted snapshot (see :func:`compact_updates`) and only the
+    epochs published after it, so reads do not grow with the age of the stream.
+    """
+    snapshot_root = f"{root}/{SNAPSHOTS}"
+    snapshots = committed(spark, snapshot_root)
+    covered = _epoch_of(snapshots[-1]) if snapshots else -1
+    newer = [n for n in committed(spark, root) if _epoch_of(n) > covered]
+    paths = [version_path(spark, root, n) for n in newer]
+    if snapshots:
+        paths.append(version_path(spark, snapshot_root, snapshots[-1]))
+    if not paths:
         return None
+    log = spark.read.parquet(*paths)
     values = [c for c in log.columns if c not in keys and c != EPOCH]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(EPOCH)).alias("__v"))
     return latest.select(*keys, *[F.col(f"__v.{c}").alias(c) for c in values])
+
+
+def compact_updates(spark: SparkSession, root: str, keys: list[str]) -> None:
+    """Fold the update log into one row per key, published as a snapshot.
+
+    The snapshot is named after the last epoch it covers and its rows carry that
+    epoch, so later epochs still win over it. Older epochs stay on disk untouched.
+    """
+    names = committed(spark, root)
+    if not names:
+        return
+    last = _epoch_of(names[-1])
+    snapshot_root = f"{root}/{SNAPSHOTS}"
+    done = committed(spark, snapshot_root)
+    if done and _epoch_of(done[-1]) >= last:
+        return
+    rows = latest_rows(spark, root, keys)
+    publish(rows.withColumn(EPOCH, F.lit(last).cast("long")), snapshot_root, version=f"upto-{last:012d}")

@@ -35,10 +35,10 @@ def test_measures_and_scores_after_restart(spark):
     arrivals = invoice_arrival_rows(i, items)
     base = tempfile.mkdtemp(dir="/tmp")
     land(arrivals, f"{base}/landing", ORDER[:2])
-    refresh_measures(spark, f"{base}/landing", c, f"{base}/work")
+    refresh_measures(spark, f"{base}/landing", f"{base}/work")
     land(arrivals, f"{base}/landing", ORDER[2:], start=2)
     scores = refresh_scores(spark, f"{base}/landing", c, 1.16, f"{base}/work")
-    assert sorted_rows(current_measures(spark, f"{base}/work")) == sorted_rows(rfm_metrics(c, i, items))
+    assert sorted_rows(current_measures(spark, f"{base}/work", c)) == sorted_rows(rfm_metrics(c, i, items))
     assert sorted_rows(scores) == sorted_rows(rfm_pipeline(c, i, items, 1.16))
 
 
