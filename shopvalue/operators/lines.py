@@ -56,12 +56,13 @@ def clean_order_lines(customers: DataFrame, invoices: DataFrame, order_items: Da
     return clean_lines(order_lines(customers, heads, lines))
 
 
-def clean_invoice_totals(customers: DataFrame, invoices: DataFrame, order_items: DataFrame) -> DataFrame:
-    """One row per invoice of a known customer having clean lines.
+def buyer_invoice_totals(invoices: DataFrame, order_items: DataFrame) -> DataFrame:
+    """One row per invoice with a buyer id, a date and clean lines.
 
     Columns: invoice_no, customer_id, invoice_date, lines (clean line count) and
-    amount (exact sum of their line_total). Equivalent to aggregating
-    ``clean_order_lines`` per invoice, without materialising the line-level join.
+    amount (exact sum of their line_total). Whether the buyer is a known customer is
+    left to the caller, who can test it after reducing to customer grain, where a
+    buyer holding many invoices is a single row.
     """
     per_invoice = (
         order_items.select("invoice_no", *LINE_MEASURES)
@@ -69,13 +70,26 @@ def clean_invoice_totals(customers: DataFrame, invoices: DataFrame, order_items:
         .groupBy("invoice_no")
         .agg(F.count(F.lit(1)).alias("lines"), F.sum("line_total").alias("amount"))
     )
-    heads = known_invoices(
-        invoices.select("invoice_no", "customer_id", "invoice_date").where(F.col("invoice_date").isNotNull()),
-        customers,
+    heads = invoices.select("invoice_no", "customer_id", "invoice_date").where(
+        F.col("customer_id").isNotNull() & F.col("invoice_date").isNotNull()
     )
     return per_invoice.join(heads, "invoice_no").select("invoice_no", "customer_id", "invoice_date", "lines", "amount")
 
 
+def known_customers(df: DataFrame, customers: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose ``customer_id`` names a customer row."""
+    return df.join(customers.select("customer_id"), "customer_id", "left_semi")
+
+
+def clean_invoice_totals(customers: DataFrame, invoices: DataFrame, order_items: DataFrame) -> DataFrame:
+    """``buyer_invoice_totals`` of known customers only.
+
+    Equivalent to aggregating ``clean_order_lines`` per invoice, without
+    materialising the line-level join.
+    """
+    return known_customers(buyer_invoice_totals(invoices, order_items), customers)
+
+
 def invoice_spend(order_items: DataFrame) -> DataFrame:
     """One row per invoice number of the lines: ``amount`` = sum of line_total, nulls ignored."""
     return order_items.groupBy("invoice_no").agg(F.sum("line_total").alias("amount"))

@@ -28,7 +28,7 @@ from shopvalue.operators.binning import (
     quantile_bin,
     rank_bin,
 )
-from shopvalue.operators.lines import clean_invoice_totals
+from shopvalue.operators.lines import buyer_invoice_totals, known_customers
 from shopvalue.session import materialize
 
 METRIC_COLUMNS = ["customer_id", "last_purchase", "recency", "frequency", "monetary_gbp"]
@@ -71,12 +71,13 @@ def rfm_metrics(
 ) -> DataFrame:
     """Per buyer: last_purchase, recency, frequency and monetary_gbp over clean lines.
 
-    The per-customer aggregates are materialised before the snapshot is taken from
-    them, so the line table is scanned and shuffled once even though the snapshot
-    and the measures both read the aggregate.
+    Lines are reduced per invoice and per buyer before the known-customer test, so
+    that test is a join at customer grain, where no key is hot. The per-customer
+    aggregates are materialised before the snapshot is taken from them, so the line
+    table is scanned and shuffled once even though both read the aggregate.
     """
-    totals = clean_invoice_totals(customers, invoices, order_items)
-    return with_recency(materialize(customer_measures(totals, frequency)))
+    measures = customer_measures(buyer_invoice_totals(invoices, order_items), frequency)
+    return with_recency(materialize(known_customers(measures, customers)))
 
 
 def snapshot_date(lines: DataFrame) -> DataFrame:
@@ -204,28 +205,31 @@ def rfm_pipeline(
     return score_metrics(metrics, rate, r_top, **rank_kwargs)
 
 
-def cohort_activity(invoice_totals: DataFrame) -> DataFrame:
+def cohort_activity(invoice_totals: DataFrame, customers: DataFrame | None = None) -> DataFrame:
     """Per customer and calendar month with clean purchases: ``cohort_month`` and ``month``.
 
     ``cohort_month`` is the customer's first month with a clean purchase; invoices
-    are reduced to one row per customer and month before the first month is found,
-    so a buyer with very many invoices contributes at most one row per month.
+    are reduced to one row per customer and month before the first month is found
+    (and before the known-customer test, if ``customers`` is given), so a buyer with
+    very many invoices contributes at most one row per month.
     """
     monthly = invoice_totals.select(
         "customer_id", F.trunc(F.to_date("invoice_date"), "month").alias("month")
     ).dropDuplicates(["customer_id", "month"])
+    if customers is not None:
+        monthly = known_customers(monthly, customers)
     first = monthly.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
     return monthly.join(first, "customer_id")
 
 
-def cohort_retention(invoice_totals: DataFrame) -> DataFrame:
+def cohort_retention(invoice_totals: DataFrame, customers: DataFrame | None = None) -> DataFrame:
     """Share of each first-purchase cohort buying again N months later.
 
     Columns: cohort_month, months_since (0 = the first month), customers (cohort
     members with a clean purchase in that month), cohort_size and retention
     (customers / cohort_size).
     """
-    activity = cohort_activity(invoice_totals).withColumn(
+    activity = cohort_activity(invoice_totals, customers).withColumn(
         "months_since", F.months_between("month", "cohort_month").cast("int")
     )
     counts = activity.groupBy("cohort_month", "months_since").agg(F.count(F.lit(1)).alias("customers"))

@@ -222,7 +222,7 @@ def month_end_segment_series(
     grouped quintile scoring (its own snapshot, edges and ranks).
     """
     shop = Shop(spark, base_dir)
-    totals = lines_ops.clean_invoice_totals(shop.customers, shop.invoices, shop.order_items)
+    totals = lines_ops.buyer_invoice_totals(shop.invoices, shop.order_items)
     ends = month_ends(spark, first, last)
     final = F.to_date(F.lit(last))
     monthly = (
@@ -234,6 +234,7 @@ def month_end_segment_series(
             F.sum("lines").alias("lines"),
         )
     )
+    monthly = lines_ops.known_customers(monthly, shop.customers)
     spans = monthly.groupBy("customer_id").agg(F.min("month_end").alias("first_month"))
     dense = spans.select(
         "customer_id",
@@ -412,7 +413,7 @@ def cohort_retention_report(spark: SparkSession, base_dir: str) -> DataFrame:
     so a cohort holds exactly the buyers that scoring sees.
     """
     shop = Shop(spark, base_dir)
-    return cohort_retention(lines_ops.clean_invoice_totals(shop.customers, shop.invoices, shop.order_items))
+    return cohort_retention(lines_ops.buyer_invoice_totals(shop.invoices, shop.order_items), shop.customers)
 
 
 COHORT_RETENTION_SQL = f"""
