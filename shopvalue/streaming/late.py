@@ -113,3 +113,16 @@ def refresh_late_invoices(
     if found is None:
         return spark.createDataFrame([], LATE_SCHEMA)
     return found.select(*LATE_COLUMNS)
+
+
+# Every invoice behind the one-day watermark, stated directly over the invoices table.
+LATE_INVOICES_SQL = """
+WITH inst AS (SELECT loaded_at, max(invoice_date) AS m FROM invoices GROUP BY loaded_at),
+prior AS (
+  SELECT loaded_at, max(m) OVER (ORDER BY loaded_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS p
+  FROM inst
+)
+SELECT i.invoice_no, i.invoice_date, i.loaded_at, p.p - INTERVAL 1 DAY AS watermark
+FROM invoices i JOIN prior p ON p.loaded_at = i.loaded_at
+WHERE i.invoice_date < p.p - INTERVAL 1 DAY
+"""

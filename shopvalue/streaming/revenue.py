@@ -36,3 +36,12 @@ def current_daily_revenue(spark: SparkSession, work_root: str) -> DataFrame:
     if latest is None:
         return spark.createDataFrame([], "day date, invoices long, revenue decimal(28,2)")
     return latest.select("day", "invoices", "revenue")
+
+
+# Invoices and revenue per sale day over the complete tables.
+DAILY_REVENUE_SQL = """
+SELECT CAST(i.invoice_date AS DATE) AS day, count(DISTINCT i.invoice_no) AS invoices,
+       CAST(sum(l.line_total) AS DECIMAL(28,2)) AS revenue
+FROM invoices i LEFT JOIN order_items l ON l.invoice_no = i.invoice_no
+GROUP BY 1
+"""
