@@ -81,15 +81,6 @@ def known_customers(df: DataFrame, customers: DataFrame) -> DataFrame:
     return df.join(customers.select("customer_id"), "customer_id", "left_semi")
 
 
-def clean_invoice_totals(customers: DataFrame, invoices: DataFrame, order_items: DataFrame) -> DataFrame:
-    """``buyer_invoice_totals`` of known customers only.
-
-    Equivalent to aggregating ``clean_order_lines`` per invoice, without
-    materialising the line-level join.
-    """
-    return known_customers(buyer_invoice_totals(invoices, order_items), customers)
-
-
 def invoice_spend(order_items: DataFrame) -> DataFrame:
     """One row per invoice number of the lines: ``amount`` = sum of line_total, nulls ignored."""
     return order_items.groupBy("invoice_no").agg(F.sum("line_total").alias("amount"))

@@ -32,7 +32,6 @@ from shopvalue.operators.lines import buyer_invoice_totals, known_customers
 from shopvalue.session import materialize
 
 METRIC_COLUMNS = ["customer_id", "last_purchase", "recency", "frequency", "monetary_gbp"]
-SCORED_COLUMNS = ["customer_id", "recency", "frequency", "monetary", "r_score", "f_score", "m_score", "rfm_score", "segment"]
 
 
 def elapsed_days(start: Column, end: Column) -> Column:

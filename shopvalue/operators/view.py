@@ -23,17 +23,6 @@ from shopvalue.functions.bands import (
 )
 from shopvalue.operators.lines import invoice_spend
 
-VIEW_COLUMNS = [
-    "customer_id",
-    "country",
-    "last_order_date",
-    "recency_days",
-    "frequency",
-    "monetary_value",
-    "avg_order_value",
-]
-
-
 def round_half_up_ratio(amount: Column, count: Column, scale: int = 2) -> Column:
     """``amount / count`` rounded half away from zero to ``scale`` places, exactly.
 

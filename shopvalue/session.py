@@ -23,9 +23,14 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "shopvalue", **conf: str) -> SparkSession:
-    """Create (or reuse) a session with adaptive execution and skew-join handling on."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+def build_session(master: str | None = "local[*]", app_name: str = "shopvalue", **conf: str) -> SparkSession:
+    """Create (or reuse) a session with adaptive execution and skew-join handling on.
+
+    ``master=None`` keeps the master chosen by ``spark-submit`` or the cluster.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     for key, value in {**RECOMMENDED_CONF, **conf}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()

@@ -9,8 +9,8 @@ from shopvalue.operators import dashboard as dash
 from shopvalue.operators import reports as rep
 from shopvalue.operators import tags as tag_ops
 from shopvalue.operators import view as rfm_view
-from shopvalue.operators.lines import clean_order_lines
-from shopvalue.operators.rfm import rfm_metrics, rfm_pipeline
+from shopvalue.operators.lines import clean_order_lines, order_lines
+from shopvalue.operators.rfm import rfm_metrics, rfm_pipeline, snapshot_date
 from shopvalue.sources.rates import exchange_rate_value
 
 
@@ -28,6 +28,13 @@ def test_clean_lines_drop_only_nulls(tables):
     lines = clean_order_lines(*tables)
     assert lines.count() == 12
     assert lines.where("quantity < 0").count() == 1
+    assert order_lines(*tables).count() == 13
+
+
+def test_snapshot_ignores_later_invoices_without_clean_lines(tables):
+    import datetime as dt
+
+    assert snapshot_date(clean_order_lines(*tables)).first()["snapshot"] == dt.datetime(2011, 12, 9, 12, 0)
 
 
 def test_metrics_floor_elapsed_days(tables):
