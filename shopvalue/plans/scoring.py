@@ -211,15 +211,17 @@ def month_ends(spark: SparkSession, first: str, last: str) -> DataFrame:
     ).select(F.last_day("m").alias("month_end"))
 
 
-def month_end_segment_series(
+def month_end_customer_segments(
     spark: SparkSession, base_dir: str, first: str = "2010-01-31", last: str = "2011-12-31"
 ) -> DataFrame:
-    """Customers per segment at every month end, replaying the quintile scoring.
+    """Every buyer's segment at every month end, replaying the quintile scoring.
 
     Clean invoice totals are reduced to one row per customer and month; each customer
     then gets one row per month end from its first purchase on, with running measures
     from a window over that customer's months only. Every month end is a group of the
-    grouped quintile scoring (its own snapshot, edges and ranks).
+    grouped quintile scoring (its own snapshot, edges and ranks). Columns: month_end,
+    customer_id, segment and month_revenue (the customer's clean spend in pounds in
+    the month ending there, 0 when it bought nothing that month).
     """
     shop = Shop(spark, base_dir)
     totals = lines_ops.buyer_invoice_totals(shop.invoices, shop.order_items)
@@ -232,6 +234,7 @@ def month_end_segment_series(
         .agg(
             F.max("invoice_date").alias("last_purchase"),
             F.sum("lines").alias("lines"),
+            F.sum("amount").alias("amount"),
         )
     )
     monthly = lines_ops.known_customers(monthly, shop.customers)
@@ -248,6 +251,7 @@ def month_end_segment_series(
             "month_end",
             F.max("last_purchase").over(history).alias("last_purchase"),
             F.sum(F.coalesce("lines", F.lit(0))).over(history).cast("long").alias("frequency"),
+            F.coalesce(F.col("amount"), F.lit(0)).cast("decimal(28,2)").alias("month_revenue"),
         )
         .join(ends.select("month_end"), "month_end", "left_semi")
     )
@@ -259,7 +263,35 @@ def month_end_segment_series(
     binned = materialize(grouped_quantile_bin(measured, ["month_end"], "recency", "customer_id", "r_bin"))
     ranked = grouped_rank_bin(binned, ["month_end"], ["frequency", "customer_id"], "f_rank", "f_bin")
     segment = segment_of(F.lit(6) - F.col("r_bin"), F.col("f_bin") + 1)
-    return ranked.groupBy("month_end", segment.alias("segment")).agg(F.count(F.lit(1)).alias("customers"))
+    return ranked.select("month_end", "customer_id", segment.alias("segment"), "month_revenue")
+
+
+def month_end_segment_series(
+    spark: SparkSession, base_dir: str, first: str = "2010-01-31", last: str = "2011-12-31"
+) -> DataFrame:
+    """Customers per segment at every month end, replaying the quintile scoring."""
+    segments = month_end_customer_segments(spark, base_dir, first, last)
+    return segments.groupBy("month_end", "segment").agg(F.count(F.lit(1)).alias("customers"))
+
+
+def segment_revenue_trend(
+    spark: SparkSession, base_dir: str, first: str = "2010-01-31", last: str = "2011-12-31"
+) -> DataFrame:
+    """Spend per month and segment, each buyer counted in its segment at that month end.
+
+    Shows whether the revenue brought by each segment grows or shrinks over time.
+    Columns: month_end, segment, customers, revenue (clean spend in pounds in the
+    month) and revenue_share (percent of that month's revenue; null when it is 0).
+    """
+    segments = month_end_customer_segments(spark, base_dir, first, last)
+    per_segment = segments.groupBy("month_end", "segment").agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("month_revenue").cast("decimal(28,2)").alias("revenue")
+    )
+    totals = per_segment.groupBy("month_end").agg(F.sum("revenue").alias("__total"))
+    share = F.when(F.col("__total") != 0, F.col("revenue").cast("double") * 100.0 / F.col("__total").cast("double"))
+    return per_segment.join(F.broadcast(totals), "month_end").select(
+        "month_end", "segment", "customers", "revenue", share.alias("revenue_share")
+    )
 
 
 # The reference SQL replays the scoring with one self-contained query per month end.
@@ -271,7 +303,9 @@ ends AS (
   FROM range(DATE '{first[:8]}01', DATE '{last}' + INTERVAL 1 DAY, INTERVAL 1 MONTH) t(d)
 ),
 upto AS (
-  SELECT e.month_end, c.customer_id, max(c.invoice_date) AS last_purchase, count(*) AS frequency
+  SELECT e.month_end, c.customer_id, max(c.invoice_date) AS last_purchase, count(*) AS frequency,
+         sum(CASE WHEN CAST(last_day(c.invoice_date) AS DATE) = e.month_end THEN c.line_total ELSE 0 END)
+           AS month_revenue
   FROM ends e JOIN clean c ON c.invoice_date < CAST(e.month_end AS TIMESTAMP) + INTERVAL 1 DAY
   GROUP BY e.month_end, c.customer_id
 ),
@@ -286,15 +320,29 @@ f_rank AS (SELECT month_end, customer_id,
            FROM measured),
 {bin_ctes("f", "f_rank", "frank", group="month_end")},
 scores AS (
-  SELECT r.month_end, r.customer_id, 6 - r.bin AS r_score, 1 + f.bin AS f_score
+  SELECT r.month_end, r.customer_id, 6 - r.bin AS r_score, 1 + f.bin AS f_score, m.month_revenue
   FROM r_bin r JOIN f_bin f ON f.month_end = r.month_end AND f.customer_id = r.customer_id
-)
-SELECT month_end, {SEGMENT_CASE} AS segment, count(*) AS customers
-FROM scores GROUP BY ALL
+  JOIN measured m ON m.month_end = r.month_end AND m.customer_id = r.customer_id
+),
+segmented AS (SELECT month_end, {SEGMENT_CASE} AS segment, month_revenue FROM scores)
 """
 
 
-MONTH_END_SEGMENT_SERIES_SQL = _month_end_sql()
+MONTH_END_SEGMENT_SERIES_SQL = _month_end_sql() + """
+SELECT month_end, segment, count(*) AS customers FROM segmented GROUP BY ALL
+"""
+
+SEGMENT_REVENUE_TREND_SQL = _month_end_sql() + """,
+per_segment AS (
+  SELECT month_end, segment, count(*) AS customers, CAST(sum(month_revenue) AS DECIMAL(28,2)) AS revenue
+  FROM segmented GROUP BY ALL
+)
+SELECT month_end, segment, customers, revenue,
+       CASE WHEN sum(revenue) OVER (PARTITION BY month_end) <> 0 THEN
+         100.0 * CAST(revenue AS DOUBLE) / CAST(sum(revenue) OVER (PARTITION BY month_end) AS DOUBLE) END
+       AS revenue_share
+FROM per_segment
+"""
 
 
 def segment_country_matrix(spark: SparkSession, base_dir: str) -> DataFrame:

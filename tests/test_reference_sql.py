@@ -19,6 +19,7 @@ CASES = [
     (scoring.segment_migration, scoring.SEGMENT_MIGRATION_SQL),
     (scoring.loyal_top_products, scoring.LOYAL_TOP_PRODUCTS_SQL),
     (scoring.cohort_retention_report, scoring.COHORT_RETENTION_SQL),
+    (scoring.segment_revenue_trend, scoring.SEGMENT_REVENUE_TREND_SQL),
     (reports.top_customers, reports.TOP_CUSTOMERS_SQL),
     (reports.ranked_customers, reports.RANKED_CUSTOMERS_SQL),
     (reports.country_revenue, reports.COUNTRY_REVENUE_SQL),
