@@ -240,3 +240,32 @@ def cohort_retention(invoice_totals: DataFrame, customers: DataFrame | None = No
         "cohort_size",
         (F.col("customers") / F.col("cohort_size")).alias("retention"),
     )
+
+
+def lapsed_buyers(invoice_totals: DataFrame, customers: DataFrame, factor: float = 2.0) -> DataFrame:
+    """Buyers whose time since their last purchase exceeds ``factor`` x their usual gap.
+
+    The usual gap is the mean time between a buyer's first and last clean invoice
+    spread over its invoices: ``(last - first) / (invoices - 1)`` in days, from
+    three aggregates per buyer (no ordering of invoices needed). Recency is measured
+    to the latest clean purchase of all buyers, as in the scoring. Buyers with a
+    single invoice have no gap and are never flagged. Columns: customer_id,
+    invoices, mean_gap_days, recency, lapsed.
+    """
+    per_buyer = invoice_totals.groupBy("customer_id").agg(
+        F.min("invoice_date").alias("first_purchase"),
+        F.max("invoice_date").alias("last_purchase"),
+        F.count_distinct("invoice_no").alias("invoices"),
+    )
+    known = materialize(known_customers(per_buyer, customers))
+    snapshot = known.agg(F.max("last_purchase")).scalar()
+    span = F.timestamp_diff("MICROSECOND", F.col("first_purchase"), F.col("last_purchase"))
+    gap = F.when(F.col("invoices") > 1, span / F.lit(86_400_000_000.0) / (F.col("invoices") - 1))
+    recency = elapsed_days(F.col("last_purchase"), snapshot)
+    return known.select(
+        "customer_id",
+        F.col("invoices").cast("long").alias("invoices"),
+        gap.alias("mean_gap_days"),
+        recency.alias("recency"),
+        F.coalesce(recency > F.lit(factor) * gap, F.lit(False)).alias("lapsed"),
+    )

@@ -16,6 +16,7 @@ from shopvalue.operators.binning import grouped_quantile_bin, grouped_rank_bin,
 from shopvalue.operators.reports import product_sales
 from shopvalue.operators.rfm import (
     cohort_retention,
+    lapsed_buyers,
     elapsed_days,
     rfm_metrics,
     rfm_pipeline,
@@ -477,3 +478,33 @@ SELECT c.cohort_month, c.months_since, c.customers, s.customers AS cohort_size,
        c.customers / s.customers AS retention
 FROM counts c JOIN counts s ON s.cohort_month = c.cohort_month AND s.months_since = 0
 """
+
+
+def lapsed_customers(spark: SparkSession, base_dir: str, factor: float = 2.0) -> DataFrame:
+    """Buyers silent for longer than twice their own usual gap between invoices.
+
+    An early churn signal next to the quintile segments, over the same clean lines
+    of known customers.
+    """
+    shop = Shop(spark, base_dir)
+    return lapsed_buyers(lines_ops.buyer_invoice_totals(shop.invoices, shop.order_items), shop.customers, factor)
+
+
+LAPSED_CUSTOMERS_SQL = f"""
+WITH {CLEAN_LINES_CTE},
+per_buyer AS (
+  SELECT customer_id, min(invoice_date) AS first_purchase, max(invoice_date) AS last_purchase,
+         count(DISTINCT invoice_no) AS invoices
+  FROM clean GROUP BY customer_id
+),
+measured AS (
+  SELECT customer_id, invoices,
+         CASE WHEN invoices > 1 THEN
+           (epoch_us(last_purchase) - epoch_us(first_purchase)) / 86400000000.0 / (invoices - 1) END AS mean_gap_days,
+         CAST((epoch_us((SELECT max(last_purchase) FROM per_buyer)) - epoch_us(last_purchase))
+              // 86400000000 AS INTEGER) AS recency
+  FROM per_buyer
+)
+SELECT customer_id, invoices, mean_gap_days, recency, coalesce(recency > 2.0 * mean_gap_days, false) AS lapsed
+FROM measured
+"""

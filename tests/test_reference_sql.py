@@ -20,6 +20,7 @@ CASES = [
     (scoring.loyal_top_products, scoring.LOYAL_TOP_PRODUCTS_SQL),
     (scoring.cohort_retention_report, scoring.COHORT_RETENTION_SQL),
     (scoring.segment_revenue_trend, scoring.SEGMENT_REVENUE_TREND_SQL),
+    (scoring.lapsed_customers, scoring.LAPSED_CUSTOMERS_SQL),
     (reports.top_customers, reports.TOP_CUSTOMERS_SQL),
     (reports.ranked_customers, reports.RANKED_CUSTOMERS_SQL),
     (reports.country_revenue, reports.COUNTRY_REVENUE_SQL),
