@@ -99,11 +99,13 @@ def latest_rows(spark: SparkSession, root: str, keys: list[str]) -> DataFrame |
     return latest.select(*keys, *[F.col(f"__v.{c}").alias(c) for c in values])
 
 
-def compact_updates(spark: SparkSession, root: str, keys: list[str]) -> None:
+def compact_updates(spark: SparkSession, root: str, keys: list[str], min_epochs: int = 8) -> None:
     """Fold the update log into one row per key, published as a snapshot.
 
-    The snapshot is named after the last epoch it covers and its rows carry that
-    epoch, so later epochs still win over it. Older epochs stay on disk untouched.
+    Runs once at least ``min_epochs`` epochs have been published since the last
+    snapshot. The snapshot is named after the last epoch it covers and its rows
+    carry that epoch, so later epochs still win over it. Older epochs stay on disk
+    untouched.
     """
     names = committed(spark, root)
     if not names:
@@ -111,7 +113,8 @@ def compact_updates(spark: SparkSession, root: str, keys: list[str]) -> None:
     last = _epoch_of(names[-1])
     snapshot_root = f"{root}/{SNAPSHOTS}"
     done = committed(spark, snapshot_root)
-    if done and _epoch_of(done[-1]) >= last:
+    covered = _epoch_of(done[-1]) if done else -1
+    if sum(1 for n in names if _epoch_of(n) > covered) < min_epochs:
         return
     rows = latest_rows(spark, root, keys)
     publish(rows.withColumn(EPOCH, F.lit(last).cast("long")), snapshot_root, version=f"upto-{last:012d}")

@@ -79,3 +79,22 @@ def test_tag_requests_stream_equals_batch(spark):
         requests.where(F.col("request_id").isin(ids)).repartition(1).write.parquet(f"{base}/landing/arrival-{k:05d}")
     got = refresh_tags(spark, f"{base}/landing", shop.tags(spark), base, files_per_batch=1)
     assert sorted_rows(got) == sorted_rows(add_tags(shop.tags(spark), requests))
+
+
+def test_compacted_log_reads_like_the_full_log(spark):
+    from shopvalue.sources.store import publish
+    from shopvalue.streaming.runner import compact_updates, epoch_name, latest_rows
+
+    root = tempfile.mkdtemp(dir="/tmp") + "/log"
+    for epoch, rows in enumerate([[(1, 10), (2, 20)], [(2, 21)], [(3, 30), (1, 11)]]):
+        df = spark.createDataFrame(rows, "k long, v long").withColumn("epoch", F.lit(epoch).cast("long"))
+        publish(df, root, version=epoch_name(epoch))
+    full = sorted_rows(latest_rows(spark, root, ["k"]))
+    compact_updates(spark, root, ["k"], min_epochs=1)
+    publish(
+        spark.createDataFrame([(3, 31)], "k long, v long").withColumn("epoch", F.lit(3).cast("long")),
+        root,
+        version=epoch_name(3),
+    )
+    assert full == [(1, 11), (2, 21), (3, 30)]
+    assert sorted_rows(latest_rows(spark, root, ["k"])) == [(1, 11), (2, 21), (3, 31)]
