@@ -1,34 +1,35 @@
 """The landing format of streamed invoices and their lines.
 
-Invoices land together with their lines: one row per order line, carrying the
-invoice's fields, and one row with ``has_line = false`` for an invoice without
-lines. ``first_row`` is true on exactly one row of each invoice, so invoice counts
-need no distinct aggregation (which streaming aggregations do not support).
+Invoices land together with their lines. Each invoice contributes one header row
+(``is_line = false``, line fields null) and one row per order line (``is_line =
+true``) carrying the invoice's fields. Invoice counts are then counts of header
+rows, so no distinct aggregation is needed (streaming aggregations do not support
+it), and an invoice without lines is just a header.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopvalue.sources.tables import INVOICES, ORDER_ITEMS
 
+LINE_FIELDS = [f for f in ORDER_ITEMS.fields if f.name != "invoice_no"]
+
 ARRIVAL_SCHEMA = T.StructType(
-    [
-        *INVOICES.fields,
-        *[f for f in ORDER_ITEMS.fields if f.name != "invoice_no"],
-        T.StructField("has_line", T.BooleanType()),
-        T.StructField("first_row", T.BooleanType()),
-    ]
+    [*INVOICES.fields, *LINE_FIELDS, T.StructField("is_line", T.BooleanType())]
 )
 
 
 def invoice_arrival_rows(invoices: DataFrame, order_items: DataFrame) -> DataFrame:
-    """Invoices joined to their lines in the landing format."""
-    lines = order_items.withColumn("has_line", F.lit(True))
-    rows = invoices.join(lines, "invoice_no", "left").withColumn("has_line", F.coalesce("has_line", F.lit(False)))
-    within = Window.partitionBy("invoice_no").orderBy(
-        F.col("product_name").asc_nulls_first(), "quantity", "unit_price", "line_total"
+    """Invoices and their lines in the landing format (headers plus line rows)."""
+    headers = invoices.select(
+        *INVOICES.names,
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in LINE_FIELDS],
+        F.lit(False).alias("is_line"),
+    )
+    lines = order_items.join(invoices, "invoice_no").select(
+        *INVOICES.names, *[f.name for f in LINE_FIELDS], F.lit(True).alias("is_line")
     )
-    return rows.withColumn("first_row", F.row_number().over(within) == 1).select(*ARRIVAL_SCHEMA.names)
+    return headers.unionByName(lines)

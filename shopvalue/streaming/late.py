@@ -95,7 +95,7 @@ def late_invoice_handler(work_root: str, delay: str) -> Callable[[DataFrame, int
         spark = batch.sparkSession
         if epoch_name(epoch_id) in committed(spark, state_root):
             return
-        heads = batch.where(F.col("first_row")).select("invoice_no", "invoice_date", "loaded_at")
+        heads = batch.where(~F.col("is_line")).select("invoice_no", "invoice_date", "loaded_at")
         state = _state_before(spark, state_root, epoch_id)
         publish(_late_with_state(heads, state, delay).select(*LATE_COLUMNS), late_root, version=epoch_name(epoch_id))
         publish(_next_state(spark, heads, state), state_root, version=epoch_name(epoch_id))

@@ -31,7 +31,7 @@ def measure_updates(arrivals: DataFrame) -> DataFrame:
     table and a customer added later is counted with its whole history.
     """
     clean = arrivals.where(
-        F.col("has_line")
+        F.col("is_line")
         & F.col("customer_id").isNotNull()
         & F.col("invoice_date").isNotNull()
         & F.col(LINE_MEASURES[0]).isNotNull()

@@ -17,7 +17,7 @@ from shopvalue.streaming.runner import compact_updates, latest_rows, publish_epo
 def daily_revenue_updates(arrivals: DataFrame) -> DataFrame:
     """Streaming invoices and summed line_total per calendar day of invoice_date."""
     return arrivals.groupBy(F.to_date("invoice_date").alias("day")).agg(
-        F.count(F.when(F.col("first_row"), 1)).cast("long").alias("invoices"),
+        F.count(F.when(~F.col("is_line"), 1)).cast("long").alias("invoices"),
         F.sum("line_total").cast("decimal(28,2)").alias("revenue"),
     )
 
