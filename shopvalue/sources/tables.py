@@ -113,8 +113,19 @@ SCHEMAS = {
 }
 
 
+# A ``base_dir`` of the form ``catalog:<database>`` names catalog tables instead of files.
+CATALOG_PREFIX = "catalog:"
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one shop table with its fixed schema."""
+    """Read one shop table with its fixed schema, from files or from a catalog database.
+
+    Catalog tables keep their bucketing (see :mod:`shopvalue.sources.bucketing`), so
+    joins and aggregations on the bucket key need no shuffle.
+    """
+    if base_dir.startswith(CATALOG_PREFIX):
+        table = spark.table(f"{base_dir[len(CATALOG_PREFIX):]}.{name}")
+        return table.select(*[table[f.name].cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields])
     return spark.read.schema(SCHEMAS[name]).parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
