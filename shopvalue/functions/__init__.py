@@ -1 +1 @@
-"""functions"""
+"""Column expressions: segment rules and lookups, fixed bands, labels, text keys."""
