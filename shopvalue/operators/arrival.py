@@ -17,11 +17,14 @@ import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopvalue.operators.ranking import ROWS_PER_PARTITION, SMALL_LIMIT
 from shopvalue.session import materialize
 
 _PART = "__arrival_part"
+# Fixed-width text of a time; it orders like the times it spells.
+_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
 def prior_max(
@@ -49,17 +52,20 @@ def prior_max(
         frozen = materialize(
             per_instant.repartitionByRange(parts, F.col(instant_col).asc()).withColumn(_PART, F.spark_partition_id())
         )
-        maxima = dict(frozen.groupBy(_PART).agg(F.max("__m")).collect())
+        dtype = df.schema[value_col].dataType
+        # Times travel as exact text so that no time-zone conversion can shift them.
+        as_text = isinstance(dtype, (T.TimestampType, T.TimestampNTZType))
+        top = F.date_format(F.max("__m"), _TEXT) if as_text else F.max("__m")
+        maxima = dict(frozen.groupBy(_PART).agg(top).collect())
         before, running = [], None
         for part in range(max(maxima, default=-1) + 1):
             before.append(running)
             value = maxima.get(part)
             if value is not None:
                 running = value if running is None else max(running, value)
-        lits = F.array(*[F.lit(b) for b in before]) if any(b is not None for b in before) else None
+        head = F.element_at(F.array(*[F.lit(b).cast(dtype) for b in before]), F.col(_PART) + 1)
         inside = Window.partitionBy(_PART).orderBy(instant_col).rowsBetween(Window.unboundedPreceding, -1)
-        head = F.element_at(lits, F.col(_PART) + 1) if lits is not None else F.lit(None)
-        out = frozen.withColumn(out_col, F.greatest(head.cast(df.schema[value_col].dataType), F.max("__m").over(inside)))
+        out = frozen.withColumn(out_col, F.greatest(head, F.max("__m").over(inside)))
     if initial is not None:
         out = out.withColumn(out_col, F.greatest(F.col(out_col), initial))
     return out.select(instant_col, out_col)
