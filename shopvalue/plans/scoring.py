@@ -508,3 +508,68 @@ measured AS (
 SELECT customer_id, invoices, mean_gap_days, recency, coalesce(recency > 2.0 * mean_gap_days, false) AS lapsed
 FROM measured
 """
+
+
+def segment_price_sensitivity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each segment's spend that went on discounted lines.
+
+    A clean line is discounted when its stored amount is smaller in magnitude than
+    quantity x unit price. Lines are summed per invoice, then per customer, and
+    only then joined to the customers' current segments (one row per customer), so
+    no join sees a hot key. Columns: segment, customers, lines, discounted_lines,
+    spend, discounted_spend (pounds) and discounted_share (percent of spend, null
+    when spend is 0).
+    """
+    shop = Shop(spark, base_dir)
+    segments = scored_customers(shop).select("customer_id", "segment")
+    listed = F.col("quantity") * F.col("unit_price")
+    discounted = F.abs(F.col("line_total")) < F.abs(listed)
+    per_invoice = (
+        shop.order_items.dropna(subset=lines_ops.LINE_MEASURES)
+        .groupBy("invoice_no")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count(F.when(discounted, 1)).alias("discounted_lines"),
+            F.sum("line_total").alias("spend"),
+            F.sum(F.when(discounted, F.col("line_total"))).alias("discounted_spend"),
+        )
+    )
+    heads = shop.invoices.where(F.col("customer_id").isNotNull() & F.col("invoice_date").isNotNull())
+    per_customer = (
+        per_invoice.join(heads.select("invoice_no", "customer_id"), "invoice_no")
+        .groupBy("customer_id")
+        .agg(*[F.sum(c).alias(c) for c in ("lines", "discounted_lines", "spend", "discounted_spend")])
+    )
+    per_segment = (
+        per_customer.join(segments, "customer_id")
+        .groupBy("segment")
+        .agg(
+            F.count(F.lit(1)).alias("customers"),
+            F.sum("lines").cast("long").alias("lines"),
+            F.sum("discounted_lines").cast("long").alias("discounted_lines"),
+            F.sum("spend").cast("decimal(28,2)").alias("spend"),
+            F.coalesce(F.sum("discounted_spend"), F.lit(0)).cast("decimal(28,2)").alias("discounted_spend"),
+        )
+    )
+    share = F.when(
+        F.col("spend") != 0, F.col("discounted_spend").cast("double") * 100.0 / F.col("spend").cast("double")
+    )
+    return per_segment.withColumn("discounted_share", share)
+
+
+SEGMENT_PRICE_SENSITIVITY_SQL = f"""
+WITH {CLEAN_LINES_CTE},
+scored AS ({RFM_BATCH_RUN_SQL}),
+per_segment AS (
+  SELECT s.segment, count(DISTINCT c.customer_id) AS customers, count(*) AS lines,
+         count(*) FILTER (WHERE abs(c.line_total) < abs(c.quantity * c.unit_price)) AS discounted_lines,
+         CAST(sum(c.line_total) AS DECIMAL(28,2)) AS spend,
+         CAST(coalesce(sum(c.line_total) FILTER (WHERE abs(c.line_total) < abs(c.quantity * c.unit_price)), 0)
+              AS DECIMAL(28,2)) AS discounted_spend
+  FROM clean c JOIN scored s ON s.customer_id = c.customer_id
+  GROUP BY s.segment
+)
+SELECT *, CASE WHEN spend <> 0 THEN 100.0 * CAST(discounted_spend AS DOUBLE) / CAST(spend AS DOUBLE) END
+          AS discounted_share
+FROM per_segment
+"""

@@ -21,6 +21,7 @@ CASES = [
     (scoring.cohort_retention_report, scoring.COHORT_RETENTION_SQL),
     (scoring.segment_revenue_trend, scoring.SEGMENT_REVENUE_TREND_SQL),
     (scoring.lapsed_customers, scoring.LAPSED_CUSTOMERS_SQL),
+    (scoring.segment_price_sensitivity, scoring.SEGMENT_PRICE_SENSITIVITY_SQL),
     (reports.top_customers, reports.TOP_CUSTOMERS_SQL),
     (reports.ranked_customers, reports.RANKED_CUSTOMERS_SQL),
     (reports.country_revenue, reports.COUNTRY_REVENUE_SQL),
