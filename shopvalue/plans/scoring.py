@@ -573,3 +573,62 @@ SELECT *, CASE WHEN spend <> 0 THEN 100.0 * CAST(discounted_spend AS DOUBLE) / C
           AS discounted_share
 FROM per_segment
 """
+
+
+def segment_product_mix(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """Each current segment's ``k`` most bought products and their share of its lines.
+
+    Clean named lines are counted per invoice and product, then per customer and
+    product, before they meet the customers' segments, so a best seller or a large
+    account never forms one hot group. The top-k runs per segment over the small
+    per-product table. Columns: segment, rank, product_name, lines, share (percent
+    of the segment's named clean lines); ties by product name.
+    """
+    shop = Shop(spark, base_dir)
+    segments = scored_customers(shop).select("customer_id", "segment")
+    named = shop.order_items.dropna(subset=["product_name", *lines_ops.LINE_MEASURES])
+    per_invoice = named.groupBy("invoice_no", "product_name").agg(F.count(F.lit(1)).alias("lines"))
+    heads = shop.invoices.where(F.col("customer_id").isNotNull() & F.col("invoice_date").isNotNull())
+    per_customer = (
+        per_invoice.join(heads.select("invoice_no", "customer_id"), "invoice_no")
+        .groupBy("customer_id", "product_name")
+        .agg(F.sum("lines").alias("lines"))
+    )
+    per_segment = (
+        per_customer.join(segments, "customer_id")
+        .groupBy("segment", "product_name")
+        .agg(F.sum("lines").cast("long").alias("lines"))
+    )
+    in_segment = Window.partitionBy("segment")
+    order = in_segment.orderBy(F.col("lines").desc(), F.col("product_name").asc())
+    ranked = per_segment.select(
+        "segment",
+        F.row_number().over(order).cast("int").alias("rank"),
+        "product_name",
+        "lines",
+        (F.col("lines") * 100.0 / F.sum("lines").over(in_segment)).alias("share"),
+    )
+    return ranked.where(F.col("rank") <= k)
+
+
+SEGMENT_PRODUCT_MIX_SQL = f"""
+WITH scored AS ({RFM_BATCH_RUN_SQL}),
+named AS (
+  SELECT c.customer_id, l.product_name
+  FROM order_items l JOIN invoices i ON l.invoice_no = i.invoice_no
+  JOIN customers c ON c.customer_id = i.customer_id
+  WHERE l.product_name IS NOT NULL AND l.quantity IS NOT NULL AND l.unit_price IS NOT NULL
+    AND l.line_total IS NOT NULL AND i.invoice_date IS NOT NULL
+),
+per_segment AS (
+  SELECT s.segment, n.product_name, count(*) AS lines
+  FROM named n JOIN scored s ON s.customer_id = n.customer_id GROUP BY ALL
+),
+ranked AS (
+  SELECT segment,
+         CAST(row_number() OVER (PARTITION BY segment ORDER BY lines DESC, product_name ASC) AS INTEGER) AS rank,
+         product_name, lines, lines * 100.0 / sum(lines) OVER (PARTITION BY segment) AS share
+  FROM per_segment
+)
+SELECT * FROM ranked WHERE rank <= 5
+"""
