@@ -632,3 +632,52 @@ ranked AS (
 )
 SELECT * FROM ranked WHERE rank <= 5
 """
+
+
+def segment_basket_size(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each current segment shops: invoices, mean lines and mean spend per invoice.
+
+    Counts invoices of the segment's customers having clean lines, from per-invoice
+    totals summed per customer before the join to the segments (one row per
+    customer, no hot key). Columns: segment, customers, invoices,
+    lines_per_invoice and spend_per_invoice (pounds).
+    """
+    shop = Shop(spark, base_dir)
+    segments = scored_customers(shop).select("customer_id", "segment")
+    per_customer = (
+        lines_ops.buyer_invoice_totals(shop.invoices, shop.order_items)
+        .groupBy("customer_id")
+        .agg(
+            F.count(F.lit(1)).alias("invoices"),
+            F.sum("lines").alias("lines"),
+            F.sum("amount").alias("spend"),
+        )
+    )
+    per_segment = (
+        per_customer.join(segments, "customer_id")
+        .groupBy("segment")
+        .agg(
+            F.count(F.lit(1)).alias("customers"),
+            F.sum("invoices").cast("long").alias("invoices"),
+            F.sum("lines").alias("lines"),
+            F.sum("spend").alias("spend"),
+        )
+    )
+    return per_segment.select(
+        "segment",
+        "customers",
+        "invoices",
+        (F.col("lines").cast("double") / F.col("invoices")).alias("lines_per_invoice"),
+        (F.col("spend").cast("double") / F.col("invoices")).alias("spend_per_invoice"),
+    )
+
+
+SEGMENT_BASKET_SIZE_SQL = f"""
+WITH {CLEAN_LINES_CTE},
+scored AS ({RFM_BATCH_RUN_SQL})
+SELECT s.segment, count(DISTINCT c.customer_id) AS customers, count(DISTINCT c.invoice_no) AS invoices,
+       CAST(count(*) AS DOUBLE) / count(DISTINCT c.invoice_no) AS lines_per_invoice,
+       CAST(sum(c.line_total) AS DOUBLE) / count(DISTINCT c.invoice_no) AS spend_per_invoice
+FROM clean c JOIN scored s ON s.customer_id = c.customer_id
+GROUP BY s.segment
+"""

@@ -23,6 +23,7 @@ CASES = [
     (scoring.lapsed_customers, scoring.LAPSED_CUSTOMERS_SQL),
     (scoring.segment_price_sensitivity, scoring.SEGMENT_PRICE_SENSITIVITY_SQL),
     (scoring.segment_product_mix, scoring.SEGMENT_PRODUCT_MIX_SQL),
+    (scoring.segment_basket_size, scoring.SEGMENT_BASKET_SIZE_SQL),
     (reports.top_customers, reports.TOP_CUSTOMERS_SQL),
     (reports.ranked_customers, reports.RANKED_CUSTOMERS_SQL),
     (reports.country_revenue, reports.COUNTRY_REVENUE_SQL),
