@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopvalue.llm import packing, warc
+from shopvalue.llm import packing, simhash, warc
 from shopvalue.session import scratch_path
 
 
@@ -34,3 +34,8 @@ def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pack all documents into training sequences of 2,048 tokens."""
     return packing.pack(packing.token_pieces(table(spark, base_dir, "documents"), tokenizer_file()))
+
+
+def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fingerprint every document and name its group of near duplicates."""
+    return simhash.near_duplicates(table(spark, base_dir, "documents"))
