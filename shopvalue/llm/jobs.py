@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopvalue.llm import packing, simhash, warc
+from shopvalue.llm import packing, secrets, simhash, warc
 from shopvalue.session import scratch_path
 
 
@@ -39,3 +39,24 @@ def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fingerprint every document and name its group of near duplicates."""
     return simhash.near_duplicates(table(spark, base_dir, "documents"))
+
+
+def _listed(found: Column) -> Column:
+    """Spans as ``kind:start:end``, comma-joined."""
+    return F.concat_ws(",", F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+
+def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Find credentials in every document: counts, a digest of the plain ones, all spans."""
+    found = secrets.find_secrets(table(spark, base_dir, "documents"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("plain", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *map(count, secrets.PLAIN),
+        F.sha2(_listed(F.col("plain")).cast("binary"), 256).alias("base_sha256"),
+        _listed(F.array_sort(F.concat("plain", "linked"))).alias("spans"),
+        F.size("linked").cast("long").alias("n_linked"),
+    )
