@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopvalue.llm import packing, secrets, simhash, warc
+from shopvalue.llm import licenses, packing, secrets, simhash, warc
 from shopvalue.session import scratch_path
 
 
@@ -60,3 +60,25 @@ def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
         _listed(F.array_sort(F.concat("plain", "linked"))).alias("spans"),
         F.size("linked").cast("long").alias("n_linked"),
     )
+
+
+def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Find license names and notices in every document.
+
+    The score is 1 where a license is named, else the best containment of a notice.
+    """
+    found = licenses.find_licenses(table(spark, base_dir, "documents"))
+    places = F.aggregate("phrases", F.lit(0).cast("long"), lambda n, p: n + p["places"])
+    named, noticed = F.col("phrases.label"), F.col("notices.label")
+    return found.select(
+        "doc_id",
+        "n_words",
+        places.alias("n_base"),
+        F.array_min("phrases.first").alias("first_word"),
+        F.array_max("phrases.last").alias("last_word"),
+        F.concat_ws(",", F.array_sort(named)).alias("base_labels"),
+        F.concat_ws(",", F.array_sort(F.array_union(named, noticed))).alias("labels"),
+        F.when(F.size("phrases") > 0, 1.0)
+        .otherwise(F.coalesce(F.array_max("notices.containment"), F.lit(0.0)))
+        .alias("score"),
+    )
