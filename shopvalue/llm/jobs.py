@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopvalue.llm import licenses, packing, secrets, simhash, warc
+from shopvalue.llm import licenses, neighbours, packing, secrets, simhash, warc
 from shopvalue.session import scratch_path
 
 
@@ -82,3 +82,8 @@ def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
         .otherwise(F.coalesce(F.array_max("notices.containment"), F.lit(0.0)))
         .alias("score"),
     )
+
+
+def similar_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five nearest rows of every fiftieth vector."""
+    return neighbours.nearest_neighbours(table(spark, base_dir, "embeddings"), F.col("vec_id") % 50 == 0)
