@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopvalue.llm import licenses, neighbours, packing, secrets, simhash, warc
+from shopvalue.llm import licenses, neighbours, packing, secrets, simhash, toxicity, warc
 from shopvalue.session import scratch_path
 
 
@@ -87,3 +87,13 @@ def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five nearest rows of every fiftieth vector."""
     return neighbours.nearest_neighbours(table(spark, base_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score every document for toxicity; a fifth of the labels is held out for tests."""
+    documents = table(spark, base_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = toxicity.train(documents, table(spark, base_dir, "labels"), ~held_out)
+    return toxicity.scored(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
