@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopvalue.llm import licenses, neighbours, packing, secrets, simhash, toxicity, warc
+from shopvalue.llm import contamination, licenses, neighbours, packing, secrets, simhash, toxicity, warc
 from shopvalue.session import scratch_path
 
 
@@ -97,3 +97,8 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return toxicity.scored(documents, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """List the documents that hold items of the benchmark, exact or paraphrased."""
+    return contamination.contaminated(table(spark, base_dir, "documents"), table(spark, base_dir, "benchmark"))
