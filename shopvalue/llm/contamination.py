@@ -165,6 +165,13 @@ class Items:
         return covered, start + best, start + best + len(stretch) - 1
 
 
+def _some(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows in small parts: words take many times the memory of their text."""
+    for batch in batches:
+        for start in range(0, len(batch), 500):
+            yield batch.iloc[start : start + 500]
+
+
 def _texts(documents: DataFrame) -> DataFrame:
     return documents.where(documents["text"].isNotNull()).select(
         documents["doc_id"].cast("string").alias("doc_id"), documents["text"].alias("text")
@@ -190,7 +197,7 @@ def _search(texts: DataFrame, items: Items) -> DataFrame:
     def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         spread = items.random()
         total = np.zeros_like(spread)
-        for batch in batches:
+        for batch in _some(batches):
             row, word, value, *_ = items.passages([words_of(t) for t in batch["text"]])
             passages = items.project(row, word, value, spread)
             order = np.argsort(word, kind="stable")
@@ -214,7 +221,7 @@ def _search(texts: DataFrame, items: Items) -> DataFrame:
     items.span(corpus)
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _some(batches):
             texts = [words_of(t) for t in batch["text"]]
             row, word, value, text, place = items.passages(texts)
             best: dict[tuple[int, int], tuple] = {}

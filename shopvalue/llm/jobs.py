@@ -8,11 +8,12 @@ variable ``TOKENIZER_DIR`` names.
 from __future__ import annotations
 
 import os
+import secrets as secrets_of_python
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopvalue.llm import contamination, licenses, neighbours, packing, secrets, simhash, toxicity, warc
+from shopvalue.llm import contamination, id_files, licenses, neighbours, packing, secrets, simhash, surrogates, toxicity, warc
 from shopvalue.session import scratch_path
 
 
@@ -102,3 +103,19 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """List the documents that hold items of the benchmark, exact or paraphrased."""
     return contamination.contaminated(table(spark, base_dir, "documents"), table(spark, base_dir, "benchmark"))
+
+
+def coded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all documents as files of coded token ids, and list them as read back."""
+    files = id_files.write_ids(table(spark, base_dir, "documents"), tokenizer_file(), scratch_path(spark, "ids"))
+    return id_files.read_ids(files)
+
+
+def private_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replace personal data in all documents by surrogates.
+
+    The environment variable ``SURROGATE_KEY`` holds the secret key. Without it each run
+    draws its own, so surrogates can't be linked between runs.
+    """
+    key = os.environ.get("SURROGATE_KEY", "").encode() or secrets_of_python.token_bytes(32)
+    return surrogates.pseudonymised(table(spark, base_dir, "documents"), key)

@@ -20,7 +20,7 @@ import numpy as np
 
 ID_TYPE = np.dtype("<u2")
 # Words kept per worker (about 130 bytes each) before the store starts afresh.
-WORDS_KEPT = 1_500_000
+WORDS_KEPT = 1_000_000
 _RUN = re.compile(r"\s\s")
 # How this family of tokenizers cuts a text into words.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
