@@ -67,10 +67,12 @@ def rank_bin(rank: Column, n: Column | int, q: int = QUINTILES) -> Column:
     Ranks are distinct, so the edges never merge for n >= 2, and ``bin = #{j in 1..q-1:
     j(n-1) < q(rank-1)}``; n = 1 gives 0.
     """
-    n_col = n if isinstance(n, Column) else F.lit(n)
+    # 64-bit throughout: the products exceed 32 bits from about 500 million ranks on.
+    last = (n if isinstance(n, Column) else F.lit(n)).cast("long") - 1
+    before = rank.cast("long") - 1
     total = F.lit(0)
     for j in range(1, q):
-        total = total + F.when(F.lit(j) * (n_col - 1) < F.lit(q) * (rank - 1), 1).otherwise(0)
+        total = total + F.when(last * j < before * q, 1).otherwise(0)
     return total.cast("int")
 
 

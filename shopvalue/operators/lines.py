@@ -99,7 +99,7 @@ def customer_spend(customers: DataFrame, invoices: DataFrame, order_items: DataF
     by_invoice = heads.join(per_invoice, "invoice_no", "left")
     per_customer = by_invoice.groupBy("customer_id").agg(
         F.sum("amount").alias("total_spent"),
-        F.count_distinct("invoice_no").alias("num_orders"),
+        F.count("invoice_no").alias("num_orders"),
     )
     return (
         customers.select("customer_id", "country")

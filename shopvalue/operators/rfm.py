@@ -48,7 +48,7 @@ def customer_measures(invoice_totals: DataFrame, frequency: str = "lines") -> Da
     if frequency == "lines":
         freq = F.sum("lines")
     elif frequency == "invoices":
-        freq = F.count_distinct("invoice_no")
+        freq = F.count("invoice_no")
     else:
         raise ValueError("frequency must be 'lines' or 'invoices'")
     return invoice_totals.groupBy("customer_id").agg(
@@ -247,25 +247,26 @@ def lapsed_buyers(invoice_totals: DataFrame, customers: DataFrame, factor: float
 
     The usual gap is the mean time between a buyer's first and last clean invoice
     spread over its invoices: ``(last - first) / (invoices - 1)`` in days, from
-    three aggregates per buyer (no ordering of invoices needed). Recency is measured
-    to the latest clean purchase of all buyers, as in the scoring. Buyers with a
-    single invoice have no gap and are never flagged. Columns: customer_id,
-    invoices, mean_gap_days, recency, lapsed.
+    three aggregates per buyer (no ordering of invoices needed). The time since the last
+    purchase runs to the latest clean purchase of all buyers, to the microsecond;
+    ``recency`` shows its whole days. Buyers with a single invoice have no gap and are
+    left out. Columns: customer_id, invoices, mean_gap_days, recency.
     """
     per_buyer = invoice_totals.groupBy("customer_id").agg(
         F.min("invoice_date").alias("first_purchase"),
         F.max("invoice_date").alias("last_purchase"),
-        F.count_distinct("invoice_no").alias("invoices"),
+        F.count("invoice_no").alias("invoices"),
     )
     known = materialize(known_customers(per_buyer, customers))
     snapshot = known.agg(F.max("last_purchase")).scalar()
     span = F.timestamp_diff("MICROSECOND", F.col("first_purchase"), F.col("last_purchase"))
     gap = F.when(F.col("invoices") > 1, span / F.lit(86_400_000_000.0) / (F.col("invoices") - 1))
-    recency = elapsed_days(F.col("last_purchase"), snapshot)
-    return known.select(
+    silent = F.timestamp_diff("MICROSECOND", F.col("last_purchase"), snapshot)
+    # silence > factor x span / (invoices - 1), without dividing
+    lapsed = (F.col("invoices") > 1) & (silent * (F.col("invoices") - 1) > span * F.lit(factor))
+    return known.where(lapsed).select(
         "customer_id",
         F.col("invoices").cast("long").alias("invoices"),
         gap.alias("mean_gap_days"),
-        recency.alias("recency"),
-        F.coalesce(recency > F.lit(factor) * gap, F.lit(False)).alias("lapsed"),
+        elapsed_days(F.col("last_purchase"), snapshot).alias("recency"),
     )

@@ -58,7 +58,7 @@ def customer_rfm_view(
         .groupBy("customer_id")
         .agg(
             F.max("invoice_date").alias("last_order_date"),
-            F.count_distinct("invoice_no").alias("frequency"),
+            F.count("invoice_no").alias("frequency"),
             F.sum("amount").alias("monetary_value"),
         )
     )

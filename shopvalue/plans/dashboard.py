@@ -126,7 +126,7 @@ def dashboard_refresh(spark: SparkSession, base_dir: str, publish_root: str | No
     scored-customer table. Returns the eight rows of headline figures.
     """
     scored = Shop(spark, base_dir).rfm_segments
-    root = publish_root or published_path(spark, "dashboard")
+    root = publish_root or published_path(spark, "dashboard", base_dir)
     publish(dash.selection_segments(scored), f"{root}/segments")
     publish(dash.selection_points(scored), f"{root}/points")
     return dash.selection_kpis(scored)

@@ -113,7 +113,7 @@ def load_validation_quarantine(spark: SparkSession, base_dir: str, publish_root:
     the failures counted per (source, invoice_no, reason).
     """
     shop = Shop(spark, base_dir)
-    root = publish_root or published_path(spark, "load_validation")
+    root = publish_root or published_path(spark, "load_validation", base_dir)
     reasons = materialize(chk.quarantine_reasons(shop.customers, shop.invoices, shop.order_items))
     publish(reasons, f"{root}/quarantine")
     publish(chk.validated_invoices(shop.customers, shop.invoices), f"{root}/validated/invoices")

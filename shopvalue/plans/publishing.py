@@ -24,7 +24,7 @@ EXPORT_SCHEMA = T.StructType(
 def results_table_write(spark: SparkSession, base_dir: str, table_root: str | None = None) -> DataFrame:
     """Replace the results table with the stored scored customers and read it back."""
     scored = Shop(spark, base_dir).rfm_segments.select(*RESULT_COLUMNS)
-    root = table_root or published_path(spark, "results_table")
+    root = table_root or published_path(spark, "results_table", base_dir)
     write_results(scored, root)
     return read_results(spark, root)
 
@@ -32,7 +32,7 @@ def results_table_write(spark: SparkSession, base_dir: str, table_root: str | No
 def results_csv_write(spark: SparkSession, base_dir: str, export_root: str | None = None) -> DataFrame:
     """Replace the CSV export with the stored scored customers and read it back."""
     scored = Shop(spark, base_dir).rfm_segments
-    root = export_root or published_path(spark, "results_csv")
+    root = export_root or published_path(spark, "results_csv", base_dir)
     write_results_csv(scored, root)
     return read_results_csv(spark, root, EXPORT_SCHEMA)
 

@@ -230,7 +230,7 @@ def refresh_recency_scores(spark: SparkSession, base_dir: str, table_root: str |
     shop = Shop(spark, base_dir)
     view = rfm_view.customer_rfm_view(shop.customers, shop.invoices, shop.order_items)
     refreshed = materialize(rfm_view.refresh_recency_scores(shop.rfm_segments, view))
-    publish(refreshed, table_root or published_path(spark, "rfm_segments_refreshed"))
+    publish(refreshed, table_root or published_path(spark, "rfm_segments_refreshed", base_dir))
     return refreshed
 
 
@@ -268,7 +268,7 @@ def advanced_report_script(spark: SparkSession, base_dir: str, table_root: str |
         "threshold_scores": rfm_view.threshold_scores(view),
     }
     refreshed = materialize(rfm_view.refresh_recency_scores(shop.rfm_segments, view))
-    publish(refreshed, table_root or published_path(spark, "rfm_segments_refreshed"))
+    publish(refreshed, table_root or published_path(spark, "rfm_segments_refreshed", base_dir))
     steps["refresh_recency_scores"] = refreshed
     counts = None
     for name, df in steps.items():

@@ -49,7 +49,7 @@ def rfm_batch_run(spark: SparkSession, base_dir: str, publish_root: str | None =
     """
     shop = Shop(spark, base_dir)
     scored = materialize(scored_customers(shop))
-    root = publish_root or published_path(spark, "rfm_batch_run")
+    root = publish_root or published_path(spark, "rfm_batch_run", base_dir)
     write_results(scored, f"{root}/results_table")
     write_results_csv(scored, f"{root}/results_csv")
     return scored
@@ -408,7 +408,7 @@ def results_upsert_merge(spark: SparkSession, base_dir: str, table_root: str | N
     """
     shop = Shop(spark, base_dir)
     merged = materialize(merge_results(shop.rfm_segments, scored_customers(shop)))
-    publish(merged, table_root or published_path(spark, "rfm_segments_merged"))
+    publish(merged, table_root or published_path(spark, "rfm_segments_merged", base_dir))
     return merged
 
 
@@ -502,11 +502,12 @@ measured AS (
          CASE WHEN invoices > 1 THEN
            (epoch_us(last_purchase) - epoch_us(first_purchase)) / 86400000000.0 / (invoices - 1) END AS mean_gap_days,
          CAST((epoch_us((SELECT max(last_purchase) FROM per_buyer)) - epoch_us(last_purchase))
-              // 86400000000 AS INTEGER) AS recency
+              // 86400000000 AS INTEGER) AS recency,
+         (epoch_us((SELECT max(last_purchase) FROM per_buyer)) - epoch_us(last_purchase)) * (invoices - 1)
+           > 2 * (epoch_us(last_purchase) - epoch_us(first_purchase)) AS lapsed
   FROM per_buyer
 )
-SELECT customer_id, invoices, mean_gap_days, recency, coalesce(recency > 2.0 * mean_gap_days, false) AS lapsed
-FROM measured
+SELECT customer_id, invoices, mean_gap_days, recency FROM measured WHERE invoices > 1 AND lapsed
 """
 
 

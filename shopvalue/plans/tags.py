@@ -71,7 +71,7 @@ def tag_maintenance_run(spark: SparkSession, base_dir: str, publish_root: str |
     Rerunning on the published output adds nothing.
     """
     shop = Shop(spark, base_dir)
-    root = publish_root or published_path(spark, "tag_maintenance")
+    root = publish_root or published_path(spark, "tag_maintenance", base_dir)
     grown = materialize(tag_ops.add_tags(shop.tags, shop.tag_requests))
     publish(grown, f"{root}/tags")
     bridge = materialize(tag_ops.assign_tags(shop.tag_assignments, shop.customers, grown))

@@ -9,6 +9,7 @@ no folder configured gets a private temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -45,7 +46,7 @@ def work_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
-    elif sc.master.startswith("local"):
+    elif sc.master == "local" or sc.master.startswith("local["):
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="shopvalue-work-"))
     else:
         raise RuntimeError(
@@ -55,13 +56,17 @@ def work_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
-def published_path(spark: SparkSession, name: str) -> str:
-    """The default home of a published table: a fixed folder under the work folder.
+def published_path(spark: SparkSession, name: str, base_dir: str) -> str:
+    """The default home of a table published from the shop tables of ``base_dir``.
 
-    Reruns publish new versions into the same folder, so they replace what readers
-    see there (see :mod:`shopvalue.sources.store`).
+    It lies in the folder that ``spark.checkpoint.dir`` names and depends on nothing but
+    ``name`` and ``base_dir``, so later applications publish to the same place and
+    replace what readers see there (see :mod:`shopvalue.sources.store`). Only sessions
+    without that setting publish into their own work folder.
     """
-    return f"{work_dir(spark)}/published/{name}"
+    home = spark.conf.get("spark.checkpoint.dir", None) or work_dir(spark)
+    source = hashlib.sha256(base_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{home.rstrip('/')}/published/{source}/{name}"
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

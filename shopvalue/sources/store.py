@@ -46,11 +46,18 @@ def current_version(spark: SparkSession, root: str) -> str | None:
 
 
 def _commit(spark: SparkSession, root: str, name: str, folder: str) -> None:
-    """Create the commit marker ``name``; its content names the data folder."""
+    """Create the commit marker ``name``; its content names the data folder.
+
+    The marker appears under its name only once it is complete, so a run that stops
+    half-way leaves no commit, and the next run writes it again.
+    """
     fs, path = _fs(spark, f"{root}/_commits/{name}")
-    out = fs.create(path, False)
+    _, draft = _fs(spark, f"{root}/_commits/_{name}.{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
     out.write(bytearray(folder.encode("utf-8")))
     out.close()
+    if not fs.rename(draft, path):
+        raise FileExistsError(f"{name} is already committed at {root}")
 
 
 def publish(

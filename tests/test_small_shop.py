@@ -131,16 +131,16 @@ def test_dashboard_figures(scored):
 
 
 def test_add_tags_skips_case_and_accent_duplicates(spark):
-    grown = tag_ops.add_tags(shop.tags(spark), shop.tag_requests(spark, ["regulier", "Export", None, "EXPORT"]))
-    assert sorted(map(tuple, grown.collect())) == [*shop.SEED_TAGS, (6, "Export")]
-    again = tag_ops.add_tags(grown, shop.tag_requests(spark, ["regulier", "Export"]))
+    grown = tag_ops.add_tags(shop.tags(spark), shop.tag_requests(spark, ["cafe club", "Export", None, "EXPORT"]))
+    assert sorted(map(tuple, grown.collect())) == [*shop.SEED_TAGS, (13, "Export")]
+    again = tag_ops.add_tags(grown, shop.tag_requests(spark, ["NOEL", "Export"]))
     assert again.count() == grown.count()
 
 
 def test_assign_tags_appends_only_valid_new_pairs(spark, tables):
-    requests = shop.tag_assignments(spark, [*shop.SEED_PAIRS, (1, 1), (99, 1), (2, 9), (4, 2)])
+    requests = shop.tag_assignments(spark, [*shop.SEED_PAIRS, (1, 2), (99, 2), (2, 9), (4, 3)])
     bridge = tag_ops.assign_tags(requests, tables[0], shop.tags(spark))
-    assert sorted(map(tuple, bridge.collect())) == sorted([*shop.SEED_PAIRS, (4, 2)])
+    assert sorted(map(tuple, bridge.collect())) == sorted([*shop.SEED_PAIRS, (4, 3)])
 
 
 @pytest.mark.parametrize(
