@@ -26,7 +26,13 @@ def rate_from_payload(payload: Column, quote: str = "EUR") -> Column:
     a truncated document) gives null, as do a missing entry, a JSON null, a string
     or a boolean.
     """
-    doc = F.try_parse_json(payload)
+    # The parser ignores what follows a complete value. Inside a list and inside an object
+    # only a single whole value fits, so text behind it spoils at least one of them.
+    alone = (
+        F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]"))).isNotNull()
+        & F.try_parse_json(F.concat(F.lit('{"value":'), payload, F.lit("}"))).isNotNull()
+    )
+    doc = F.when(alone, F.try_parse_json(payload))
     path = f"$.rates.{quote}"
     kind = F.schema_of_variant(F.try_variant_get(doc, path, "variant"))
     number = F.try_variant_get(doc, path, "double")

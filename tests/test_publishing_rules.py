@@ -9,6 +9,7 @@ from shopvalue.operators.binning import rank_bin
 from shopvalue.operators.rfm import lapsed_buyers
 from shopvalue.session import published_path
 from shopvalue.sources import store
+from shopvalue.sources.rates import rate_from_payload
 
 
 @pytest.mark.parametrize("n", [600_000_000, 2_147_000_000, 3_000_000_000])
@@ -64,3 +65,11 @@ def test_only_lapsed_buyers_are_listed(spark):
     customers = spark.createDataFrame([(n, "X") for n in (1, 2, 3, 4)], "customer_id long, country string")
     found = lapsed_buyers(invoices, customers).collect()
     assert [(r.customer_id, r.invoices, r.mean_gap_days, r.recency) for r in found] == [(2, 3, 5.0, 20)]
+
+
+def test_only_whole_json_documents_give_a_rate(spark):
+    good = '{"rates": {"EUR": 1.2}}'
+    spoilt = [f"{good}{rest}" for rest in (" trailing", "] x", "} x", ', {"a": 1}', ', "a": 1', " {}")]
+    payloads = spark.createDataFrame([(p,) for p in [good, f" {good}\n", *spoilt, None, "", "<html>"]], "payload string")
+    found = [r[0] for r in payloads.select(rate_from_payload(F.col("payload"))).collect()]
+    assert found == [1.2, 1.2] + [None] * 9
