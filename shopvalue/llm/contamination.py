@@ -35,6 +35,8 @@ PASSAGE_WORDS = 32
 COMMON_SHARE = 0.05
 CORPUS_DIMENSIONS = 64
 ITEMS_AT_ONCE = 1000
+# Characters that a task takes apart into words at a time; a longer text stays whole.
+PART_CHARACTERS = 1_000_000
 LEAST_COSINE = 0.45
 LEAST_COVERED = 0.75
 ANSWER_WORDS = 4
@@ -166,10 +168,11 @@ class Items:
 
 
 def _some(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Rows in small parts: words take many times the memory of their text."""
+    """Rows in parts of bounded length: words take many times the memory of their text."""
     for batch in batches:
-        for start in range(0, len(batch), 500):
-            yield batch.iloc[start : start + 500]
+        part = batch["text"].str.len().cumsum() // PART_CHARACTERS
+        for _, rows in batch.groupby(part.to_numpy(), sort=False):
+            yield rows
 
 
 def _texts(documents: DataFrame) -> DataFrame:
