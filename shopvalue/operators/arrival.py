@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopvalue.operators.ranking import ROWS_PER_PARTITION, SMALL_LIMIT
+from shopvalue.operators.ranking import ROWS_PER_PARTITION
 from shopvalue.session import materialize
 
 _PART = "__arrival_part"
@@ -34,7 +34,6 @@ def prior_max(
     out_col: str = "prior_max",
     *,
     initial: Column | None = None,
-    small_limit: int = SMALL_LIMIT,
     rows_per_partition: int = ROWS_PER_PARTITION,
 ) -> DataFrame:
     """One row per distinct ``instant_col``: max ``value_col`` of strictly earlier instants.
@@ -43,29 +42,24 @@ def prior_max(
     result is null for instants with nothing earlier.
     """
     per_instant = df.groupBy(instant_col).agg(F.max(value_col).alias("__m"))
-    n = per_instant.count()
-    earlier = Window.orderBy(instant_col).rowsBetween(Window.unboundedPreceding, -1)
-    if n <= small_limit:
-        out = per_instant.withColumn(out_col, F.max("__m").over(earlier))
-    else:
-        parts = max(1, math.ceil(n / rows_per_partition))
-        frozen = materialize(
-            per_instant.repartitionByRange(parts, F.col(instant_col).asc()).withColumn(_PART, F.spark_partition_id())
-        )
-        dtype = df.schema[value_col].dataType
-        # Times travel as exact text so that no time-zone conversion can shift them.
-        as_text = isinstance(dtype, (T.TimestampType, T.TimestampNTZType))
-        top = F.date_format(F.max("__m"), _TEXT) if as_text else F.max("__m")
-        maxima = dict(frozen.groupBy(_PART).agg(top).collect())
-        before, running = [], None
-        for part in range(max(maxima, default=-1) + 1):
-            before.append(running)
-            value = maxima.get(part)
-            if value is not None:
-                running = value if running is None else max(running, value)
-        head = F.element_at(F.array(*[F.lit(b).cast(dtype) for b in before]), F.col(_PART) + 1)
-        inside = Window.partitionBy(_PART).orderBy(instant_col).rowsBetween(Window.unboundedPreceding, -1)
-        out = frozen.withColumn(out_col, F.greatest(head, F.max("__m").over(inside)))
+    parts = max(1, math.ceil(per_instant.count() / rows_per_partition))
+    frozen = materialize(
+        per_instant.repartitionByRange(parts, F.col(instant_col).asc()).withColumn(_PART, F.spark_partition_id())
+    )
+    dtype = df.schema[value_col].dataType
+    # Times travel as exact text so that no time-zone conversion can shift them.
+    as_text = isinstance(dtype, (T.TimestampType, T.TimestampNTZType))
+    top = F.date_format(F.max("__m"), _TEXT) if as_text else F.max("__m")
+    maxima = dict(frozen.groupBy(_PART).agg(top).collect())
+    before, running = [None], None
+    for part in range(max(maxima, default=-1)):
+        value = maxima.get(part)
+        if value is not None:
+            running = value if running is None else max(running, value)
+        before.append(running)
+    head = F.element_at(F.array(*[F.lit(b).cast(dtype) for b in before]), F.col(_PART) + 1)
+    inside = Window.partitionBy(_PART).orderBy(instant_col).rowsBetween(Window.unboundedPreceding, -1)
+    out = frozen.withColumn(out_col, F.greatest(head, F.max("__m").over(inside)))
     if initial is not None:
         out = out.withColumn(out_col, F.greatest(F.col(out_col), initial))
     return out.select(instant_col, out_col)

@@ -8,6 +8,7 @@ for not-null rules. Every check scales with its input and never gathers rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -79,6 +80,12 @@ def _count(df: DataFrame, rule: str) -> DataFrame:
     return df.agg(F.lit(rule).alias("rule"), F.count(F.lit(1)).alias("violations"))
 
 
+def _count_repeated(df: DataFrame, cols: Sequence[str], rule: str) -> DataFrame:
+    """As many rows as ``key_violations`` has, from the group counts alone."""
+    rows = F.coalesce(F.sum("rows"), F.lit(0).cast("long"))
+    return key_groups(df, cols).agg(F.lit(rule).alias("rule"), rows.alias("violations"))
+
+
 def integrity_report(
     customers: DataFrame,
     invoices: DataFrame,
@@ -88,14 +95,14 @@ def integrity_report(
 ) -> DataFrame:
     """Nine rows, one per declared rule, with the number of offending rows."""
     checks = [
-        _count(key_violations(customers, ["customer_id"]), "customers_id_unique"),
-        _count(key_violations(invoices, ["invoice_no"]), "invoices_no_unique"),
-        _count(key_violations(tags, ["tag_name"]), "tags_name_unique"),
+        _count_repeated(customers, ["customer_id"], "customers_id_unique"),
+        _count_repeated(invoices, ["invoice_no"], "invoices_no_unique"),
+        _count_repeated(tags, ["tag_name"], "tags_name_unique"),
         _count(null_violations(invoices, ["customer_id"]), "invoices_customer_not_null"),
         _count(null_violations(invoices, ["invoice_date"]), "invoices_date_not_null"),
         _count(orphan_rows(invoices, customers, "customer_id"), "invoices_customer_fk"),
         _count(order_items.join(invoices.select("invoice_no"), "invoice_no", "left_anti"), "order_items_invoice_fk"),
-        _count(key_violations(tag_assignments, ["customer_id", "tag_id"]), "tag_assignments_pair_unique"),
+        _count_repeated(tag_assignments, ["customer_id", "tag_id"], "tag_assignments_pair_unique"),
         _count(orphan_tag_assignments(tag_assignments, customers, tags), "tag_assignments_fk"),
     ]
     out = checks[0]
@@ -104,35 +111,35 @@ def integrity_report(
     return out
 
 
-def quarantine_reasons(customers: DataFrame, invoices: DataFrame, order_items: DataFrame) -> DataFrame:
-    """Every failing row once per rule it breaks: source, reason and the row's fields.
+def quarantined_invoices(customers: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Invoices breaking a rule, as stored, with the ``reason``.
 
-    invoices: ``null_customer``, ``unknown_customer``; order_items:
-    ``unknown_invoice``, ``null_measure``. Columns: source, reason, invoice_no and the
-    row's other values as text in ``record`` (a JSON object).
+    Reasons are ``null_customer`` and ``unknown_customer``; no row has both.
     """
-    inv_rows = invoices.select("invoice_no", F.to_json(F.struct(*invoices.columns)).alias("record"), "customer_id")
-    null_customer = inv_rows.where(F.col("customer_id").isNull()).select(
-        F.lit("invoices").alias("source"), F.lit("null_customer").alias("reason"), "invoice_no", "record"
-    )
-    unknown_customer = orphan_rows(inv_rows, customers, "customer_id").select(
-        F.lit("invoices").alias("source"), F.lit("unknown_customer").alias("reason"), "invoice_no", "record"
-    )
-    item_rows = order_items.select(
-        "invoice_no", F.to_json(F.struct(*order_items.columns)).alias("record"), *LINE_MEASURES
-    )
-    unknown_invoice = item_rows.join(invoices.select("invoice_no"), "invoice_no", "left_anti").select(
-        F.lit("order_items").alias("source"), F.lit("unknown_invoice").alias("reason"), "invoice_no", "record"
-    )
-    null_measure = item_rows.where(any_null(LINE_MEASURES)).select(
-        F.lit("order_items").alias("source"), F.lit("null_measure").alias("reason"), "invoice_no", "record"
+    null_customer = null_violations(invoices, ["customer_id"]).withColumn("reason", F.lit("null_customer"))
+    unknown = orphan_rows(invoices, customers, "customer_id").withColumn("reason", F.lit("unknown_customer"))
+    return null_customer.unionByName(unknown)
+
+
+def quarantined_order_items(invoices: DataFrame, order_items: DataFrame) -> DataFrame:
+    """Order lines breaking a rule, as stored, once per ``reason``.
+
+    Reasons are ``unknown_invoice`` and ``null_measure``.
+    """
+    unknown = order_items.join(invoices.select("invoice_no"), "invoice_no", "left_anti")
+    null_measure = null_violations(order_items, LINE_MEASURES)
+    return unknown.withColumn("reason", F.lit("unknown_invoice")).unionByName(
+        null_measure.withColumn("reason", F.lit("null_measure"))
     )
-    return null_customer.unionByName(unknown_customer).unionByName(unknown_invoice).unionByName(null_measure)
 
 
-def quarantine_summary(reasons: DataFrame) -> DataFrame:
-    """Failing rows counted per (source, invoice_no, reason)."""
-    return reasons.groupBy("source", "invoice_no", "reason").agg(F.count(F.lit(1)).alias("rows"))
+def quarantine_summary(failed: dict[str, DataFrame]) -> DataFrame:
+    """Failing rows of each source counted per (source, invoice_no, reason)."""
+    counts = [
+        rows.groupBy(F.lit(source).alias("source"), "invoice_no", "reason").agg(F.count(F.lit(1)).alias("rows"))
+        for source, rows in failed.items()
+    ]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def validated_invoices(customers: DataFrame, invoices: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Quantile scoring needs every customer's position 1..n in one global order, with ties
 broken by a unique key. ``row_number()`` over an unpartitioned window would pull all
-rows into a single task, so large inputs are ranked in three steps instead:
+rows into a single task, so rows are ranked in three steps instead:
 
 1. range-partition on the full ordering key (value plus unique key, so a value held by
    a third of all rows is still split across many partitions) and sort each partition;
@@ -11,8 +11,7 @@ rows into a single task, so large inputs are ranked in three steps instead:
 3. count rows per partition (one small row per partition reaches the driver), turn
    the counts into prefix offsets, and add ``offset[partition] + position``.
 
-Inputs whose checked row count is at most ``small_limit`` take a single sorted
-window, which is cheaper for them and bounded by that check.
+A small input simply gets one partition.
 """
 
 from __future__ import annotations
@@ -20,12 +19,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopvalue.session import materialize
 
-SMALL_LIMIT = 200_000
 ROWS_PER_PARTITION = 1_000_000
 
 _PART = "__rank_part"
@@ -42,7 +40,6 @@ def global_rank(
     rank_col: str = "rank",
     *,
     count: int | None = None,
-    small_limit: int = SMALL_LIMIT,
     rows_per_partition: int = ROWS_PER_PARTITION,
 ) -> DataFrame:
     """Add ``rank_col``: 1..n in ascending ``order_by`` order (nulls first).
@@ -53,9 +50,6 @@ def global_rank(
     """
     n = df.count() if count is None else count
     order = _order(order_by)
-    if n <= small_limit:
-        return df.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("long"))
-
     parts = max(1, math.ceil(n / rows_per_partition))
     ranged = (
         df.repartitionByRange(parts, *order)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopvalue.operators import integrity as chk
-from shopvalue.session import materialize, published_path
-from shopvalue.sources.store import publish
+from shopvalue.session import published_path
+from shopvalue.sources.store import publish, read_published
 from shopvalue.sources.tables import Shop
 
 
@@ -108,17 +108,23 @@ UNION ALL SELECT 'tag_assignments_fk', count(*) FROM tag_assignments
 def load_validation_quarantine(spark: SparkSession, base_dir: str, publish_root: str | None = None) -> DataFrame:
     """Split loaded invoices and lines into validated rows and quarantined failures.
 
-    Failing rows are written in full with their reason, passing rows to a validated
-    area; both are published versions, so a rerun produces the same split. Returns
-    the failures counted per (source, invoice_no, reason).
+    Failing rows keep all their columns and get a ``reason``; they are published under
+    ``quarantine/invoices`` and ``quarantine/order_items``, passing rows under
+    ``validated/...``. A rerun produces the same split. Returns the failures counted per
+    (source, invoice_no, reason).
     """
     shop = Shop(spark, base_dir)
     root = publish_root or published_path(spark, "load_validation", base_dir)
-    reasons = materialize(chk.quarantine_reasons(shop.customers, shop.invoices, shop.order_items))
-    publish(reasons, f"{root}/quarantine")
+    failed = {
+        "invoices": chk.quarantined_invoices(shop.customers, shop.invoices),
+        "order_items": chk.quarantined_order_items(shop.invoices, shop.order_items),
+    }
+    for source, rows in failed.items():
+        version = publish(rows, f"{root}/quarantine/{source}")
+        failed[source] = read_published(spark, f"{root}/quarantine/{source}", schema=rows.schema, version=version)
     publish(chk.validated_invoices(shop.customers, shop.invoices), f"{root}/validated/invoices")
     publish(chk.validated_order_items(shop.invoices, shop.order_items), f"{root}/validated/order_items")
-    return chk.quarantine_summary(reasons)
+    return chk.quarantine_summary(failed)
 
 
 LOAD_VALIDATION_QUARANTINE_SQL = """

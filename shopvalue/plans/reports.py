@@ -6,6 +6,8 @@ constants beside them state the same reports directly over the base tables.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,8 @@ from shopvalue.operators import reports as rep
 from shopvalue.operators.lines import customer_spend
 from shopvalue.operators import view as rfm_view
 from shopvalue.session import materialize, published_path
-from shopvalue.sources.store import publish
+from shopvalue.sources.results import stored_segments
+from shopvalue.sources.store import publish, read_published
 from shopvalue.sources.tables import Shop
 
 SPEND_JOIN = """
@@ -224,12 +227,13 @@ FROM v
 def refresh_recency_scores(spark: SparkSession, base_dir: str, table_root: str | None = None) -> DataFrame:
     """Reset the stored recency score of every scored customer in the view to its band.
 
-    The refreshed table is published as the new version of the scored-customer
-    table (in place of the old one for every reader) and returned.
+    ``table_root`` names the stored table, which is read and replaced there; before its
+    first version, and without a name, the one of ``base_dir`` counts. Returns the
+    refreshed table.
     """
     shop = Shop(spark, base_dir)
     view = rfm_view.customer_rfm_view(shop.customers, shop.invoices, shop.order_items)
-    refreshed = materialize(rfm_view.refresh_recency_scores(shop.rfm_segments, view))
+    refreshed = materialize(rfm_view.refresh_recency_scores(stored_segments(shop.rfm_segments, table_root), view))
     publish(refreshed, table_root or published_path(spark, "rfm_segments_refreshed", base_dir))
     return refreshed
 
@@ -246,19 +250,22 @@ FROM rfm_segments s LEFT JOIN v ON v.customer_id = s.customer_id
 """
 
 
-def advanced_report_script(spark: SparkSession, base_dir: str, table_root: str | None = None) -> DataFrame:
-    """Run the whole SQL script: five reports, the view, fixed-band scores, the refresh.
+def advanced_report_script(
+    spark: SparkSession, base_dir: str, table_root: str | None = None, report_root: str | None = None
+) -> DataFrame:
+    """Run and publish five reports, the view, fixed-band scores and the refreshed scores.
 
-    The per-customer spend and the RFM view are each computed once (materialised)
-    and feed every report that reads them; the refreshed scored-customer table is
-    published. Returns one row per step with the number of rows it produced.
+    The per-customer spend and the RFM view are each computed once and feed every report
+    that reads them. Each report is a published table ``<report_root>/<name>``; the
+    refreshed scored customers replace the table at ``table_root``, as in
+    ``refresh_recency_scores``. Returns one row per step with the number of rows it published.
     """
     shop = Shop(spark, base_dir)
     c, i, items = shop.customers, shop.invoices, shop.order_items
     spend = materialize(customer_spend(c, i, items))
     view = materialize(rfm_view.customer_rfm_view(c, i, items))
     rfm_view.register_rfm_sql(spark, view)
-    steps = {
+    reports = {
         "top_customers": rep.top_spenders(spend),
         "country_revenue": rep.revenue_by_country(spend),
         "top_products": rep.top_products(c, i, items),
@@ -266,12 +273,16 @@ def advanced_report_script(spark: SparkSession, base_dir: str, table_root: str |
         "ranked_customers": rep.rank_spenders(spend),
         "customer_rfm_view": view,
         "threshold_scores": rfm_view.threshold_scores(view),
+        "refresh_recency_scores": materialize(
+            rfm_view.refresh_recency_scores(stored_segments(shop.rfm_segments, table_root), view)
+        ),
     }
-    refreshed = materialize(rfm_view.refresh_recency_scores(shop.rfm_segments, view))
-    publish(refreshed, table_root or published_path(spark, "rfm_segments_refreshed", base_dir))
-    steps["refresh_recency_scores"] = refreshed
-    counts = None
-    for name, df in steps.items():
-        row = df.agg(F.lit(name).alias("step"), F.count(F.lit(1)).alias("rows"))
-        counts = row if counts is None else counts.unionByName(row)
-    return counts
+    home = report_root or published_path(spark, "reports", base_dir)
+    roots = {name: f"{home}/{name}" for name in reports}
+    roots["refresh_recency_scores"] = table_root or published_path(spark, "rfm_segments_refreshed", base_dir)
+    counts = []
+    for name, report in reports.items():
+        version = publish(report, roots[name])
+        written = read_published(spark, roots[name], schema=report.schema, version=version)
+        counts.append(written.agg(F.lit(name).alias("step"), F.count(F.lit(1)).alias("rows")))
+    return reduce(DataFrame.unionByName, counts)

@@ -25,7 +25,7 @@ from shopvalue.operators.rfm import (
 from shopvalue.plans.sql_parts import CLEAN_LINES_CTE, METRICS_CTE, RATE_CTE, SEGMENT_CASE, bin_ctes
 from shopvalue.session import materialize, published_path
 from shopvalue.sources.rates import exchange_rate, exchange_rate_value
-from shopvalue.sources.results import results_table_rows, write_results, write_results_csv
+from shopvalue.sources.results import results_table_rows, stored_segments, write_results, write_results_csv
 from shopvalue.sources.store import publish
 from shopvalue.sources.tables import Shop
 
@@ -295,6 +295,23 @@ def segment_revenue_trend(
     )
 
 
+def segment_country_trend(
+    spark: SparkSession, base_dir: str, first: str = "2010-01-31", last: str = "2011-12-31"
+) -> DataFrame:
+    """Customers per segment and country (as stored) at every month end.
+
+    Follows each market's segment mix over time. Segments are those of
+    ``month_end_segment_series``, so quintiles span all countries together.
+    """
+    segments = month_end_customer_segments(spark, base_dir, first, last)
+    countries = Shop(spark, base_dir).customers.select("customer_id", "country")
+    return (
+        segments.join(countries, "customer_id")
+        .groupBy("month_end", "country", "segment")
+        .agg(F.count(F.lit(1)).alias("customers"))
+    )
+
+
 # The reference SQL replays the scoring with one self-contained query per month end.
 def _month_end_sql(first: str = "2010-01-31", last: str = "2011-12-31") -> str:
     return f"""
@@ -325,7 +342,7 @@ scores AS (
   FROM r_bin r JOIN f_bin f ON f.month_end = r.month_end AND f.customer_id = r.customer_id
   JOIN measured m ON m.month_end = r.month_end AND m.customer_id = r.customer_id
 ),
-segmented AS (SELECT month_end, {SEGMENT_CASE} AS segment, month_revenue FROM scores)
+segmented AS (SELECT month_end, customer_id, {SEGMENT_CASE} AS segment, month_revenue FROM scores)
 """
 
 
@@ -333,6 +350,11 @@ MONTH_END_SEGMENT_SERIES_SQL = _month_end_sql() + """
 SELECT month_end, segment, count(*) AS customers FROM segmented GROUP BY ALL
 """
 
+SEGMENT_COUNTRY_TREND_SQL = _month_end_sql() + """
+SELECT month_end, country, segment, count(*) AS customers
+FROM segmented JOIN customers USING (customer_id) GROUP BY ALL
+"""
+
 SEGMENT_REVENUE_TREND_SQL = _month_end_sql() + """,
 per_segment AS (
   SELECT month_end, segment, count(*) AS customers, CAST(sum(month_revenue) AS DECIMAL(28,2)) AS revenue
@@ -402,12 +424,13 @@ def merge_results(stored: DataFrame, fresh: DataFrame) -> DataFrame:
 def results_upsert_merge(spark: SparkSession, base_dir: str, table_root: str | None = None) -> DataFrame:
     """Merge a fresh scoring run into the stored scored-customer table by customer.
 
-    The merged table is materialised and published as a new version only once it
-    is complete, so a stopped merge leaves the old table readable and a rerun
-    produces the same rows (apart from created_at).
+    ``table_root`` names the stored table, which is read and replaced there; before its
+    first version, and without a name, the one of ``base_dir`` counts. The merged table
+    is published only once it is complete, so a stopped merge leaves the old table
+    readable and a rerun produces the same rows (apart from created_at).
     """
     shop = Shop(spark, base_dir)
-    merged = materialize(merge_results(shop.rfm_segments, scored_customers(shop)))
+    merged = materialize(merge_results(stored_segments(shop.rfm_segments, table_root), scored_customers(shop)))
     publish(merged, table_root or published_path(spark, "rfm_segments_merged", base_dir))
     return merged
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopvalue.sources.store import publish, read_published
+from shopvalue.sources.store import current_version, publish, read_published
 from shopvalue.sources.tables import MONEY, RESULT_COLUMNS
 
 # Schema of the CSV export as read back: rfm_score stays text.
@@ -76,6 +76,14 @@ def read_results(spark: SparkSession, table_root: str) -> DataFrame:
     return read_published(spark, table_root, schema=RESULTS_TABLE_SCHEMA)
 
 
+def stored_segments(given: DataFrame, table_root: str | None) -> DataFrame:
+    """The scored-customer table published at ``table_root``; before its first version, ``given``."""
+    spark = given.sparkSession
+    if table_root is None or current_version(spark, table_root) is None:
+        return given
+    return read_published(spark, table_root, schema=given.schema)
+
+
 def write_results_csv(scored: DataFrame, export_root: str) -> str:
     """Replace the CSV export: a header and the nine result columns in fixed order."""
     return publish(scored.select(*RESULT_COLUMNS), export_root, "csv", CSV_OPTIONS)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shopvalue.operators.binning import grouped_quantile_bin, quantile_bin, rank_bin
 from shopvalue.operators.ranking import global_rank, group_rank
 
-DISTRIBUTED = {"small_limit": 0, "rows_per_partition": 7}
+DISTRIBUTED = {"rows_per_partition": 7}
 
 
 def brute_bins(values):

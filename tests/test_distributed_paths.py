@@ -1,7 +1,7 @@
-"""The range-partitioned code paths give the same answers as the reference SQL.
+"""Ranking over many range partitions gives the same answers as the reference SQL.
 
-Real inputs at these sizes take the single-window path; forcing tiny range
-partitions runs the path that large inputs take, on the same data.
+Inputs of these sizes fit one partition; tiny partitions deal them out as large
+inputs are.
 """
 
 import pytest
@@ -14,7 +14,7 @@ from shopvalue.sources.rates import exchange_rate_value
 from shopvalue.sources.tables import Shop
 from shopvalue.streaming.late import LATE_INVOICES_SQL
 
-FORCED = {"small_limit": 0, "rows_per_partition": 97}
+FORCED = {"rows_per_partition": 97}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

@@ -17,7 +17,7 @@ from test_binning import brute_bins
 @given(st.lists(st.integers(min_value=-20, max_value=20), min_size=1, max_size=40))
 def test_bins_follow_the_definition_and_never_decrease(spark, values):
     df = spark.createDataFrame([(i + 1, v) for i, v in enumerate(values)], "customer_id bigint, v bigint")
-    rows = quantile_bin(df, "v", "customer_id", small_limit=0, rows_per_partition=5).collect()
+    rows = quantile_bin(df, "v", "customer_id", rows_per_partition=5).collect()
     got = {r.customer_id: r.bin for r in rows}
     assert [got[i + 1] for i in range(len(values))] == brute_bins(values)
     pairs = sorted((v, got[i + 1]) for i, v in enumerate(values))

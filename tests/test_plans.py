@@ -33,7 +33,7 @@ def test_top_k_is_planned_as_take_ordered(spark):
 
 def test_large_inputs_rank_without_a_global_window(spark):
     df = spark.range(1000).selectExpr("id AS customer_id", "id % 3 AS v")
-    ranked = global_rank(df, ["v", "customer_id"], small_limit=10, rows_per_partition=100)
+    ranked = global_rank(df, ["v", "customer_id"], rows_per_partition=100)
     plan = plan_text(ranked)
     assert "Window" not in plan
     assert ranked.agg({"rank": "max"}).first()[0] == 1000

@@ -5,8 +5,11 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from compare import assert_same_rows, data_dir
+from shopvalue.operators import integrity
 from shopvalue.operators.binning import rank_bin
 from shopvalue.operators.rfm import lapsed_buyers
+from shopvalue.plans import reports, scoring
 from shopvalue.session import published_path
 from shopvalue.sources import store
 from shopvalue.sources.rates import rate_from_payload
@@ -73,3 +76,51 @@ def test_only_whole_json_documents_give_a_rate(spark):
     payloads = spark.createDataFrame([(p,) for p in [good, f" {good}\n", *spoilt, None, "", "<html>"]], "payload string")
     found = [r[0] for r in payloads.select(rate_from_payload(F.col("payload"))).collect()]
     assert found == [1.2, 1.2] + [None] * 9
+
+
+def test_merge_and_refresh_replace_the_same_table(spark, tmp_path):
+    folder, root = data_dir("sf0.001"), str(tmp_path / "segments")
+    merged = {r.customer_id: r for r in scoring.results_upsert_merge(spark, folder, root).collect()}
+    reports.refresh_recency_scores(spark, folder, root)
+    stored = store.read_published(spark, root).collect()
+    assert len(stored) == len(merged)
+    # The refresh changes nothing but the recency score of what the merge has stored.
+    assert all(r.asDict() | {"r_score": 0} == merged[r.customer_id].asDict() | {"r_score": 0} for r in stored)
+    assert any(r.r_score != merged[r.customer_id].r_score for r in stored)
+
+
+def test_reports_of_the_script_can_be_read_back(spark, tmp_path):
+    folder, home = data_dir("sf0.001"), str(tmp_path / "reports")
+    counts = reports.advanced_report_script(spark, folder, str(tmp_path / "segments"), home).collect()
+    sql = {
+        "top_customers": reports.TOP_CUSTOMERS_SQL,
+        "country_revenue": reports.COUNTRY_REVENUE_SQL,
+        "top_products": reports.TOP_PRODUCTS_SQL,
+        "above_average_customers": reports.ABOVE_AVERAGE_CUSTOMERS_SQL,
+        "ranked_customers": reports.RANKED_CUSTOMERS_SQL,
+        "customer_rfm_view": reports.CUSTOMER_RFM_VIEW_SQL,
+        "threshold_scores": reports.THRESHOLD_SCORES_SQL,
+    }
+    assert {r.step for r in counts} == {*sql, "refresh_recency_scores"}
+    for name, query in sql.items():
+        assert_same_rows(store.read_published(spark, f"{home}/{name}"), folder, query)
+
+
+def test_quarantined_rows_keep_types_nulls_and_microseconds(spark):
+    at = dt.datetime(2011, 1, 1, 9, 0, 0, 123456)
+    customers = spark.createDataFrame([(1,)], "customer_id long")
+    invoices = spark.createDataFrame(
+        [("a", 1, at), ("b", None, at), ("c", 9, at)], "invoice_no string, customer_id long, invoice_date timestamp_ntz"
+    )
+    failed = sorted(map(tuple, integrity.quarantined_invoices(customers, invoices).collect()), key=str)
+    assert failed == [("b", None, at, "null_customer"), ("c", 9, at, "unknown_customer")]
+    lines = spark.createDataFrame(
+        [("a", "X", 1, 2, 2), ("a", None, None, 2, 2), ("z", "Y", None, 1, 1)],
+        "invoice_no string, product_name string, quantity int, unit_price int, line_total int",
+    )
+    failed = sorted(map(tuple, integrity.quarantined_order_items(invoices, lines).collect()), key=str)
+    assert failed == [
+        ("a", None, None, 2, 2, "null_measure"),
+        ("z", "Y", None, 1, 1, "null_measure"),
+        ("z", "Y", None, 1, 1, "unknown_invoice"),
+    ]

@@ -20,6 +20,7 @@ CASES = [
     (scoring.loyal_top_products, scoring.LOYAL_TOP_PRODUCTS_SQL),
     (scoring.cohort_retention_report, scoring.COHORT_RETENTION_SQL),
     (scoring.segment_revenue_trend, scoring.SEGMENT_REVENUE_TREND_SQL),
+    (scoring.segment_country_trend, scoring.SEGMENT_COUNTRY_TREND_SQL),
     (scoring.lapsed_customers, scoring.LAPSED_CUSTOMERS_SQL),
     (scoring.segment_price_sensitivity, scoring.SEGMENT_PRICE_SENSITIVITY_SQL),
     (scoring.segment_product_mix, scoring.SEGMENT_PRODUCT_MIX_SQL),

@@ -54,7 +54,7 @@ EXPECTED_SCORES = {
 }
 
 
-@pytest.mark.parametrize("paths", [{}, {"small_limit": 0, "rows_per_partition": 2}])
+@pytest.mark.parametrize("paths", [{}, {"rows_per_partition": 2}])
 def test_quintile_scores(tables, paths):
     rows = {r.customer_id: r for r in rfm_pipeline(*tables, 1.16, **paths).collect()}
     assert set(rows) == set(EXPECTED_SCORES)
