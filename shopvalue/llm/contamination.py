@@ -2,21 +2,24 @@
 
 Texts are cut into half-overlapping passages of ``PASSAGE_WORDS`` words, as TF-IDF vectors
 over the words of the benchmark; words in more than ``COMMON_SHARE`` of all documents
-count nothing. Comparing every passage with every item in thousands of dimensions would
-be slow, so a randomised SVD first finds a space of few dimensions:
+count nothing. Items longer than a passage are cut in the same way, as a passage that
+holds only a small part of a long item is not similar to the whole. Comparing every
+passage with every part in thousands of dimensions would be slow, so a randomised SVD
+first finds a space of few dimensions:
 
 1. tasks multiply their passages with a random matrix and back, and the sums of all tasks
    span the main directions of the corpus;
-2. the items' own vectors are added, so that the space holds each of them.
+2. the vectors of the parts are added, so that the space holds each of them.
 
-In this space one small matrix product per batch gives the cosines of passages and items.
-Passages whose telling words can't add up to ``LEAST_COSINE`` with any item are left out
-before, and passages that reach it are candidates. A candidate is a match if the longest
+In this space one small matrix product per batch gives the cosines of passages and parts.
+Passages whose telling words can't add up to ``LEAST_COSINE`` with any part are left out
+before, and passages that reach it are candidates for the whole item. A candidate is a match if the longest
 common subsequence of words covers ``LEAST_COVERED`` of the item, within a stretch not much
 longer than the item, and if the stretch also holds half of the item's answer: the words
 of the column ``answer``, or else the item's rarest words.
 
-Large benchmarks are searched in blocks of ``ITEMS_AT_ONCE`` items, each against all rows.
+Large benchmarks are searched in blocks of about ``PARTS_AT_ONCE`` parts, each against all
+rows.
 """
 
 from __future__ import annotations
@@ -34,13 +37,13 @@ from shopvalue.llm.storage import stored
 PASSAGE_WORDS = 32
 COMMON_SHARE = 0.05
 CORPUS_DIMENSIONS = 64
-ITEMS_AT_ONCE = 1000
+PARTS_AT_ONCE = 1000
 # Characters that a task takes apart into words at a time; a longer text stays whole.
 PART_CHARACTERS = 1_000_000
 LEAST_COSINE = 0.45
 LEAST_COVERED = 0.75
 ANSWER_WORDS = 4
-# The rarest words of every item count, however common they are.
+# The rarest words of every part count, however common they are.
 TELLING_WORDS = 6
 # ASCII letters in lower case, digits and bytes beyond ASCII; the others part words.
 _LETTERS = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256)).lower()
@@ -52,6 +55,12 @@ def words_of(text: str) -> list[bytes]:
     return text.encode().translate(_LETTERS).split()
 
 
+def parts_of(words: list) -> list[list]:
+    """An item in half-overlapping parts no longer than a passage."""
+    half = PASSAGE_WORDS // 2
+    return [words[at : at + PASSAGE_WORDS] for at in range(0, max(1, len(words) - half), half)]
+
+
 def common_subsequence(one: list, other: list) -> int:
     """Length of the longest common subsequence, a whole row of the table at a time.
 
@@ -73,6 +82,8 @@ class Items:
     def __init__(self, ids: list[str], texts: list[str], answers: list[str | None]):
         self.ids, self.words = ids, [words_of(t) for t in texts]
         self.answers = [set(words_of(a)) if a else None for a in answers]
+        cut = [(n, part) for n, own in enumerate(self.words) for part in parts_of(own)]
+        self.item, self.parts = np.array([n for n, _ in cut]), [part for _, part in cut]
         self.number = {w: n for n, w in enumerate(sorted({w for own in self.words for w in own}))}
         self.weight = np.ones(len(self.number))
         self.basis = self.latent = self.most = None
@@ -81,18 +92,20 @@ class Items:
         """Set the weights from the number of documents with each word."""
         full = np.maximum(np.log((documents + 1) / (frequency + 0.5)), 0.1)
         self.weight = np.where(frequency > COMMON_SHARE * documents, 0, full)
-        for n, own in enumerate(self.words):
-            rare = sorted(set(own), key=lambda w: (-full[self.number[w]], w))
-            if self.answers[n] is None:
-                self.answers[n] = set(rare[:ANSWER_WORDS])
+
+        def rarest(words: list[bytes], most: int) -> list[bytes]:
+            return sorted(set(words), key=lambda w: (-full[self.number[w]], w))[:most]
+
+        self.answers = [set(rarest(own, ANSWER_WORDS)) if a is None else a for own, a in zip(self.words, self.answers, strict=True)]
+        for part in self.parts:
             # An item that many documents copy makes its own words common; some must tell.
-            few = [self.number[w] for w in rare[:TELLING_WORDS]]
+            few = [self.number[w] for w in rarest(part, TELLING_WORDS)]
             self.weight[few] = full[few]
 
     def matrix(self) -> np.ndarray:
-        """Unit TF-IDF vectors of the items, one per row."""
-        out = np.zeros((len(self.words), len(self.number)))
-        for row, own in zip(out, self.words, strict=True):
+        """Unit TF-IDF vectors of the parts, one per row."""
+        out = np.zeros((len(self.parts), len(self.number)))
+        for row, own in zip(out, self.parts, strict=True):
             row[[self.number[w] for w in own]] = 1
         out *= self.weight
         return out / np.maximum(np.sqrt((out * out).sum(axis=1)), 1e-12)[:, None]
@@ -137,14 +150,14 @@ class Items:
         return np.random.default_rng(0).standard_normal((len(self.number), CORPUS_DIMENSIONS), dtype=np.float32)
 
     def span(self, corpus: np.ndarray) -> None:
-        """Set the space from the items and the corpus sums."""
+        """Set the space from the parts and the corpus sums."""
         own = self.matrix()
         self.basis = np.linalg.qr(np.concatenate([own.T, corpus], axis=1))[0].astype(np.float32)
         self.latent = (own @ self.basis).astype(np.float32)
         self.most = own.max(axis=0)
 
     def promising(self, row: np.ndarray, word: np.ndarray, value: np.ndarray) -> np.ndarray:
-        """Which passages could reach the least cosine with some item."""
+        """Which passages could reach the least cosine with some part."""
         return np.bincount(row, value * self.most[word]) >= LEAST_COSINE - 1e-3
 
     def match(self, item: int, words: list[bytes], passage: int) -> tuple[float, int, int] | None:
@@ -234,10 +247,15 @@ def _search(texts: DataFrame, items: Items) -> DataFrame:
             passages = items.project(row, word[kept], value[kept], items.basis)
             for start in range(0, len(passages), 8192):
                 near = passages[start : start + 8192] @ items.latent.T
-                for at, item in zip(*np.nonzero(near >= LEAST_COSINE), strict=True):
-                    key = (int(text[start + at]), int(item))
-                    if best.get(key, (0,))[0] < 1 and (found := items.match(item, texts[key[0]], int(place[start + at]))):
-                        best[key] = max(best.get(key, (0,)), (found[0], float(near[at, item]), *found[1:]))
+                # One try per passage and item, with the cosine of the most similar part.
+                tries: dict[tuple[int, int], float] = {}
+                for at, part in zip(*np.nonzero(near >= LEAST_COSINE), strict=True):
+                    pair = (start + int(at), int(items.item[part]))
+                    tries[pair] = max(tries.get(pair, 0.0), float(near[at, part]))
+                for (at, item), cosine in tries.items():
+                    key = (int(text[at]), item)
+                    if best.get(key, (0,))[0] < 1 and (found := items.match(item, texts[key[0]], int(place[at]))):
+                        best[key] = max(best.get(key, (0,)), (found[0], cosine, *found[1:]))
             rows = [(batch["doc_id"].iloc[t], items.ids[i], *found) for (t, i), found in best.items()]
             yield pd.DataFrame(rows, columns=[c.split()[0] for c in MATCHES.split(", ")])
 
@@ -255,8 +273,10 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("string"), "text", answer).distinct()
     rows = [r for r in items.orderBy("item_id", "text").collect() if words_of(r[1])]
     texts, found = _texts(documents), None
-    for start in range(0, len(rows), ITEMS_AT_ONCE):
-        block = _search(texts, Items(*map(list, zip(*rows[start : start + ITEMS_AT_ONCE], strict=True))))
+    parts = np.cumsum([len(parts_of(words_of(r[1]))) for r in rows]) // PARTS_AT_ONCE
+    for number in np.unique(parts):
+        some = [r for r, n in zip(rows, parts, strict=True) if n == number]
+        block = _search(texts, Items(*map(list, zip(*some, strict=True))))
         found = block if found is None else found.union(block)
     if found is None:
         found = documents.sparkSession.createDataFrame([], MATCHES)

@@ -56,6 +56,23 @@ def test_planted_items(spark, answers):
     assert len(pairs) >= (0.85 if answers else 0.97) * len(planted)
 
 
+def test_items_much_longer_than_a_passage(spark):
+    rng = random.Random(12)
+    words = ["".join(rng.choices("abcdefghiklmnoprstuv", k=rng.randint(4, 9))) for _ in range(20000)]
+    items = [rng.sample(words, n) for n in (33, 150, 300, 900)]
+    docs = []
+    for n in range(200):
+        text = rng.choices(words, k=400)
+        if n % 5 < 4:
+            at = rng.randrange(400)
+            text[at:at] = items[n % 5]
+        docs.append((n, " ".join(text)))
+    documents = spark.createDataFrame(docs, "doc_id long, text string")
+    known = spark.createDataFrame([(n, " ".join(i)) for n, i in enumerate(items)], "item_id int, text string")
+    found = {(r.doc_id, r.item_id) for r in contaminated(documents, known).collect()}
+    assert found == {(n, n % 5) for n in range(200) if n % 5 < 4}
+
+
 def test_item_copied_into_a_third_of_all_documents(spark):
     rng = random.Random(11)
     words = ["".join(rng.choices("abcdefghiklmnoprstuv", k=rng.randint(2, 8))) for _ in range(5000)]
