@@ -12,8 +12,10 @@ first finds a space of few dimensions:
 2. the vectors of the parts are added, so that the space holds each of them.
 
 In this space one small matrix product per batch gives the cosines of passages and parts.
-Passages whose telling words can't add up to ``LEAST_COSINE`` with any part are left out
-before, and passages that reach it are candidates for the whole item. A candidate is a match if the longest
+Passages that reach ``LEAST_COSINE`` are candidates for the whole item. So are those that
+hold ``LEAST_HELD`` of a part's telling words by squared weight, whatever else they hold:
+of a copied part, one of two neighbouring passages always does. Passages whose telling
+words can't add up to either with any part are left out before. A candidate is a match if the longest
 common subsequence of words covers ``LEAST_COVERED`` of the item, within a stretch not much
 longer than the item, and if the stretch also holds half of the item's answer: the words
 of the column ``answer``, or else the item's rarest words.
@@ -41,6 +43,7 @@ PARTS_AT_ONCE = 1000
 # Characters that a task takes apart into words at a time; a longer text stays whole.
 PART_CHARACTERS = 1_000_000
 LEAST_COSINE = 0.45
+LEAST_HELD = 0.5
 LEAST_COVERED = 0.75
 ANSWER_WORDS = 4
 # The rarest words of every part count, however common they are.
@@ -86,7 +89,7 @@ class Items:
         self.item, self.parts = np.array([n for n, _ in cut]), [part for _, part in cut]
         self.number = {w: n for n, w in enumerate(sorted({w for own in self.words for w in own}))}
         self.weight = np.ones(len(self.number))
-        self.basis = self.latent = self.most = None
+        self.basis = self.latent = self.most = self.lengths = None
 
     def weigh(self, frequency: np.ndarray, documents: int) -> None:
         """Set the weights from the number of documents with each word."""
@@ -108,12 +111,14 @@ class Items:
         for row, own in zip(out, self.parts, strict=True):
             row[[self.number[w] for w in own]] = 1
         out *= self.weight
-        return out / np.maximum(np.sqrt((out * out).sum(axis=1)), 1e-12)[:, None]
+        self.lengths = np.maximum(np.sqrt((out * out).sum(axis=1)), 1e-12)
+        return out / self.lengths[:, None]
 
     def passages(self, texts: list[list[bytes]]) -> tuple[np.ndarray, ...]:
         """Sparse unit vectors of all passages with a telling word.
 
-        Returns each entry's passage, word and value, and each passage's text and number.
+        Returns each entry's passage, word and value, and each passage's text, number and
+        length before it was made a unit vector.
         """
         half, get = PASSAGE_WORDS // 2, self.number.get
         text, place, word = [], [], []
@@ -133,7 +138,7 @@ class Items:
         word = key & 0x1FFFF
         value = self.weight[word]
         size = np.sqrt(np.bincount(row, value**2, minlength=len(passage)))
-        return row, word, value / size[row], passage >> 32, (passage & 0xFFFFFFFF) - 1
+        return row, word, value / size[row], passage >> 32, (passage & 0xFFFFFFFF) - 1, size
 
     def project(self, row: np.ndarray, word: np.ndarray, value: np.ndarray, onto: np.ndarray) -> np.ndarray:
         """Passages (entries sorted by row) times a matrix with a row per word."""
@@ -157,8 +162,15 @@ class Items:
         self.most = own.max(axis=0)
 
     def promising(self, row: np.ndarray, word: np.ndarray, value: np.ndarray) -> np.ndarray:
-        """Which passages could reach the least cosine with some part."""
-        return np.bincount(row, value * self.most[word]) >= LEAST_COSINE - 1e-3
+        """Which passages could reach the least cosine with some part, or hold enough of it."""
+        similar = np.bincount(row, value * self.most[word]) >= LEAST_COSINE - 1e-3
+        return similar | (np.bincount(row, self.most[word] ** 2) >= LEAST_HELD - 1e-3)
+
+    def candidates(self, near: np.ndarray, size: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Passages and parts to compare word by word, from their cosines and the passages' lengths."""
+        # The cosine times both lengths is the sum of the squared weights of common words.
+        held = near * size[:, None].astype(near.dtype) >= (LEAST_HELD - 1e-3) * self.lengths.astype(near.dtype)
+        return zip(*np.nonzero(held | (near >= LEAST_COSINE)), strict=True)
 
     def match(self, item: int, words: list[bytes], passage: int) -> tuple[float, int, int] | None:
         """How much of an item the text around a passage covers, and where."""
@@ -239,17 +251,17 @@ def _search(texts: DataFrame, items: Items) -> DataFrame:
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in _some(batches):
             texts = [words_of(t) for t in batch["text"]]
-            row, word, value, text, place = items.passages(texts)
+            row, word, value, text, place, size = items.passages(texts)
             best: dict[tuple[int, int], tuple] = {}
             good = items.promising(row, word, value)
-            text, place, kept = text[good], place[good], good[row]
+            text, place, size, kept = text[good], place[good], size[good], good[row]
             row = np.cumsum(good)[row[kept]] - 1
             passages = items.project(row, word[kept], value[kept], items.basis)
             for start in range(0, len(passages), 8192):
                 near = passages[start : start + 8192] @ items.latent.T
                 # One try per passage and item, with the cosine of the most similar part.
                 tries: dict[tuple[int, int], float] = {}
-                for at, part in zip(*np.nonzero(near >= LEAST_COSINE), strict=True):
+                for at, part in items.candidates(near, size[start : start + 8192]):
                     pair = (start + int(at), int(items.item[part]))
                     tries[pair] = max(tries.get(pair, 0.0), float(near[at, part]))
                 for (at, item), cosine in tries.items():

@@ -61,16 +61,16 @@ def test_items_much_longer_than_a_passage(spark):
     words = ["".join(rng.choices("abcdefghiklmnoprstuv", k=rng.randint(4, 9))) for _ in range(20000)]
     items = [rng.sample(words, n) for n in (33, 150, 300, 900)]
     docs = []
-    for n in range(200):
+    for n in range(400):
         text = rng.choices(words, k=400)
-        if n % 5 < 4:
+        if n % 40 < 4:
             at = rng.randrange(400)
-            text[at:at] = items[n % 5]
+            text[at:at] = items[n % 40]
         docs.append((n, " ".join(text)))
     documents = spark.createDataFrame(docs, "doc_id long, text string")
     known = spark.createDataFrame([(n, " ".join(i)) for n, i in enumerate(items)], "item_id int, text string")
     found = {(r.doc_id, r.item_id) for r in contaminated(documents, known).collect()}
-    assert found == {(n, n % 5) for n in range(200) if n % 5 < 4}
+    assert found == {(n, n % 40) for n in range(400) if n % 40 < 4}
 
 
 def test_item_copied_into_a_third_of_all_documents(spark):
@@ -83,6 +83,23 @@ def test_item_copied_into_a_third_of_all_documents(spark):
     assert sorted(r.doc_id for r in found.collect()) == list(range(0, 600, 3))
 
 
+def test_common_item_among_rarer_words_of_other_items(spark):
+    rng = random.Random(13)
+    words = ["".join(rng.choices("abcdefghiklmnoprstuv", k=rng.randint(4, 9))) for _ in range(3000)]
+    item, *others = (words[n : n + 30] for n in range(0, 1230, 30))
+    docs = []
+    for n in range(600):
+        text = rng.choices(words[1230:], k=80)
+        if n % 3 == 0:
+            around = rng.sample(words[30:1230], 12)
+            text[40:40] = around[:6] + item + around[6:]
+        docs.append((n, " ".join(text)))
+    documents = spark.createDataFrame(docs, "doc_id long, text string")
+    known = spark.createDataFrame([("a", " ".join(item)), *(("b", " ".join(o)) for o in others)], "item_id string, text string")
+    found = contaminated(documents, known).where("item_id = 'a'")
+    assert sorted(r.doc_id for r in found.collect()) == list(range(0, 600, 3))
+
+
 def test_empty_tables(spark):
     documents = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "some text")], "item_id int, text string")
