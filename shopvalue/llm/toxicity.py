@@ -5,7 +5,8 @@ made from labelled texts: both hold the same common words, and behind them one h
 word beginnings that tell toxic texts from ordinary ones, the other those that tell
 ordinary from toxic. Every window of ``WINDOW_WORDS`` words is compressed with both. The
 bytes that the toxic dictionary saves say how toxic the window is: as the common words
-are the same, nothing else makes a difference.
+are the same, nothing else makes a difference. Windows end after ``WINDOW_BYTES`` even within a
+word, as long words and scripts without spaces would leave the dictionaries out of reach.
 
 A document's score comes from its largest savings and from how many windows reach each
 saving; a logistic model, fitted on labelled texts that the dictionaries didn't see,
@@ -29,6 +30,10 @@ from pyspark.sql import functions as F
 MOST_TOXIC = 3000
 MOST_ORDINARY = 6000
 WINDOW_WORDS = 24
+# With a dictionary, well below the 4,096 bytes that the compressor looks back.
+WINDOW_BYTES = 1000
+# A window cut within a word begins so much earlier that no word beginning is cut in two.
+SHARED_BYTES = 44
 # Characters at the beginning of a word that may tell the kinds apart.
 STEMS = (4, 5, 6, 7, 8, 10)
 COMMON_BYTES, TELLING_BYTES = 1500, 600
@@ -71,6 +76,15 @@ def dictionaries(toxic: list[str], ordinary: list[str]) -> tuple[bytes, bytes]:
     return tuple((common + _joined(telling(k), TELLING_BYTES)).encode() for k in (0, 1))
 
 
+def _windows(text: str) -> Iterator[bytes]:
+    """A text in parts that the dictionaries reach; an empty one has one too."""
+    words = text.lower().split()
+    for start in range(0, max(1, len(words)), WINDOW_WORDS):
+        window = (" " + " ".join(words[start : start + WINDOW_WORDS])).encode()
+        for at in range(0, max(1, len(window) - SHARED_BYTES), WINDOW_BYTES - SHARED_BYTES):
+            yield window[at : at + WINDOW_BYTES]
+
+
 @dataclass
 class Model:
     """Two dictionaries and the weights of the features; small enough to send to tasks."""
@@ -103,12 +117,7 @@ class Model:
     def features(self, text: str) -> list[float]:
         """Largest savings of the toxic dictionary, windows per saving, mean, and length."""
         plain, toxic = self.compressors
-        words = text.lower().split(" ")
-        saved = []
-        for start in range(0, len(words), WINDOW_WORDS):
-            window = (" " + " ".join(words[start : start + WINDOW_WORDS])).encode()
-            saved.append(len(plain(window)) - len(toxic(window)))
-        saved = np.sort(saved)
+        saved = np.sort([len(plain(window)) - len(toxic(window)) for window in _windows(text)])
         counts = [math.log1p((saved >= s).sum()) for s in SAVINGS]
         return [*np.minimum(saved[[-1, max(-2, -len(saved))]], 20), *counts, saved.mean(), math.log1p(len(saved))]
 

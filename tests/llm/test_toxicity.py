@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from shopvalue.llm.toxicity import scored, train
+from shopvalue.llm.toxicity import Model, scored, train
 
 
 def test_held_out_accuracy_and_odd_rows(spark):
@@ -30,6 +30,16 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert sum(a == b for a, b in unseen) >= 0.95 * len(unseen)
 
 
+def test_toxic_words_far_into_a_text_count_however_words_are_parted():
+    model = Model(b" common words grubbelkopp", b" common words friendliness")
+    rng = random.Random(9)
+    words = ["".join(rng.choices("etaoinsr", k=rng.randint(2, 9))) for _ in range(3000)] + ["grubbelkopp"]
+    spaced = model.features(" ".join(words))
+    assert spaced[0] >= 4
+    assert model.features("\n".join(words)) == model.features("\t ".join(words)) == spaced
+    assert model.features("".join(words))[0] >= 4
+
+
 def test_without_labels_everything_scores_zero(spark):
     documents = spark.createDataFrame([(1, "a")], "doc_id long, text string")
     none = spark.createDataFrame([], "doc_id long, toxic int")
