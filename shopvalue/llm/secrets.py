@@ -4,15 +4,17 @@ Some secrets show by themselves: values assigned to telling names, access keys w
 known start, long hexadecimal strings. Others are only strings of a certain shape, and
 most such strings are harmless. A credential, however, seldom comes alone: an access
 identifier needs its secret, and both are used at some endpoint. So weak candidates count
-only if the parts that complete them lie within ``SCOPE`` characters of the same text:
+only if the parts that complete them lie in the same text, with at most ``SCOPE``
+characters between the end of one and the start of the other:
 
 * a weak identifier needs a secret, and a weak secret an identifier;
 * an endpoint needs both.
 
 Plain findings complete weak ones too. This interval join compares no pairs. Each text is
-cut into buckets of ``SCOPE`` characters, and each bucket tells its neighbours only where
-its first and last part of each role start: whoever looks for the nearest one needs no
-more. Built-in functions do all of it.
+cut into buckets of ``SCOPE`` characters, and a part has a piece in every bucket that it
+reaches. Each bucket tells its neighbours only where its first piece of each role starts
+and its last one ends: whoever looks for the nearest one needs no more. Built-in functions
+do all of it.
 """
 
 from __future__ import annotations
@@ -64,16 +66,16 @@ def _found(text: Column, kinds: dict[str, tuple[str, str]]) -> Column:
     return F.array_sort(F.concat(*lists))
 
 
-def _nearest(parts: DataFrame) -> DataFrame:
-    """Per text and bucket, where the nearest parts of each role in and around it start."""
-    ends = [f(F.when(F.col("role") == role, F.col("start"))).alias(f"{name}_{role}")
-            for role in ("identifier", "secret") for name, f in (("first", F.min), ("last", F.max))]
-    buckets = parts.groupBy("doc_id", "text_hash", "bucket").agg(*ends)
+def _nearest(pieces: DataFrame) -> DataFrame:
+    """Per text and bucket, the bounds of the nearest pieces of each role in and around it."""
+    ends = [f(F.when(F.col("role") == role, F.col(bound))).alias(f"{name}_{role}")
+            for role in ("identifier", "secret") for name, f, bound in (("first", F.min, "start"), ("last", F.max, "end"))]
+    buckets = pieces.groupBy("doc_id", "text_hash", "bucket").agg(*ends)
     told = F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))).alias("step")
     columns = []
     for role in ("identifier", "secret"):
         first, last = F.col(f"first_{role}"), F.col(f"last_{role}")
-        # The next bucket needs the last start, the previous one the first, its own any.
+        # The next bucket needs the last end, the previous one the first start, its own any.
         columns.append(F.max(F.when(F.col("step") == 1, last)).alias(f"before_{role}"))
         columns.append(F.max(F.when(F.col("step") == 0, last)).alias(f"within_{role}"))
         columns.append(F.min(F.when(F.col("step") == -1, first)).alias(f"after_{role}"))
@@ -104,14 +106,21 @@ def find_secrets(documents: DataFrame) -> DataFrame:
         "secret-candidates",
     )
     roles = F.create_map(*[F.lit(x) for kind, (_, role) in {**PLAIN, **WEAK}.items() for x in (kind, role)])
-    parts = (
+    bucket, part = F.col("bucket"), F.col("part")
+    pieces = (
         scanned.where(F.size("weak") > 0)
         .dropDuplicates(["doc_id", "text_hash"])
         .select("doc_id", "text_hash", F.explode(F.concat("plain", "weak")).alias("part"))
-        .select("doc_id", "text_hash", "part", F.col("part.start").alias("start"), roles[F.col("part.kind")].alias("role"))
-        .withColumn("bucket", F.floor(F.col("start") / SCOPE))
+        .withColumn("bucket", F.explode(F.sequence(F.floor(part["start"] / SCOPE), F.floor(part["end"] / SCOPE))))
+        .withColumns(
+            {
+                "role": roles[part["kind"]],
+                "start": F.greatest(part["start"], bucket * SCOPE),
+                "end": F.least(part["end"], bucket * SCOPE + SCOPE - 1),
+            }
+        )
     )
-    near = _nearest(parts).withColumnsRenamed({"doc_id": "its_doc", "text_hash": "its_hash", "bucket": "its_bucket"})
+    near = _nearest(pieces).withColumnsRenamed({"doc_id": "its_doc", "text_hash": "its_hash", "bucket": "its_bucket"})
     same = (
         F.col("doc_id").eqNullSafe(F.col("its_doc"))
         & (F.col("text_hash") == F.col("its_hash"))
@@ -119,23 +128,27 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     )
 
     def close(role: str) -> Column:
-        start = F.col("start")
-        return F.coalesce(
-            F.col(f"within_{role}").isNotNull()
-            | (start - F.col(f"before_{role}") <= SCOPE)
-            | (F.col(f"after_{role}") - start <= SCOPE),
-            F.lit(False),
-        )
+        """Whether any piece of a part has one of the role near it."""
+        return F.bool_or(
+            F.coalesce(
+                F.col(f"within_{role}").isNotNull()
+                | (F.col("start") - F.col(f"before_{role}") <= SCOPE)
+                | (F.col(f"after_{role}") - F.col("end") <= SCOPE),
+                F.lit(False),
+            )
+        ).alias(f"near_{role}")
 
     complete = F.lit(False)
     for role, needs in NEEDS.items():
         ok = F.col("role") == role
         for other in needs:
-            ok &= close(other)
+            ok &= F.col(f"near_{other}")
         complete |= ok
     linked = (
-        parts.where(F.col("part.kind").isin(*WEAK))
+        pieces.where(part["kind"].isin(*WEAK))
         .join(near, same)
+        .groupBy("doc_id", "text_hash", "part", "role")
+        .agg(close("identifier"), close("secret"))
         .where(complete)
         .groupBy(F.col("doc_id").alias("its_doc"), F.col("text_hash").alias("its_hash"))
         .agg(F.array_sort(F.collect_list("part")).alias("linked"))
