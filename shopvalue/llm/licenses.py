@@ -1,17 +1,19 @@
-"""License notices in texts: named licenses, and lines that contain most of a notice.
+"""License notices in texts: named licenses, and runs of words that contain most of a notice.
 
 Words are runs of ASCII digits and letters (case aside) and of characters beyond ASCII.
 
 **Phrases** such as "mit license" name a license wherever their words stand in a row.
 
-**Notices** are found by an exact set-similarity join of lines with templates: a line
-matches if it has at least ``CONTAINMENT`` of the different words of a template. Only
-words of templates matter for that, so lines are reduced to these at once. All words are
+**Notices** are found by an exact set-similarity join of runs with templates: a run
+matches if it has at least ``CONTAINMENT`` of the different words of a template. Runs go
+across line breaks, as notices are usually wrapped, and overlap so far that any notice
+lies whole in one of them, even with a quarter more words in between. Only words of
+templates matter for the join, so runs are reduced to these at once. All words are
 ordered by how often they occur in the whole corpus, rarest first. Then three filters
 leave few pairs to verify, and lose none:
 
-* length: the line has as many template words as the threshold asks for;
-* prefix: a line that lacks all of a template's rarest words, as many as may be missing
+* length: the run has as many template words as the threshold asks for;
+* prefix: a run that lacks all of a template's rarest words, as many as may be missing
   and one more, can't match;
 * position: behind the first common word both sides still have enough words left.
 
@@ -59,6 +61,12 @@ def _words(text: str) -> list[str]:
     return list(dict.fromkeys("".join(c if c.isalnum() else " " for c in text.lower()).split()))
 
 
+def run_lengths(notices: list[tuple[str, str]]) -> tuple[int, int]:
+    """Words of a run, and words from the start of one run to the next."""
+    longest = max(len("".join(c if c.isalnum() else " " for c in text).split()) for _, text in notices)
+    return 2 * longest, 2 * longest - math.ceil(1.25 * longest)
+
+
 def _spaces(text: Column) -> Column:
     return (F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))).cast("long")
 
@@ -100,8 +108,8 @@ def find_licenses(
     """(doc_id, n_words, phrases, notices) per row of ``documents``.
 
     ``phrases`` lists label, places, first and last start for each phrase that occurs;
-    ``notices`` the label and containment of every notice that a line matches, with the
-    line's number. A null text counts as empty and has neither. Rows without doc_id and
+    ``notices`` the label and containment of every notice that a run matches, with the
+    number of the run's first word. A null text counts as empty and has neither. Rows without doc_id and
     repeated rows are treated like any other.
     """
     spark = documents.sparkSession
@@ -109,12 +117,19 @@ def find_licenses(
     fewest = min(math.ceil(containment * len(_words(text))) for _, text in notices)
     known = F.array(*map(F.lit, vocabulary))
     # lower() also changes letters beyond ASCII, but no such change makes or splits a word.
-    lines = F.transform(
-        F.split(F.lower(F.coalesce(documents["text"], F.lit(""))), "\n", -1),
-        lambda line: F.trim(F.regexp_replace(line, NOT_A_WORD, " ")),
-    )
-    read = documents.select(documents["doc_id"].alias("doc_id"), lines.alias("lines"))
-    read = read.withColumn("words", F.concat_ws(" ", F.filter("lines", lambda line: line != "")))
+    words = F.trim(F.regexp_replace(F.lower(F.coalesce(documents["text"], F.lit(""))), NOT_A_WORD, " "))
+    length, step = run_lengths(notices)
+
+    def runs(words: Column) -> Column:
+        """Start and template words of every run that has enough of them for some template."""
+        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - length + step - 1, F.lit(0)), F.lit(step))
+        found = F.transform(
+            starts,
+            lambda at: F.struct(at.alias("word"), F.array_intersect(F.slice(words, at + 1, length), known).alias("words")),
+        )
+        return F.filter(found, lambda run: F.size(run["words"]) >= fewest)
+
+    read = documents.select(documents["doc_id"].alias("doc_id"), words.alias("words"))
     read = read.withColumn("words", F.when(F.col("words") != "", F.concat(F.lit(" "), "words", F.lit(" "))).otherwise(" "))
     scanned = stored(
         read.select(
@@ -122,11 +137,12 @@ def find_licenses(
             F.monotonically_increasing_id().alias("row"),
             (_spaces(F.col("words")) - 1).alias("n_words"),
             _phrases(F.col("words")).alias("phrases"),
-            F.transform("lines", lambda line: F.array_intersect(F.split(line, " "), known)).alias("blocks"),
+            # As the only element of an array, the words are split once and not for each run.
+            F.flatten(F.transform(F.array(F.split(F.trim("words"), " ")), runs)).alias("runs"),
         ),
         "license-words",
     )
-    blocks = scanned.select("row", F.posexplode("blocks").alias("line", "words"))
+    blocks = scanned.select("row", F.inline("runs").alias("at_word", "words"))
     counted = blocks.select(F.explode("words").alias("word")).groupBy("word").count()
     often = dict(counted.collect())  # at most the words of the templates
     order = sorted(vocabulary, key=lambda w: (often.get(w, 0), w))
@@ -137,9 +153,8 @@ def find_licenses(
     full = F.array(*[F.array(*map(F.lit, _words(text))) for _, text in notices])
     ranked = F.filter(F.array(*map(F.lit, order)), lambda w: F.array_contains("words", w))
     candidates = (
-        blocks.where(F.size("words") >= fewest)
-        .withColumn("words", ranked)
-        .select("row", "line", "words", F.posexplode("words").alias("at", "word"))
+        blocks.withColumn("words", ranked)
+        .select("row", "at_word", "words", F.posexplode("words").alias("at", "word"))
         .join(F.broadcast(templates), "word")  # a few rows for each of the notices above
         .where(F.size("words") >= F.col("needed"))
         .where(F.least(F.col("size") - F.col("place"), F.size("words") - F.col("at")) >= F.col("needed"))
@@ -149,7 +164,7 @@ def find_licenses(
         candidates.withColumn("shared", shared)
         .where("shared >= needed")
         .groupBy("row")
-        .agg(F.collect_set(F.struct("line", "label", (F.col("shared") / F.col("size")).alias("containment"))).alias("notices"))
+        .agg(F.collect_set(F.struct(F.col("at_word").alias("word"), "label", (F.col("shared") / F.col("size")).alias("containment"))).alias("notices"))
     )
     return scanned.join(matched, "row", "left").select(
         "doc_id", "n_words", "phrases", F.array_sort(F.coalesce("notices", F.array().cast(matched.schema["notices"].dataType))).alias("notices")

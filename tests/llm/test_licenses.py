@@ -2,8 +2,9 @@
 
 import random
 import re
+import textwrap
 
-from shopvalue.llm.licenses import CONTAINMENT, NOTICES, PHRASES, find_licenses
+from shopvalue.llm.licenses import CONTAINMENT, NOTICES, PHRASES, find_licenses, run_lengths
 
 
 def words(text):
@@ -21,13 +22,16 @@ def phrases(text):
 
 
 def notices(text):
-    out = set()
-    for number, line in enumerate(text.split("\n")):
+    own, out = words(text), set()
+    length, step = run_lengths(NOTICES)
+    for start in range(0, len(own), step):
         for label, notice in NOTICES:
             wanted = set(words(notice))
-            share = len(wanted & set(words(line))) / len(wanted)
+            share = len(wanted & set(own[start : start + length])) / len(wanted)
             if share >= CONTAINMENT:
-                out.add((number, label, round(share, 9)))
+                out.add((start, label, round(share, 9)))
+        if start + length >= len(own):
+            break
     return out
 
 
@@ -51,7 +55,18 @@ def test_same_as_a_plain_search(spark):
         assert r.n_words == len(words(text)), text
         assert {p.label: (p.places, p.first, p.last) for p in r.phrases} == phrases(text), text
         expected = notices(text)
-        assert {(n.line, n.label, round(n.containment, 9)) for n in r.notices} == expected, text
+        assert {(n.word, n.label, round(n.containment, 9)) for n in r.notices} == expected, text
         some += bool(expected)
     assert some > 50
     assert find_licenses(docs.limit(0)).count() == 0
+
+
+def test_wrapped_notices_at_any_place(spark):
+    rows = []
+    for label, notice in NOTICES:
+        for before in range(0, 90, 7):
+            text = "Some other words. " * (before // 3) + "x " * (before % 3) + notice + " and more" * 40
+            rows.append((label, "\n".join(" * " + line for line in textwrap.wrap(text, 40))))
+    found = find_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert len(found) == len(rows)
+    assert all(r.doc_id in {n.label for n in r.notices} for r in found)
