@@ -31,7 +31,7 @@ KINDS = {
     "iban": r"\b[A-Z]{2}\d{2}(?:\x20?[A-Z0-9]{4}){3,7}(?:\x20?[A-Z0-9]{1,3})?\b",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)",
     "card": r"(?<![\d-])\d(?:[\x20-]?\d){12,18}(?![\d-]*\d)",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[\x20.-]?)?(?:\(\d{2,4}\)\x20?|\d{2,4}[\x20.-])\d{3,4}[\x20.-]\d{3,4}(?!\d)|\+\d{8,14}(?!\d)",
+    "phone": r"(?<![\w+])(?:\+\d{1,3}[\x20.-]?)?(?:\(\d{2,4}\)\x20?|\d{2,4}[\x20.-])\d{3,4}[\x20.-]\d{3,4}(?:-\d{3,4})?(?!\d)|\+\d{8,14}(?!\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "name": r"(?<!\w)(?:Mr|Mrs|Ms|Miss|Herr|Frau|Monsieur|Madame|Mme|Señora|Señor|Sra|Sr)\.?\x20[^\W\d_a-z][^\W\d_]+",
 }
@@ -39,6 +39,7 @@ TITLES = ("Mr", "Mrs", "Ms", "Miss", "Herr", "Frau", "Monsieur", "Madame", "Mme"
 _BEFORE_NAMES = [title + end for title in TITLES for end in (" ", ". ")]
 _NUMBERS = re.compile(r"\d[\dA-Z\x20().-]{5}")
 ANY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in KINDS.items()))
+NO_CARD = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in KINDS.items() if kind != "card"))
 WOMEN = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra")
 # Consonants and vowels to write names with, by script.
 SCRIPTS = {
@@ -115,9 +116,25 @@ def may_hold(text: str) -> bool:
 
 def entities(text: str) -> Iterator[re.Match]:
     """All personal data in a text; a number without a valid check digit is no card."""
-    for found in ANY.finditer(text) if may_hold(text) else ():
-        if found.lastgroup != "card" or valid_card(re.sub(r"\D", "", found[0])):
+    found = ANY.search(text) if may_hold(text) else None
+    while found:
+        start, end = found.span()
+        if found.lastgroup == "card" and not valid_card(re.sub(r"\D", "", found[0])):
+            found = _within(text, found)
+            # Other data may begin behind the first digit.
+            end = found.end() if found else start + 1
+        if found:
             yield found
+        found = ANY.search(text, end)
+
+
+def _within(text: str, digits: re.Match) -> re.Match | None:
+    """What starts where ``digits``, which are no card, start: a card and other numbers, or another kind."""
+    for space in reversed([m.start() for m in re.finditer(" ", digits[0])]):
+        shorter = ANY.match(text, digits.start(), digits.start() + space)
+        if shorter and shorter.lastgroup == "card" and valid_card(re.sub(r"\D", "", shorter[0])):
+            return shorter
+    return NO_CARD.match(text, digits.start())
 
 
 def _distinct(documents: DataFrame) -> DataFrame:
@@ -168,19 +185,11 @@ def pseudonymised(documents: DataFrame, key: bytes) -> DataFrame:
     def rewrite(texts: pd.Series, attempts: Iterator[dict]) -> pd.DataFrame:
         out = []
         for text, own in zip(texts, attempts, strict=True):
-            count = 0
-
-            def new(found: re.Match) -> str:
-                nonlocal count
-                kind, entity = found.lastgroup, found[0]
-                if kind == "card" and not valid_card(re.sub(r"\D", "", entity)):
-                    return entity
-                count += 1
-                return surrogate(kind, entity, key, own.get(entity, 0))
-
-            if text is not None and may_hold(text):
-                text = ANY.sub(new, text)
-            out.append((text, count))
+            parts, at, count = [], 0, 0
+            for found in entities(text or ""):
+                parts += [text[at : found.start()], surrogate(found.lastgroup, found[0], key, own.get(found[0], 0))]
+                at, count = found.end(), count + 1
+            out.append(("".join([*parts, text[at:]]) if parts else text, count))
         return pd.DataFrame(out, columns=["text", "n_entities"])
 
     @F.pandas_udf("text string, n_entities long")

@@ -26,6 +26,17 @@ def test_kinds_and_formats():
     assert re.fullmatch("Mme [А-Я][а-я]+", surrogate("name", "Mme Дубова", KEY))
 
 
+def test_numbers_side_by_side():
+    # Made-up numbers; together they look like cards with a wrong check digit.
+    def kinds(text):
+        return [(m.lastgroup, m[0]) for m in entities(text)]
+
+    assert kinds("555-123-4567 2025") == [("phone", "555-123-4567")]
+    assert kinds("123-45-6789 555-123-4567") == [("ssn", "123-45-6789"), ("phone", "555-123-4567")]
+    assert kinds("4539 1488 0343 6467 12") == [("card", "4539 1488 0343 6467")]
+    assert kinds("77 4539148803436467") == [("card", "4539148803436467")]
+
+
 def test_collisions_are_resolved(spark, monkeypatch):
     # With so few surrogates for a start, most addresses collide.
     original = surrogates.surrogate
