@@ -6,6 +6,9 @@ in a private range or reserved domain, and a name after a title keeps the ending
 usual for that title. It depends only on the secret key and on the entity, so an entity
 has the same surrogate in all documents.
 
+Names are replaced word by word, whatever the title before them. So "Mr John Smith" and
+"Mr. Smith" keep a surname in common, and so does "Smith" elsewhere in the same text.
+
 Two entities could still get the same surrogate, or a surrogate could be somebody's real
 data. So the distinct entities of the corpus are checked against each other: where
 surrogates collide, all but one entity try again with the next number, until all are
@@ -25,6 +28,15 @@ from pyspark.sql import functions as F
 
 from shopvalue.llm.storage import stored
 
+TITLES = ("Mr", "Mrs", "Ms", "Miss", "Herr", "Frau", "Monsieur", "Madame", "Mme", "Señora", "Señor", "Sra", "Sr")
+DEGREES = ("Dr", "Prof")
+_CAPITAL = "[" + "".join(c for c in map(chr, range(0x2000)) if c.isupper()) + "]"
+_FIRST = r"[^\W\d_a-z]"
+# A word of a name, with initials and particles before it and others joined to it.
+_NAME = (
+    rf"(?:{_CAPITAL}\.\x20?|(?:van|von|der|den|de|del|della|di|da|dos|la|le)\x20)*(?:{_CAPITAL}['’])?"
+    rf"%s[^\W\d_]+(?:['’-]{_CAPITAL}[^\W\d_]+)*"
+)
 # Kinds in order of preference where matches overlap.
 KINDS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
@@ -33,13 +45,14 @@ KINDS = {
     "card": r"(?<![\d-])\d(?:[\x20-]?\d){12,18}(?![\d-]*\d)",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[\x20.-]?)?(?:\(\d{2,4}\)\x20?|\d{2,4}[\x20.-])\d{3,4}[\x20.-]\d{3,4}(?:-\d{3,4})?(?!\d)|\+\d{8,14}(?!\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "name": r"(?<!\w)(?:Mr|Mrs|Ms|Miss|Herr|Frau|Monsieur|Madame|Mme|Señora|Señor|Sra|Sr)\.?\x20[^\W\d_a-z][^\W\d_]+",
+    "name": rf"(?<!\w)(?:{'|'.join(TITLES)})\.?\x20(?:(?:{'|'.join(DEGREES)})\b\.?\x20)*{_NAME % _FIRST}"
+    rf"(?:\x20(?!(?:{'|'.join(TITLES)})\b){_NAME % _CAPITAL})*",
 }
-TITLES = ("Mr", "Mrs", "Ms", "Miss", "Herr", "Frau", "Monsieur", "Madame", "Mme", "Señora", "Señor", "Sra", "Sr")
 _BEFORE_NAMES = [title + end for title in TITLES for end in (" ", ". ")]
 _NUMBERS = re.compile(r"\d[\dA-Z\x20().-]{5}")
 ANY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in KINDS.items()))
 NO_CARD = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in KINDS.items() if kind != "card"))
+_WORD = re.compile(r"(?<![^\W\d_])[^\W\d_a-z][^\W\d_]*")
 WOMEN = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra")
 # Consonants and vowels to write names with, by script.
 SCRIPTS = {
@@ -83,8 +96,25 @@ def _alike(text: str, numbers: Iterator[int]) -> str:
     return "".join(out)
 
 
+def _name(word: str, woman: bool, key: bytes, attempt: int) -> str:
+    """Another word of a name, with the ending that is usual for women or men."""
+    if word in DEGREES:
+        return word
+    numbers = _stream(key, f"name:{attempt}:{word}")
+    if len(word) == 1:
+        return _alike(word, numbers)
+    new = _alike(word[:1] + word[1:].ljust(4 + attempt, word[-1]), numbers)
+    consonants, vowels = SCRIPTS[_script(word[-1].lower())]
+    end = vowels[0] if woman else consonants[next(numbers) % len(consonants)]
+    return f"{new[:-1]}{end.upper() if word[-1].isupper() else end}"
+
+
 def surrogate(kind: str, entity: str, key: bytes, attempt: int = 0) -> str:
     """The surrogate of an entity; other attempts give other ones."""
+    if kind == "name":
+        title, space, name = entity.partition(" ")
+        woman = title.rstrip(".") in WOMEN
+        return title + space + _WORD.sub(lambda m: _name(m[0], woman, key, attempt), name)
     numbers = _stream(key, f"{kind}:{attempt}:{entity}")
     if kind == "email":
         person, _, _ = entity.rpartition("@")
@@ -92,12 +122,6 @@ def surrogate(kind: str, entity: str, key: bytes, attempt: int = 0) -> str:
         return f"{_alike(person + 'x' * attempt, numbers)}@{_alike('abcdef', numbers)}.example"
     if kind == "ip":
         return ".".join(["10", *(str(next(numbers)) for _ in range(3))])
-    if kind == "name":
-        title, space, name = entity.partition(" ")
-        new = _alike(name[:1] + name[1:].ljust(4 + attempt, name[-1]), numbers)
-        consonants, vowels = SCRIPTS[_script(name[-1].lower())]
-        end = vowels[0] if title.rstrip(".") in WOMEN else consonants[next(numbers) % len(consonants)]
-        return f"{title}{space}{new[:-1]}{end.upper() if name[-1].isupper() else end}"
     if kind == "iban":
         return entity[:2] + _alike(entity[2:], numbers)
     if kind == "phone" and entity.startswith("+"):
@@ -137,10 +161,55 @@ def _within(text: str, digits: re.Match) -> re.Match | None:
     return NO_CARD.match(text, digits.start())
 
 
+def places(text: str) -> list[tuple[int, int, str, str, bool]]:
+    """Start, end, kind and entity of all that is replaced in a text, and whether it counts.
+
+    A name has a place for each of its words, with "Ms" or "Mr" before the word as its
+    entity, and only the first one counts. The words of a name are also found where they
+    stand without a title.
+    """
+    found = list(entities(text))
+    people: dict[str, str] = {}
+    for m in found:
+        if m.lastgroup == "name":
+            title, _, name = m[0].partition(" ")
+            for word in _WORD.findall(name):
+                if len(word) > 1 and word not in DEGREES:
+                    people.setdefault(word, "Ms" if title.rstrip(".") in WOMEN else "Mr")
+    out, at = [], 0
+
+    def mentions(end: int) -> None:
+        last = len(text)
+        for m in _WORD.finditer(text, at, end) if people else ():
+            if m[0] in people:
+                out.append((*m.span(), "name", f"{people[m[0]]} {m[0]}", text[last : m.start()] not in (" ", "-")))
+                last = m.end()
+
+    for m in found:
+        mentions(m.start())
+        at = m.end()
+        if m.lastgroup != "name":
+            out.append((*m.span(), m.lastgroup, m[0], True))
+            continue
+        title, first = m[0].partition(" ")[0], True
+        person = "Ms" if title.rstrip(".") in WOMEN else "Mr"
+        for word in _WORD.finditer(text, m.start() + len(title), m.end()):
+            if word[0] not in DEGREES:
+                out.append((*word.span(), "name", f"{person} {word[0]}", first))
+                first = False
+    mentions(len(text))
+    return out
+
+
+def _known(text: str) -> set[tuple[str, str]]:
+    """Kind and entity of all whose surrogates must be distinct: all but initials."""
+    return {(kind, entity) for start, end, kind, entity, _ in places(text) if end - start > 1}
+
+
 def _distinct(documents: DataFrame) -> DataFrame:
     def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({(m.lastgroup, m[0]) for t in batch["text"] for m in entities(t)}, columns=["kind", "entity"])
+            yield pd.DataFrame(set().union(*map(_known, batch["text"])), columns=["kind", "entity"])
 
     texts = documents.where(documents["text"].isNotNull()).select(documents["text"].alias("text"))
     return stored(texts.mapInPandas(collect, "kind string, entity string").distinct(), "entities")
@@ -186,9 +255,10 @@ def pseudonymised(documents: DataFrame, key: bytes) -> DataFrame:
         out = []
         for text, own in zip(texts, attempts, strict=True):
             parts, at, count = [], 0, 0
-            for found in entities(text or ""):
-                parts += [text[at : found.start()], surrogate(found.lastgroup, found[0], key, own.get(found[0], 0))]
-                at, count = found.end(), count + 1
+            for start, end, kind, entity, counts in places(text or ""):
+                new = surrogate(kind, entity, key, own.get(entity, 0))
+                parts += [text[at:start], new.partition(" ")[2] if kind == "name" else new]
+                at, count = end, count + counts
             out.append(("".join([*parts, text[at:]]) if parts else text, count))
         return pd.DataFrame(out, columns=["text", "n_entities"])
 
@@ -202,7 +272,7 @@ def pseudonymised(documents: DataFrame, key: bytes) -> DataFrame:
 
     @F.pandas_udf("array<string>")
     def named(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: [] if t is None else sorted({m[0] for m in entities(t)}))
+        return texts.map(lambda t: [] if t is None else sorted({entity for _, entity in _known(t)}))
 
     if again.isEmpty():
         done = rows.withColumn("__new", plain("text"))

@@ -37,6 +37,23 @@ def test_numbers_side_by_side():
     assert kinds("77 4539148803436467") == [("card", "4539148803436467")]
 
 
+def test_whole_names_and_later_mentions(spark):
+    # Made-up people.
+    text = "Mr John Smith met Mrs. Anna O'Neil-Brown. Smith left; Mr. Smith and John Smith's dog, Herr Dr. K. von Ahlen too."
+    docs = spark.createDataFrame([(1, text), (2, "Mr. Smith. Smithson, John")], "doc_id long, text string")
+    new = {r.doc_id: r for r in pseudonymised(docs, KEY).collect()}
+    name = "([A-Z][a-z]+)"
+    found = re.fullmatch(
+        rf"Mr {name} {name} met Mrs. {name} [A-Z]'{name}-{name}. {name} left; Mr. {name} and {name} {name}'s dog, Herr Dr. [A-Z]. von {name} too.",
+        new[1].text,
+    )
+    john, smith, anna, neil, brown, *later, ahlen = found.groups()
+    assert later == [smith, smith, john, smith]
+    assert not {john, smith, anna, neil, brown, ahlen} & {"John", "Smith", "Anna", "Neil", "Brown", "Ahlen"}
+    assert new[2].text == f"Mr. {smith}. Smithson, John"
+    assert (new[1].n_entities, new[2].n_entities) == (6, 1)
+
+
 def test_collisions_are_resolved(spark, monkeypatch):
     # With so few surrogates for a start, most addresses collide.
     original = surrogates.surrogate
