@@ -13,7 +13,7 @@ import secrets as secrets_of_python
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopvalue.llm import contamination, id_files, licenses, neighbours, packing, secrets, simhash, surrogates, toxicity, warc
+from shopvalue.llm import contamination, id_files, licenses, neighbours, packing, secrets, simhash, surrogates, toxicity, warc, whitening
 from shopvalue.session import scratch_path
 
 
@@ -90,6 +90,11 @@ def similar_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     return neighbours.nearest_neighbours(table(spark, base_dir, "embeddings"), F.col("vec_id") % 50 == 0)
 
 
+def whitened_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every vector along the four directions in which they differ most, in unit variance."""
+    return whitening.whitened(table(spark, base_dir, "embeddings"), components=4)
+
+
 def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score every document for toxicity; a fifth of the labels is held out for tests."""
     documents = table(spark, base_dir, "documents")
