@@ -5,6 +5,8 @@ removal of accents (canonical decomposition, combining marks dropped). Spaces an
 all other characters still count. Spark has no built-in full case folding
 (``ß`` folds to ``ss``) nor decomposition, so the key is computed by a vectorised
 pandas UDF: one Arrow batch at a time, inside the tasks that hold the rows.
+
+Spellings of one name differ less: in case, in how accents are stored and in white space.
 """
 
 from __future__ import annotations
@@ -36,3 +38,15 @@ def _fold_series(values: pd.Series) -> pd.Series:
 def fold_key(name: Column) -> Column:
     """The comparison key of a name; null stays null."""
     return _fold_series(name)
+
+
+def tidy_text(value: str) -> str:
+    """Composed text without outer white space and with single spaces inside."""
+    return " ".join(unicodedata.normalize("NFC", value).split())
+
+
+@F.pandas_udf(T.StructType().add("tidy", T.StringType()).add("folded", T.StringType()))
+def tidied(values: pd.Series) -> pd.DataFrame:
+    """The tidied text, and the same in full case folding; both null for null."""
+    tidy = values.map(tidy_text, na_action="ignore")
+    return pd.DataFrame({"tidy": tidy, "folded": tidy.map(str.casefold, na_action="ignore")})

@@ -84,6 +84,20 @@ def publish(
     return name
 
 
+def publish_tables(tables: dict[str, DataFrame], root: str) -> str:
+    """Write several tables as one new version of ``root``; readers see all of them or none.
+
+    Each lies in ``<name>.parquet`` of the returned folder, so that the folder can be read like
+    the one that the tables came from.
+    """
+    root, name = root.rstrip("/"), _new_version()
+    for table, df in tables.items():
+        df.write.mode("errorifexists").parquet(f"{root}/versions/{name}/{table}.parquet")
+        spark = df.sparkSession
+    _commit(spark, root, name, name)
+    return f"{root}/versions/{name}"
+
+
 def version_path(spark: SparkSession, root: str, version: str) -> str:
     """Data folder of a committed version."""
     root = root.rstrip("/")
