@@ -11,9 +11,9 @@ import argparse
 import inspect
 import sys
 
-from shopvalue.plans import dashboard, estimates, integrity, publishing, reports, scoring, tags
+from shopvalue.plans import dashboard, estimates, finance, integrity, offers, publishing, reports, scoring, tags, upkeep
 
-MODULES = [scoring, reports, dashboard, tags, integrity, publishing, estimates]
+MODULES = [scoring, reports, dashboard, tags, integrity, publishing, estimates, finance, offers, upkeep]
 
 
 def jobs() -> dict:

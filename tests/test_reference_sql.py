@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same_rows, data_dir
-from shopvalue.plans import dashboard, integrity, publishing, reports, scoring, tags
+from shopvalue.plans import dashboard, finance, integrity, offers, publishing, reports, scoring, tags
 
 CASES = [
     (scoring.rfm_batch_run, scoring.RFM_BATCH_RUN_SQL),
@@ -61,6 +61,10 @@ CASES = [
     (tags.tag_segment_matrix, tags.TAG_SEGMENT_MATRIX_SQL),
     (tags.customer_profile, tags.CUSTOMER_PROFILE_SQL),
     (publishing.results_csv_write, publishing.RESULTS_CSV_WRITE_SQL),
+    (finance.sale_date_euro_revenue, finance.SALE_DATE_EURO_REVENUE_SQL),
+    (finance.product_price_history, finance.PRODUCT_PRICE_HISTORY_SQL),
+    (finance.revenue_cube, finance.REVENUE_CUBE_SQL),
+    (offers.bought_together, offers.BOUGHT_TOGETHER_SQL),
 ]
 
 
