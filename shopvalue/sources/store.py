@@ -84,18 +84,19 @@ def publish(
     return name
 
 
-def publish_tables(tables: dict[str, DataFrame], root: str) -> str:
+def publish_tables(tables: dict[str, DataFrame], root: str, version: str | None = None) -> str:
     """Write several tables as one new version of ``root``; readers see all of them or none.
 
     Each lies in ``<name>.parquet`` of the returned folder, so that the folder can be read like
     the one that the tables came from.
     """
-    root, name = root.rstrip("/"), _new_version()
+    root, name = root.rstrip("/"), version or _new_version()
+    folder = f"{name}.{uuid.uuid4().hex[:8]}"
     for table, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{root}/versions/{name}/{table}.parquet")
+        df.write.mode("errorifexists").parquet(f"{root}/versions/{folder}/{table}.parquet")
         spark = df.sparkSession
-    _commit(spark, root, name, name)
-    return f"{root}/versions/{name}"
+    _commit(spark, root, name, folder)
+    return f"{root}/versions/{folder}"
 
 
 def version_path(spark: SparkSession, root: str, version: str) -> str:

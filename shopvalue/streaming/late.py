@@ -1,11 +1,12 @@
 """Streaming detection of invoices landing behind the watermark.
 
 For each invoice, the watermark is the latest sale time among invoices that landed
-strictly earlier, minus a delay. Arrivals come in ``loaded_at`` order, so between
-micro-batches only three values need to be kept: the last arrival instant, the
-latest sale time of everything before that instant, and the latest sale time
-overall. They are published per epoch after the late invoices the epoch found, so a
-restarted stream resumes from the state of its last committed epoch.
+strictly earlier, minus a delay. The stream logs invoice headers; a refresh then judges all
+new ones together, so that neither the size of micro-batches nor the cut of an upload into
+files matters. Uploads come in ``loaded_at`` order, so between refreshes only three values
+need to be kept: the last arrival instant, the latest sale time of everything before that
+instant, and the latest sale time overall. They are published together with the late invoices
+that the refresh found, so a refresh stopped half-way is simply done again.
 
 The state values travel as exact text and microsecond counts, never as Python
 datetimes, so no time-zone conversion can shift them.
@@ -13,16 +14,15 @@ datetimes, so no time-zone conversion can shift them.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopvalue.operators.arrival import late_arrivals, prior_max
-from shopvalue.sources.store import committed, publish, read_all_published, read_published
+from shopvalue.session import materialize
+from shopvalue.sources.store import committed, current_version, publish, publish_tables, version_path
 from shopvalue.streaming.arrivals import ARRIVAL_SCHEMA
-from shopvalue.streaming.runner import epoch_name, read_arrivals, run_available
+from shopvalue.streaming.runner import epoch_name, read_arrivals, run_available, unread
 
 STATE_SCHEMA = "last_us long, before_last string, overall string"
 LATE_COLUMNS = ["invoice_no", "invoice_date", "loaded_at", "watermark"]
@@ -34,6 +34,7 @@ LATE_SCHEMA = T.StructType(
         T.StructField("watermark", T.TimestampNTZType()),
     ]
 )
+HEAD_SCHEMA = T.StructType([f for f in LATE_SCHEMA.fields if f.name != "watermark"])
 _NTZ_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
@@ -45,17 +46,10 @@ def _ntz(text: str | None) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
-def _state_before(spark: SparkSession, root: str, epoch_id: int):
-    names = [n for n in committed(spark, root) if n < epoch_name(epoch_id)]
-    if not names:
-        return None
-    return read_published(spark, root, version=names[-1]).first()
-
-
 def _late_with_state(heads: DataFrame, state, delay: str) -> DataFrame:
     if state is None or state["last_us"] is None:
         return late_arrivals(heads, delay)
-    # Rows at the previous batch's last instant see only what landed before that instant.
+    # Rows at the previous refresh's last instant see only what landed before that instant.
     at_last = F.unix_micros("loaded_at") == F.lit(state["last_us"])
     seen = F.when(at_last, _ntz(state["before_last"])).otherwise(_ntz(state["overall"]))
     prior = prior_max(heads, "loaded_at", "invoice_date", "__prior")
@@ -87,32 +81,32 @@ def _next_state(spark: SparkSession, heads: DataFrame, state) -> DataFrame:
     return spark.createDataFrame([(last, max(pick) if pick else None, max(tops) if tops else None)], STATE_SCHEMA)
 
 
-def late_invoice_handler(work_root: str, delay: str) -> Callable[[DataFrame, int], None]:
-    state_root = f"{work_root}/late_state"
-    late_root = f"{work_root}/late_invoices"
-
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        if epoch_name(epoch_id) in committed(spark, state_root):
-            return
-        heads = batch.where(~F.col("is_line")).select("invoice_no", "invoice_date", "loaded_at")
-        state = _state_before(spark, state_root, epoch_id)
-        publish(_late_with_state(heads, state, delay).select(*LATE_COLUMNS), late_root, version=epoch_name(epoch_id))
-        publish(_next_state(spark, heads, state), state_root, version=epoch_name(epoch_id))
-
-    return handle
+def _judge_new(spark: SparkSession, log_root: str, found_root: str, delay: str) -> None:
+    """Publish the late ones among the invoices logged since the last refresh."""
+    heads, last_epoch = unread(spark, log_root, found_root, HEAD_SCHEMA)
+    if heads is None:
+        return
+    version = current_version(spark, found_root)
+    state = spark.read.schema(STATE_SCHEMA).parquet(f"{version_path(spark, found_root, version)}/state.parquet").first() if version else None
+    heads = materialize(heads)
+    tables = {"late": _late_with_state(heads, state, delay).select(*LATE_COLUMNS), "state": _next_state(spark, heads, state)}
+    publish_tables(tables, found_root, last_epoch)
 
 
 def refresh_late_invoices(
     spark: SparkSession, landing_dir: str, work_root: str, delay: str = "1 day", files_per_batch: int = 100
 ) -> DataFrame:
     """Process new arrivals and return every late invoice found so far."""
+    log_root, found_root = f"{work_root}/late_heads", f"{work_root}/late_invoices"
+
+    def log(batch: DataFrame, epoch_id: int) -> None:
+        publish(batch.where(~F.col("is_line")).select(*HEAD_SCHEMA.names), log_root, version=epoch_name(epoch_id))
+
     stream = read_arrivals(spark, landing_dir, ARRIVAL_SCHEMA, files_per_batch)
-    run_available(stream, late_invoice_handler(work_root, delay), f"{work_root}/late_checkpoint", "append")
-    found = read_all_published(spark, f"{work_root}/late_invoices", schema=LATE_SCHEMA)
-    if found is None:
-        return spark.createDataFrame([], LATE_SCHEMA)
-    return found.select(*LATE_COLUMNS)
+    run_available(stream, log, f"{work_root}/late_checkpoint", "append")
+    _judge_new(spark, log_root, found_root, delay)
+    found = [f"{version_path(spark, found_root, v)}/late.parquet" for v in committed(spark, found_root)]
+    return spark.read.schema(LATE_SCHEMA).parquet(*found) if found else spark.createDataFrame([], LATE_SCHEMA)
 
 
 # Every invoice behind the one-day watermark, stated directly over the invoices table.

@@ -9,6 +9,10 @@ stopped half-way and started again neither skips nor repeats arrivals.
 Micro-batch output is published per epoch (see :mod:`shopvalue.sources.store`):
 a replayed epoch after a failure finds its name already committed, or writes it
 again under the same name, so the published log holds each epoch exactly once.
+
+Micro-batches may cut an upload of several files anywhere. Jobs whose result depends on the
+order of arrival therefore only log their batches, and judge all that is new in the log once
+the stream has stopped.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shopvalue.sources.store import committed, publish, version_path
+from shopvalue.sources.store import committed, current_version, publish, version_path
 
 EPOCH = "epoch"
 SNAPSHOTS = "compacted"
@@ -28,9 +32,7 @@ SNAPSHOTS = "compacted"
 def read_arrivals(spark: SparkSession, landing_dir: str, schema: StructType, files_per_batch: int = 100) -> DataFrame:
     """Stream of the Parquet files landing under ``landing_dir/*`` (oldest first).
 
-    A micro-batch takes up to ``files_per_batch`` arrival files. Every consumer is
-    correct for any split: rows inside a batch are ordered by their own stamps, and
-    batches follow arrival order.
+    A micro-batch takes up to ``files_per_batch`` arrival files; results don't depend on it.
     """
     return (
         spark.readStream.schema(schema)
@@ -52,6 +54,19 @@ def publish_epoch(root: str) -> Callable[[DataFrame, int], None]:
     return handle
 
 
+def unread(spark: SparkSession, log_root: str, done_root: str, schema: StructType) -> tuple[DataFrame | None, str]:
+    """All rows logged since the epoch that names the newest version of ``done_root``.
+
+    Also returns the name of the last epoch read, to commit what is made of them; None and an
+    empty name if nothing is new.
+    """
+    done = current_version(spark, done_root) or ""
+    new = [name for name in committed(spark, log_root) if name > done]
+    if not new:
+        return None, ""
+    return spark.read.schema(schema).parquet(*[version_path(spark, log_root, name) for name in new]), new[-1]
+
+
 def run_available(
     stream: DataFrame,
     handler: Callable[[DataFrame, int], None],

@@ -2,6 +2,7 @@
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 import shop_fixture as shop
@@ -81,6 +82,25 @@ def test_tag_requests_stream_equals_batch(spark):
     assert sorted_rows(got) == sorted_rows(add_tags(shop.tags(spark), requests))
 
 
+@pytest.mark.parametrize("files_per_batch", [1, 3, 100])
+def test_uploads_in_parts_with_overlapping_times(spark, files_per_batch):
+    """Rows of one upload are dealt over files at random, so batches cut across its times."""
+    i = shop.invoices(spark).withColumn("loaded_at", F.timestamp_seconds(F.lit(1325376000) + F.pmod(F.xxhash64("invoice_no"), F.lit(7)) * 60))
+    rows = invoice_arrival_rows(i, shop.order_items(spark))
+    requests = shop.tag_requests(spark, ["Zoo", "ZOO", "new", "Straße", "STRASSE", "NEW", "zoo", None, "vip"])
+    base = tempfile.mkdtemp(dir="/tmp")
+    middle = F.lit(1325376000 + 180)
+    for upload, early in enumerate((True, False)):
+        rows.where((F.unix_seconds("loaded_at") <= middle) == early).repartition(5).write.parquet(f"{base}/invoices/{upload}")
+        late = refresh_late_invoices(spark, f"{base}/invoices", base, files_per_batch=files_per_batch)
+        requests.where((F.col("request_id") <= 5) == early).repartition(4).write.parquet(f"{base}/requests/{upload}")
+        grown = refresh_tags(spark, f"{base}/requests", shop.tags(spark), base, files_per_batch=files_per_batch)
+    assert sorted_rows(late) == sorted_rows(late_arrivals(i)) != []
+    assert sorted_rows(grown) == sorted_rows(add_tags(shop.tags(spark), requests))
+    assert sorted_rows(refresh_late_invoices(spark, f"{base}/invoices", base)) == sorted_rows(late)
+    assert sorted_rows(refresh_tags(spark, f"{base}/requests", shop.tags(spark), base)) == sorted_rows(grown)
+
+
 def test_compacted_log_reads_like_the_full_log(spark):
     from shopvalue.sources.store import publish
     from shopvalue.streaming.runner import compact_updates, epoch_name, latest_rows
