@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopvalue.operators.ranking import global_rank, group_rank, join_null_safe
+from shopvalue.operators.ranking import global_rank, group_rank, join_null_safe, sent_if_few
 
 QUINTILES = 5
 
@@ -154,7 +154,7 @@ def grouped_quantile_bin(
         hi = F.element_at(x, (p + 2).cast("long"))
         scaled.append(F.lit(q) * lo + F.when(m > 0, m * (hi - lo)).otherwise(F.lit(0)))
     edges = stats.select(*group_cols, *[e.alias(f"__e{j}") for j, e in enumerate(scaled)])
-    joined = join_null_safe(df, edges, group_cols, "left")
+    joined = join_null_safe(df, sent_if_few(edges), group_cols, "left")
     value = F.lit(q) * F.col(value_col)
     total = F.lit(0)
     for k in range(1, q):

@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopvalue.session import materialize
+
 # Ship this module's code with the pandas function, so workers need no installed package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -79,7 +81,8 @@ def heavy_hitters(df: DataFrame, item_col: str, share: float = 0.01, slack: floa
     """
     k = int(1 / slack)
     summaries = df.select(F.col(item_col).alias("item")).mapInPandas(_summaries(k), SUMMARY_SCHEMA)
-    merged = summaries.groupBy("item").agg(F.sum("count").alias("count"), F.sum("total").alias("total"))
+    # Both the total and the items come from these few rows, so the data are read once.
+    merged = materialize(summaries.groupBy("item").agg(F.sum("count").alias("count"), F.sum("total").alias("total")))
     n = merged.where(F.col("item").isNull()).agg(F.sum("total")).scalar()
     threshold = (F.lit(share - slack) * n).cast("double")
     return merged.where(F.col("item").isNotNull() & (F.col("count") >= threshold)).select(

@@ -86,6 +86,15 @@ def invoice_spend(order_items: DataFrame) -> DataFrame:
     return order_items.groupBy("invoice_no").agg(F.sum("line_total").alias("amount"))
 
 
+def one_line_per_invoice(order_items: DataFrame) -> DataFrame:
+    """Lines merged to one per invoice, ``line_total`` being their sum.
+
+    Sums over invoices or buyers come out the same, so a job that needs several of them
+    aggregates the line table once.
+    """
+    return order_items.groupBy("invoice_no").agg(F.sum("line_total").alias("line_total"))
+
+
 def customer_spend(customers: DataFrame, invoices: DataFrame, order_items: DataFrame) -> DataFrame:
     """Per customer over the spend join: country, total_spent and num_orders.
 

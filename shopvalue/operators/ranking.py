@@ -26,6 +26,9 @@ from shopvalue.session import materialize
 
 ROWS_PER_PARTITION = 1_000_000
 
+# Groups whose statistics every task may hold: some 10 MB.
+GROUPS_SENT = 100_000
+
 _PART = "__rank_part"
 _POS = "__rank_pos"
 
@@ -88,12 +91,22 @@ def group_rank(
         F.min("__global_rank").alias("__first_rank"),
         F.count(F.lit(1)).alias(size_col),
     )
-    joined = join_null_safe(ranked, stats, group_by)
+    joined = join_null_safe(ranked, sent_if_few(stats), group_by)
     return joined.withColumn(rank_col, F.col("__global_rank") - F.col("__first_rank") + 1).drop(
         "__global_rank", "__first_rank"
     )
 
 
+def sent_if_few(groups: DataFrame) -> DataFrame:
+    """One row per group, marked for broadcast if there are at most ``GROUPS_SENT``.
+
+    One country or month may hold most rows, which a join by key would send to one task.
+    Beyond that number of groups the join shuffles, and adaptive execution splits hot keys.
+    """
+    groups = materialize(groups)
+    return F.broadcast(groups) if groups.count() <= GROUPS_SENT else groups
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where null matches null (a null country is one group)."""
     renamed = right

@@ -17,7 +17,9 @@ from shopvalue.operators.lines import (
     customer_spend,
     known_invoices,
     mean_invoice_total,
+    one_line_per_invoice,
 )
+from shopvalue.session import materialize
 
 
 def _lines_since(customers: DataFrame, invoices: DataFrame, order_items: DataFrame, since: str) -> DataFrame:
@@ -146,13 +148,15 @@ def product_line_counts(
 
 def above_average_customers(customers: DataFrame, invoices: DataFrame, order_items: DataFrame) -> DataFrame:
     """Customers whose total spend exceeds the mean invoice total, largest first."""
-    return spenders_above_mean_invoice(customer_spend(customers, invoices, order_items), order_items)
+    merged = materialize(one_line_per_invoice(order_items))
+    return spenders_above_mean_invoice(customer_spend(customers, invoices, merged), merged)
 
 
 def above_average_buyers(invoices: DataFrame, order_items: DataFrame) -> DataFrame:
     """Invoice buyer ids (guests as one null id) spending above the mean invoice total."""
-    spend = buyer_spend(invoices, order_items)
-    keep = above_mean_invoice("total", mean_invoice_total(order_items))
+    merged = materialize(one_line_per_invoice(order_items))
+    spend = buyer_spend(invoices, merged)
+    keep = above_mean_invoice("total", mean_invoice_total(merged))
     return spend.where(keep).orderBy(F.col("total").desc(), F.col("customer_id").asc_nulls_first())
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopvalue.operators import reports as rep
-from shopvalue.operators.lines import customer_spend
+from shopvalue.operators.lines import customer_spend, one_line_per_invoice
 from shopvalue.operators import view as rfm_view
 from shopvalue.session import materialize, published_path
 from shopvalue.sources.results import stored_segments
@@ -255,21 +255,22 @@ def advanced_report_script(
 ) -> DataFrame:
     """Run and publish five reports, the view, fixed-band scores and the refreshed scores.
 
-    The per-customer spend and the RFM view are each computed once and feed every report
-    that reads them. Each report is a published table ``<report_root>/<name>``; the
+    Lines are summed per invoice once; the per-customer spend and the RFM view that follow
+    from it feed every report that reads them. Each report is a published table ``<report_root>/<name>``; the
     refreshed scored customers replace the table at ``table_root``, as in
     ``refresh_recency_scores``. Returns one row per step with the number of rows it published.
     """
     shop = Shop(spark, base_dir)
     c, i, items = shop.customers, shop.invoices, shop.order_items
-    spend = materialize(customer_spend(c, i, items))
-    view = materialize(rfm_view.customer_rfm_view(c, i, items))
+    merged = materialize(one_line_per_invoice(items))
+    spend = materialize(customer_spend(c, i, merged))
+    view = materialize(rfm_view.customer_rfm_view(c, i, merged))
     rfm_view.register_rfm_sql(spark, view)
     reports = {
         "top_customers": rep.top_spenders(spend),
         "country_revenue": rep.revenue_by_country(spend),
         "top_products": rep.top_products(c, i, items),
-        "above_average_customers": rep.spenders_above_mean_invoice(spend, items),
+        "above_average_customers": rep.spenders_above_mean_invoice(spend, merged),
         "ranked_customers": rep.rank_spenders(spend),
         "customer_rfm_view": view,
         "threshold_scores": rfm_view.threshold_scores(view),

@@ -618,21 +618,18 @@ def segment_product_mix(spark: SparkSession, base_dir: str, k: int = 5) -> DataF
         .groupBy("customer_id", "product_name")
         .agg(F.sum("lines").alias("lines"))
     )
-    per_segment = (
+    per_segment = materialize(
         per_customer.join(segments, "customer_id")
         .groupBy("segment", "product_name")
         .agg(F.sum("lines").cast("long").alias("lines"))
     )
-    in_segment = Window.partitionBy("segment")
-    order = in_segment.orderBy(F.col("lines").desc(), F.col("product_name").asc())
-    ranked = per_segment.select(
-        "segment",
-        F.row_number().over(order).cast("int").alias("rank"),
-        "product_name",
-        "lines",
-        (F.col("lines") * 100.0 / F.sum("lines").over(in_segment)).alias("share"),
+    # Tasks pass on only the first k products of each segment.
+    order = Window.partitionBy("segment").orderBy(F.col("lines").desc(), F.col("product_name").asc())
+    top = per_segment.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
+    totals = per_segment.groupBy("segment").agg(F.sum("lines").alias("total"))
+    return top.join(totals, "segment").select(
+        "segment", "rank", "product_name", "lines", (F.col("lines") * 100.0 / F.col("total")).alias("share")
     )
-    return ranked.where(F.col("rank") <= k)
 
 
 SEGMENT_PRODUCT_MIX_SQL = f"""

@@ -47,7 +47,17 @@ RESULTS_TABLE_SCHEMA = T.StructType(
     ]
 )
 
-CSV_OPTIONS = {"header": "true", "encoding": "UTF-8"}
+# Any text comes back as it was: quotes, line breaks, outer spaces, empty and null.
+CSV_OPTIONS = {
+    "header": "true",
+    "encoding": "UTF-8",
+    "escape": '"',
+    "nullValue": "\\N",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": "", "multiLine": "true", "enforceSchema": "false"}
 
 
 def results_table_rows(scored: DataFrame) -> DataFrame:
@@ -86,9 +96,9 @@ def stored_segments(given: DataFrame, table_root: str | None) -> DataFrame:
 
 def write_results_csv(scored: DataFrame, export_root: str) -> str:
     """Replace the CSV export: a header and the nine result columns in fixed order."""
-    return publish(scored.select(*RESULT_COLUMNS), export_root, "csv", CSV_OPTIONS)
+    return publish(scored.select(*RESULT_COLUMNS), export_root, "csv", CSV_WRITE_OPTIONS)
 
 
 def read_results_csv(spark: SparkSession, export_root: str, schema: T.StructType = RESULTS_CSV_SCHEMA) -> DataFrame:
     """The current CSV export, read with a fixed schema (no type inference)."""
-    return read_published(spark, export_root, "csv", schema, {**CSV_OPTIONS, "enforceSchema": "false"})
+    return read_published(spark, export_root, "csv", schema, CSV_READ_OPTIONS)

@@ -124,3 +124,11 @@ def test_quarantined_rows_keep_types_nulls_and_microseconds(spark):
         ("z", "Y", None, 1, 1, "null_measure"),
         ("z", "Y", None, 1, 1, "unknown_invoice"),
     ]
+
+
+def test_rows_that_share_a_key(spark):
+    rows = [(1, "a", 1), (1, "a", 2), (1, None, 3), (1, None, 3), (2, "a", 5), (None, "b", 6)]
+    df = spark.createDataFrame(rows, "k int, name string, v int")
+    assert sorted(r.v for r in integrity.key_violations(df, ["k", "name"]).collect()) == [1, 2, 3, 3]
+    assert integrity.key_violations(df, ["v"]).select("k").distinct().count() == 1
+    assert integrity.key_violations(df.limit(0), ["k"]).count() == 0

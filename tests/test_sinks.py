@@ -57,6 +57,15 @@ def test_csv_export_header_and_round_trip(spark):
     assert header == ",".join(RESULT_COLUMNS)
 
 
+def test_csv_export_keeps_any_text(spark):
+    root = tempfile.mkdtemp(dir="/tmp") + "/export"
+    # Made-up labels that plain CSV would change.
+    texts = [" padded ", "", None, "two\nlines", 'a "quoted", b', "back\\slash\\", "\\N ", "null", "\t", "'", "é,;", '"', "cr\r\n"]
+    rows = [(i, 1, 1, None if i == 3 else 0.1 + i, 1, 1, 1, "111", text) for i, text in enumerate(texts)]
+    write_results_csv(scored(spark, rows).repartition(3), root)
+    assert sorted(map(tuple, read_results_csv(spark, root).collect())) == rows
+
+
 def test_range_predicates_tile_the_domain():
     preds = range_predicates("invoice_date", [dt.datetime(2011, 1, 1), dt.datetime(2010, 1, 1)])
     assert preds == [
