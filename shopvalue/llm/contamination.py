@@ -3,19 +3,20 @@
 Texts are cut into half-overlapping passages of ``PASSAGE_WORDS`` words, as TF-IDF vectors
 over the words of the benchmark; words in more than ``COMMON_SHARE`` of all documents
 count nothing. Items longer than a passage are cut in the same way, as a passage that
-holds only a small part of a long item is not similar to the whole. Comparing every
-passage with every part in thousands of dimensions would be slow, so a randomised SVD
-first finds a space of few dimensions:
-
-1. tasks multiply their passages with a random matrix and back, and the sums of all tasks
-   span the main directions of the corpus;
-2. the vectors of the parts are added, so that the space holds each of them.
-
-In this space one small matrix product per batch gives the cosines of passages and parts.
-Passages that reach ``LEAST_COSINE`` are candidates for the whole item. So are those that
-hold ``LEAST_HELD`` of a part's telling words by squared weight, whatever else they hold:
-of a copied part, one of two neighbouring passages always does. Passages whose telling
-words can't add up to either with any part are left out before. A candidate is a match if the longest
+holds only a small part of a long item is not similar to the whole.
+
+A paraphrase may use other words for the same things. Which words go together is learned from
+the corpus by a randomised SVD: tasks multiply their passages with a random matrix and back,
+and the sums of all tasks give the ``CORPUS_DIMENSIONS`` main directions, or half as many as
+there are telling words if that is less. In this latent space a part also resembles passages
+that hold the usual companions of its words. Parts of which less than ``LEAST_KEPT`` lies in the
+space are too rare for that and are compared by their own words alone.
+
+Passages that reach ``LEAST_COSINE`` with a part, in the latent space or by its own words, are
+candidates for the whole item. So are those that hold ``LEAST_HELD`` of a part's telling words
+by squared weight, whatever else they hold: of a copied part, one of two neighbouring
+passages always does. Passages whose words can't add up to any of these with any part are
+left out before. A candidate is a match if the longest
 common subsequence of words covers ``LEAST_COVERED`` of the item, within a stretch not much
 longer than the item, and if the stretch also holds half of the item's answer: the words
 of the column ``answer``, or else the item's rarest words.
@@ -44,6 +45,7 @@ PARTS_AT_ONCE = 1000
 PART_CHARACTERS = 1_000_000
 LEAST_COSINE = 0.45
 LEAST_HELD = 0.5
+LEAST_KEPT = 0.5
 LEAST_COVERED = 0.75
 ANSWER_WORDS = 4
 # The rarest words of every part count, however common they are.
@@ -79,6 +81,19 @@ def common_subsequence(one: list, other: list) -> int:
     return len(one) - row.bit_count()
 
 
+def main_directions(spread: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """The main right singular vectors of a matrix A, from a random ``spread`` and A'A times it.
+
+    This truncated SVD of a matrix too large to hold needs one pass over its rows.
+    """
+    shift = np.finfo(np.float32).eps * max(np.linalg.norm(sums), 1e-12)
+    sums = sums + shift * spread
+    inner = spread.T @ sums
+    lower = np.linalg.cholesky((inner + inner.T) / 2 + shift * np.eye(len(inner)))
+    vectors, values, _ = np.linalg.svd(np.linalg.solve(lower, sums.T).T, full_matrices=False)
+    return vectors[:, values**2 > 100 * shift]
+
+
 class Items:
     """Benchmark items with the weights of their words and a space to compare in."""
 
@@ -89,7 +104,7 @@ class Items:
         self.item, self.parts = np.array([n for n, _ in cut]), [part for _, part in cut]
         self.number = {w: n for n, w in enumerate(sorted({w for own in self.words for w in own}))}
         self.weight = np.ones(len(self.number))
-        self.basis = self.latent = self.most = self.lengths = None
+        self.onto = self.latent = self.most = self.lengths = None
 
     def weigh(self, frequency: np.ndarray, documents: int) -> None:
         """Set the weights from the number of documents with each word."""
@@ -155,22 +170,34 @@ class Items:
         return np.random.default_rng(0).standard_normal((len(self.number), CORPUS_DIMENSIONS), dtype=np.float32)
 
     def span(self, corpus: np.ndarray) -> None:
-        """Set the space from the parts and the corpus sums."""
+        """Set the latent space from the corpus sums, and what the parts are in it."""
         own = self.matrix()
-        self.basis = np.linalg.qr(np.concatenate([own.T, corpus], axis=1))[0].astype(np.float32)
-        self.latent = (own @ self.basis).astype(np.float32)
-        self.most = own.max(axis=0)
+        directions = main_directions(self.random().astype(np.float64), corpus.astype(np.float64))
+        directions = directions[:, : max(1, np.count_nonzero(self.weight) // 2)]
+        latent = own @ directions
+        kept = np.sqrt((latent * latent).sum(axis=1))
+        latent *= np.where(kept >= LEAST_KEPT, 1 / np.maximum(kept, LEAST_KEPT), 0)[:, None]
+        self.onto = np.concatenate([own.T, directions], axis=1).astype(np.float32)
+        self.latent = latent.astype(np.float32)
+        self.most = own.max(axis=0), (latent @ directions.T).max(axis=0, initial=0)
 
     def promising(self, row: np.ndarray, word: np.ndarray, value: np.ndarray) -> np.ndarray:
         """Which passages could reach the least cosine with some part, or hold enough of it."""
-        similar = np.bincount(row, value * self.most[word]) >= LEAST_COSINE - 1e-3
-        return similar | (np.bincount(row, self.most[word] ** 2) >= LEAST_HELD - 1e-3)
+        similar = np.bincount(row, self.most[0][word] ** 2) >= LEAST_HELD - 1e-3
+        for most in self.most:
+            similar |= np.bincount(row, value * most[word]) >= LEAST_COSINE - 1e-3
+        return similar
+
+    def cosines(self, projected: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Of passages and parts: by their own words, and in the latent space."""
+        plain, latent = np.split(projected, [len(self.parts)], axis=1)
+        return plain, latent @ self.latent.T
 
-    def candidates(self, near: np.ndarray, size: np.ndarray) -> Iterator[tuple[int, int]]:
+    def candidates(self, plain: np.ndarray, latent: np.ndarray, size: np.ndarray) -> Iterator[tuple[int, int]]:
         """Passages and parts to compare word by word, from their cosines and the passages' lengths."""
         # The cosine times both lengths is the sum of the squared weights of common words.
-        held = near * size[:, None].astype(near.dtype) >= (LEAST_HELD - 1e-3) * self.lengths.astype(near.dtype)
-        return zip(*np.nonzero(held | (near >= LEAST_COSINE)), strict=True)
+        held = plain * size[:, None].astype(plain.dtype) >= (LEAST_HELD - 1e-3) * self.lengths.astype(plain.dtype)
+        return zip(*np.nonzero(held | (np.maximum(plain, latent) >= LEAST_COSINE)), strict=True)
 
     def match(self, item: int, words: list[bytes], passage: int) -> tuple[float, int, int] | None:
         """How much of an item the text around a passage covers, and where."""
@@ -256,14 +283,14 @@ def _search(texts: DataFrame, items: Items) -> DataFrame:
             good = items.promising(row, word, value)
             text, place, size, kept = text[good], place[good], size[good], good[row]
             row = np.cumsum(good)[row[kept]] - 1
-            passages = items.project(row, word[kept], value[kept], items.basis)
+            passages = items.project(row, word[kept], value[kept], items.onto)
             for start in range(0, len(passages), 8192):
-                near = passages[start : start + 8192] @ items.latent.T
+                plain, latent = items.cosines(passages[start : start + 8192])
                 # One try per passage and item, with the cosine of the most similar part.
                 tries: dict[tuple[int, int], float] = {}
-                for at, part in items.candidates(near, size[start : start + 8192]):
+                for at, part in items.candidates(plain, latent, size[start : start + 8192]):
                     pair = (start + int(at), int(items.item[part]))
-                    tries[pair] = max(tries.get(pair, 0.0), float(near[at, part]))
+                    tries[pair] = max(tries.get(pair, 0.0), float(plain[at, part]), float(latent[at, part]))
                 for (at, item), cosine in tries.items():
                     key = (int(text[at]), item)
                     if best.get(key, (0,))[0] < 1 and (found := items.match(item, texts[key[0]], int(place[at]))):

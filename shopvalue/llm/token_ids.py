@@ -7,7 +7,7 @@ words that it has met and asks the tokenizer only for new ones.
 
 A space between two other characters always starts a new word for these tokenizers.
 Texts with longer runs of white space, where the cut depends on what follows the run,
-go through the tokenizer whole.
+go through the tokenizer whole, as do texts that spell out one of its special tokens.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ import numpy as np
 ID_TYPE = np.dtype("<u2")
 # Words kept per worker (about 130 bytes each) before the store starts afresh.
 WORDS_KEPT = 1_000_000
-_RUN = re.compile(r"\s\s")
 # How this family of tokenizers cuts a text into words.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -74,14 +73,15 @@ class WordIds:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._tokenizer.encode_special_tokens = True
+        special = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._whole = re.compile("|".join([r"\s\s", *special])).search
         if self._tokenizer.get_vocab_size() > 1 << 16:
             raise ValueError("token ids must fit 16 bits")
         self._words = _Words(self._tokenizer)
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text``, two bytes each."""
-        if _RUN.search(text):
+        if self._whole(text):
             ids = self._tokenizer.encode(text, add_special_tokens=False).ids
             return np.array(ids, dtype=ID_TYPE).tobytes()
         first, *rest = text.split(" ")

@@ -2,9 +2,11 @@
 
 import random
 
+import numpy as np
 import pytest
 
-from shopvalue.llm.contamination import common_subsequence, contaminated
+from shopvalue.llm import contamination
+from shopvalue.llm.contamination import common_subsequence, contaminated, main_directions
 
 
 def table(one, other):
@@ -105,3 +107,33 @@ def test_empty_tables(spark):
     items = spark.createDataFrame([(1, "some text")], "item_id int, text string")
     assert contaminated(documents, items.limit(0)).count() == 0
     assert contaminated(documents.limit(0), items).count() == 0
+
+
+def test_main_directions_of_a_tall_matrix():
+    rng = np.random.default_rng(3)
+    a = rng.standard_normal((900, 12)) * 0.7 ** np.arange(12) @ rng.standard_normal((12, 300))
+    spread = rng.standard_normal((300, 40))
+    found = main_directions(spread, a.T @ (a @ spread))
+    true = np.linalg.svd(a)[2][:12].T
+    assert np.allclose(found.T @ found, np.eye(found.shape[1]), atol=1e-6)
+    assert np.allclose(found[:, :8] @ (found[:, :8].T @ true[:, :8]), true[:, :8], atol=1e-3)
+
+
+@pytest.mark.parametrize("learned", [True, False])
+def test_paraphrase_in_words_that_the_corpus_uses_together(spark, monkeypatch, learned):
+    """Made-up synonyms: every telling word of one item has a companion in the other."""
+    if not learned:
+        monkeypatch.setattr(contamination, "main_directions", lambda spread, sums: np.zeros((len(spread), 0)))
+    rng = random.Random(14)
+    letters = lambda n: "".join(rng.choices("abcdefghiklmnoprstuv", k=n))
+    common, names, others = [letters(4) for _ in range(40)], [letters(9) for _ in range(6)], [letters(9) for _ in range(6)]
+    frame = rng.sample(common, 22)
+    put = lambda words: " ".join(w for n, word in enumerate(frame) for w in ([words[n // 3], word] if n % 3 == 0 and n < 18 else [word]))
+    docs = [(n, " ".join(rng.choices(common, k=60))) for n in range(3000)]
+    # Pairs of companions, in passages of their own.
+    docs += [(n, " ".join([names[n % 6], others[n % 6], *rng.choices(common, k=20)])) for n in range(3000, 3120)]
+    docs += [(9000, f"{docs[0][1]} {put(others)} {docs[1][1]}")]
+    documents = spark.createDataFrame(docs, "doc_id long, text string")
+    known = [(1, put(names), " ".join(frame[:4])), (2, " ".join([*others, *rng.choices(common, k=20)]), None)]
+    found = contaminated(documents, spark.createDataFrame(known, "item_id int, text string, answer string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found if r.item_id == 1} == ({(9000, 1)} if learned else set())

@@ -22,12 +22,13 @@ TEXTS = [
     "<|endoftext|> is text",
     "word, word. word! 'word' word's word,word 1word1 _word_ word",
     "naïve " * 50 + "\n" + "x" * 300,
+    "<|endoftext|>",
+    "an <|endoftext|> inside, <|endoftext and a| broken one|>",
 ]
 
 
 def test_ids_equal_the_tokenizers_own():
     plain = Tokenizer.from_file(TOKENIZER)
-    plain.encode_special_tokens = True
     encode = word_ids(TOKENIZER).encode
     rng = random.Random(1)
     pool = ["a", "B", "é", " ", " ", "  ", "\n", ".", ",", "'s", "'", "1", "²", "_", " ", "́", "\x1d", "the", "ing", "好"]
@@ -43,7 +44,6 @@ def test_pieces_and_sequences(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, length int")
     found = pack(token_pieces(docs, TOKENIZER, length=64, with_ids=True), length=64, shard_pieces=100).collect()
     plain = Tokenizer.from_file(TOKENIZER)
-    plain.encode_special_tokens = True
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
     for r in found:
         by_doc[r.doc_id].append(r)
