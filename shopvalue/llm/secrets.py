@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopvalue.llm.spans import spans
+from shopvalue.llm.spans import in_parts, spans, with_value
 from shopvalue.llm.storage import stored
 
 SCOPE = 200
@@ -168,29 +168,38 @@ def masked(documents: DataFrame, found: DataFrame) -> DataFrame:
     """
     hits = (
         found.where(F.size("plain") + F.size("linked") > 0)
-        .select(
-            F.col("doc_id").alias("its_doc"),
-            F.col("text_hash").alias("its_hash"),
-            F.array_sort(F.concat("plain", "linked")).alias("hits"),
-        )
-        .dropDuplicates(["its_doc", "its_hash"])
+        .select("doc_id", "text_hash", F.array_sort(F.concat("plain", "linked")).alias("hits"))
+        .dropDuplicates(["doc_id", "text_hash"])
     )
-    own = documents["doc_id"].eqNullSafe(F.col("its_doc")) & (F.xxhash64(documents["text"]) == F.col("its_hash"))
-    text = documents["text"]
-    start = F.struct(F.lit("").alias("done"), F.lit(0).cast("long").alias("at"))
-
-    def step(state: Column, hit: Column) -> Column:
-        before = text.substr((state["at"] + 1).cast("int"), F.greatest(hit["start"] - state["at"], F.lit(0)).cast("int"))
-        mark = F.when(hit["start"] >= state["at"], F.concat(F.lit("["), hit["kind"], F.lit("]"))).otherwise("")
-        return F.struct(
-            F.concat(state["done"], before, mark).alias("done"), F.greatest(hit["end"], state["at"]).alias("at")
-        )
+    # All columns of the documents stay together, so none can be mistaken for one of the hits.
+    rows = documents.select(F.struct(*[documents[c] for c in documents.columns]).alias("document"))
+    hits = stored(hits, "secrets")
+    text, zero = F.col("document.text"), F.lit(0).cast("long")
+    own = F.col("document.doc_id").eqNullSafe(hits["doc_id"]) & (F.xxhash64(text) == hits["text_hash"])
+
+    def piece(of: Column, start: Column, end: Column) -> Column:
+        return of.substr((start + 1).cast("int"), F.greatest(end - start, zero).cast("int"))
+
+    def state(done: Column, at: Column) -> Column:
+        return F.struct(done.alias("done"), at.alias("at"))
+
+    def mask_part(whole: Column, part: Column) -> Column:
+        """Mask a part of the hits in the stretch of text that they reach, counted from its start."""
+        begin = whole["at"]
+        stretch = piece(text, begin, F.array_max(F.transform(part, lambda hit: hit["end"])))
+
+        def mask(local: Column, hit: Column) -> Column:
+            start, end = hit["start"] - begin, hit["end"] - begin
+            mark = F.when(start >= local["at"], F.concat(F.lit("["), hit["kind"], F.lit("]"))).otherwise("")
+            return state(F.concat(local["done"], piece(local["text"], local["at"], start), mark), F.greatest(end, local["at"])).withField(
+                "text", local["text"]
+            )
+
+        masked_part = F.aggregate(part, state(F.lit(""), zero).withField("text", stretch), mask)
+        return with_value(masked_part, lambda new: state(F.concat(whole["done"], new["done"]), begin + new["at"]))
 
     whole = F.aggregate(
-        "hits", start, step, lambda s: F.concat(s["done"], text.substr((s["at"] + 1).cast("int"), F.length(text)))
-    )
-    columns = [documents[c] for c in documents.columns if c != "text"]
-    result = documents.join(stored(hits, "secrets"), own, "left").select(
-        *columns, F.when(F.col("hits").isNull(), text).otherwise(whole).alias("text")
+        in_parts(F.col("hits")), state(F.lit(""), zero), mask_part, lambda s: F.concat(s["done"], piece(text, s["at"], F.length(text)))
     )
-    return result.select(*documents.columns)
+    new = F.when(hits["hits"].isNotNull(), whole).otherwise(text)
+    return rows.join(hits, own, "left").select(F.col("document").withField("text", new).alias("document")).select("document.*")

@@ -26,6 +26,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopvalue.llm.storage import stored
+
 # Labelled texts of each kind to learn from, at most.
 MOST_TOXIC = 3000
 MOST_ORDINARY = 6000
@@ -58,10 +60,12 @@ def _joined(stems: list[str], most_bytes: int) -> str:
     return "".join(reversed(chosen))
 
 
-def dictionaries(toxic: list[str], ordinary: list[str]) -> tuple[bytes, bytes]:
-    """The contents of the toxic and of the ordinary dictionary."""
-    counts = [Counter(s for text in texts for s in _stems(text)) for texts in (toxic, ordinary)]
-    sizes = [len(toxic), len(ordinary)]
+def dictionaries(counts: tuple[Counter, Counter], sizes: list[int]) -> tuple[bytes, bytes]:
+    """The contents of the toxic and of the ordinary dictionary.
+
+    ``counts`` says in how many toxic and ordinary texts each stem occurs, ``sizes`` how many
+    texts there are.
+    """
 
     def telling(own: int) -> list[str]:
         def odds(stem: str) -> float:
@@ -121,9 +125,8 @@ class Model:
         counts = [math.log1p((saved >= s).sum()) for s in SAVINGS]
         return [*np.minimum(saved[[-1, max(-2, -len(saved))]], 20), *counts, saved.mean(), math.log1p(len(saved))]
 
-    def fit(self, texts: list[str], labels: np.ndarray, odds: float) -> None:
-        """Logistic regression; ``odds`` of toxic texts in all data, whatever ``texts`` hold."""
-        found = np.array([self.features(t) for t in texts])
+    def fit(self, found: np.ndarray, labels: np.ndarray, odds: float) -> None:
+        """Logistic regression on features; ``odds`` of toxic texts in all data, whatever ``labels`` hold."""
         self.centre, self.spread = found.mean(axis=0), found.std(axis=0) + 1e-9
         x = np.c_[np.ones(len(found)), (found - self.centre) / self.spread]
         weight = np.where(labels == 1, odds * (labels == 0).sum() / max(1, (labels == 1).sum()), 1.0)
@@ -152,22 +155,40 @@ def train(documents: DataFrame, labels: DataFrame, usable: Column) -> Model:
     model scores everything 0.
     """
     known = labels.where(usable & F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", "toxic")
-    sizes = dict(known.groupBy("toxic").count().collect())
+    texts = documents.select(documents["doc_id"].alias("doc_id"), documents["text"].alias("text")).where("text IS NOT NULL")
+    sizes = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
     order = [F.xxhash64("doc_id"), "doc_id"]
-    chosen = known.where("toxic = 1").orderBy(*order).limit(MOST_TOXIC)
-    chosen = chosen.union(known.where("toxic = 0").orderBy(*order).limit(MOST_ORDINARY))
-    texts = documents.select(documents["doc_id"].alias("doc_id"), documents["text"].alias("text"))
-    # The chosen ids are few by their limits, whatever the size of the tables.
-    sample = texts.where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id").toPandas()
-    sample = sample.sort_values(["doc_id", "text"], ignore_index=True)
-    kinds = [sample[sample["toxic"] == k]["text"].tolist() for k in (1, 0)]
-    if min(map(len, kinds)) < 2:
-        return Model(b"", b"")
+    chosen = [known.where(F.col("toxic") == k).orderBy(*order).limit(most) for k, most in ((1, MOST_TOXIC), (0, MOST_ORDINARY))]
+    # The chosen ids are few by their limits, whatever the size of the tables. Texts stay in
+    # tasks; only counts and features reach the driver.
+    sample = stored(texts.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id"), "labelled-texts")
     # Every third text is kept for the weights.
-    rest = [[t for n, t in enumerate(texts) if n % 3] for texts in kinds]
-    kept = [texts[::3] for texts in kinds]
-    model = Model(*dictionaries(*rest))
-    model.fit(kept[0] + kept[1], np.repeat([1, 0], [len(k) for k in kept]), sizes[1] / sizes[0])
+    kept = F.pmod(F.xxhash64("doc_id", F.lit("weights")), F.lit(3)) == 0
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for toxic, own in batch.groupby("toxic"):
+                found = Counter(s for text in own["text"] for s in _stems(text))
+                yield pd.DataFrame({"stem": [None, *found], "toxic": toxic, "texts": [len(own), *found.values()]})
+
+    stems = sample.where(~kept).mapInPandas(count, "stem string, toxic int, texts long").groupBy("stem", "toxic").agg(F.sum("texts").alias("texts"))
+    counts, learned = (Counter(), Counter()), [0, 0]
+    for stem, toxic, n in stems.where("texts > 1 OR stem IS NULL").collect():  # what occurs once tells nothing
+        if stem is None:
+            learned[1 - toxic] = n
+        else:
+            counts[1 - toxic][stem] = n
+    model = Model(*dictionaries(counts, learned)) if min(learned) else Model(b"", b"")
+
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"toxic": batch["toxic"], "features": [model.features(t) for t in batch["text"]]})
+
+    rows = sample.where(kept).mapInPandas(measure, "toxic int, features array<double>").collect() if min(learned) else []
+    rows.sort()  # whatever the order of tasks, sums come out the same
+    labels_of_rows = np.array([r.toxic for r in rows])
+    if len(set(labels_of_rows)) == 2:
+        model.fit(np.array([r.features for r in rows]), labels_of_rows, sizes[1] / sizes[0])
     return model
 
 

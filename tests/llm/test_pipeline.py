@@ -39,3 +39,23 @@ def test_every_stage_takes_effect_and_keeps_clean_documents(spark, tmp_path):
     packed = p.run(spark, str(tmp_path))
     assert {r.doc_id for r in packed.collect()} == ids[3]
     assert packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 2048").count() == 0
+
+
+def test_odd_tables(spark, tmp_path):
+    """Repeated rows, missing ids and texts, and columns named like those that stages make."""
+    rows = [(1, "one text of a few words", 7.5, "a"), (1, "one text of a few words", 7.5, "a"), (2, None, 1.0, None), (None, "lost", 0.0, "b")]
+    rows += [(3, "one text of a few words", 2.0, "c"), (4, 'my secret = "made-up-for-this-test"', 3.0, "d")]
+    names = "doc_id long, text string, score double, hits string"
+    docs = spark.createDataFrame(rows, names)
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, "never in any of them")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for table in (docs, docs.limit(0)):
+        kept = table
+        for _, stage in p.STAGES[:4]:
+            kept = stage(spark, kept, str(tmp_path))
+            assert kept.schema == docs.schema
+        wanted = [r for r in rows if r[0] != 3] if table is docs else []
+        wanted = [(*r[:1], 'my [assign]"' if r[0] == 4 else r[1], *r[2:]) for r in wanted]
+        assert sorted(map(repr, map(tuple, kept.collect()))) == sorted(map(repr, wanted))
+        packed = p.pack_sequences(spark, kept, str(tmp_path))
+        assert {r.doc_id for r in packed.collect()} == {r[0] for r in wanted}
