@@ -3,6 +3,11 @@
 Toxic documents go, one document of each group of near duplicates stays, documents that
 hold benchmark items go, secrets are masked, and what remains is packed into sequences.
 Every stage works on all that the one before it kept.
+
+All columns of the documents stay as they are, whatever their names. A null text counts as
+empty; of several empty texts one stays. Rows that repeat a doc_id share its fate: if one of
+them is a near duplicate or holds a benchmark item, all go. Rows without doc_id can't be named
+as such, so only the toxicity stage drops any. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -23,7 +28,8 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep the documents that are more likely ordinary than toxic."""
     model = toxicity.train(docs, table(spark, base_dir, "labels"), F.lit(True))
-    return toxicity.scored(docs, model).where("score < 0.5").select(*docs.columns)
+    rows = docs.select(docs["text"].alias("text"), F.struct(*[docs[c] for c in docs.columns]).alias("document"))
+    return toxicity.scored(rows, model).where("score < 0.5").select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -39,6 +45,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 def mask_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep all documents, with each secret replaced by the name of its kind."""
     masked = secrets.masked(docs, secrets.find_secrets(docs))
+    if "n_chars" not in docs.columns:
+        return masked
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
