@@ -17,6 +17,10 @@ leave few pairs to verify, and lose none:
   and one more, can't match;
 * position: behind the first common word both sides still have enough words left.
 
+Some licenses share most words with others that allow much less. So a notice also counts only
+if its telling words stand in a row somewhere in the text: "attribution 4 0" for the plainest
+of the Creative Commons licenses, whose other versions have more words in between.
+
 Built-in functions do all of it.
 """
 
@@ -51,10 +55,39 @@ NOTICES = [
             " and associated documentation files"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"
             " provided that the following conditions are met"),
+    ("lgpl", "This library is free software; you can redistribute it and/or modify it under the terms of the"
+             " GNU Lesser General Public License as published by the Free Software Foundation"),
+    ("agpl", "This program is free software: you can redistribute it and/or modify it under the terms of the"
+             " GNU Affero General Public License as published by the Free Software Foundation"),
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License"),
+    ("mpl", "Licensed under the Mozilla Public License, Version 2.0"),
+    ("epl", "made available under the terms of the Eclipse Public License"),
+    ("epl", "Licensed under the Eclipse Public License, Version 2.0"),
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+    ("cc-by-sa", "Creative Commons Attribution-ShareAlike 4.0 International"),
+    ("cc-by-nc", "Creative Commons Attribution-NonCommercial 4.0 International"),
+    ("cc-by-nd", "Creative Commons Attribution-NoDerivatives 4.0 International"),
+    ("cc-by-nc-sa", "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International"),
+    ("cc-by-nc-nd", "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International"),
 ]
 
+# Words in a row that tell a license from its neighbours. Labels not named here need none.
+TELLING = {
+    "gpl": "gnu general public license",
+    "lgpl": "lesser general public license",
+    "agpl": "affero general public license",
+    "apache": "apache license",
+    "mit": "associated documentation files",
+    "mpl": "mozilla public license",
+    "epl": "eclipse public license",
+    "cc-by": "attribution 4 0",
+    "cc-by-sa": "attribution sharealike",
+    "cc-by-nc": "attribution noncommercial 4",
+    "cc-by-nd": "attribution noderivatives",
+    "cc-by-nc-sa": "attribution noncommercial sharealike",
+    "cc-by-nc-nd": "attribution noncommercial noderivatives",
+}
+
 
 def _words(text: str) -> list[str]:
     """The different words of a template (ASCII)."""
@@ -108,8 +141,8 @@ def find_licenses(
     """(doc_id, n_words, phrases, notices) per row of ``documents``.
 
     ``phrases`` lists label, places, first and last start for each phrase that occurs;
-    ``notices`` the label and containment of every notice that a run matches, with the
-    number of the run's first word. A null text counts as empty and has neither. Rows without doc_id and
+    ``notices`` the label and containment of every notice that a run matches and whose telling
+    words the text has, with the number of the run's first word. A null text counts as empty and has neither. Rows without doc_id and
     repeated rows are treated like any other.
     """
     spark = documents.sparkSession
@@ -137,6 +170,7 @@ def find_licenses(
             F.monotonically_increasing_id().alias("row"),
             (_spaces(F.col("words")) - 1).alias("n_words"),
             _phrases(F.col("words")).alias("phrases"),
+            F.array_compact(F.array(*[F.when(~F.contains("words", F.lit(f" {p} ")), label) for label, p in TELLING.items()])).alias("untold"),
             # As the only element of an array, the words are split once and not for each run.
             F.flatten(F.transform(F.array(F.split(F.trim("words"), " ")), runs)).alias("runs"),
         ),
@@ -166,6 +200,6 @@ def find_licenses(
         .groupBy("row")
         .agg(F.collect_set(F.struct(F.col("at_word").alias("word"), "label", (F.col("shared") / F.col("size")).alias("containment"))).alias("notices"))
     )
-    return scanned.join(matched, "row", "left").select(
-        "doc_id", "n_words", "phrases", F.array_sort(F.coalesce("notices", F.array().cast(matched.schema["notices"].dataType))).alias("notices")
-    )
+    found = F.coalesce("notices", F.array().cast(matched.schema["notices"].dataType))
+    told = F.filter(found, lambda notice: ~F.array_contains("untold", notice["label"]))
+    return scanned.join(matched, "row", "left").select("doc_id", "n_words", "phrases", F.array_sort(told).alias("notices"))

@@ -4,7 +4,7 @@ import random
 import re
 import textwrap
 
-from shopvalue.llm.licenses import CONTAINMENT, NOTICES, PHRASES, find_licenses, run_lengths
+from shopvalue.llm.licenses import CONTAINMENT, NOTICES, PHRASES, TELLING, find_licenses, run_lengths
 
 
 def words(text):
@@ -28,7 +28,7 @@ def notices(text):
         for label, notice in NOTICES:
             wanted = set(words(notice))
             share = len(wanted & set(own[start : start + length])) / len(wanted)
-            if share >= CONTAINMENT:
+            if share >= CONTAINMENT and f" {TELLING.get(label, '')} ".replace("  ", " ") in f" {' '.join(own)} ":
                 out.add((start, label, round(share, 9)))
         if start + length >= len(own):
             break
@@ -70,3 +70,31 @@ def test_wrapped_notices_at_any_place(spark):
     found = find_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()
     assert len(found) == len(rows)
     assert all(r.doc_id in {n.label for n in r.notices} for r in found)
+
+
+# Sentences as they stand in projects, with the labels that a reader would give.
+KNOWN = [
+    ("Licensed under the Mozilla Public License, Version 2.0", {"mpl"}),
+    ("Licensed under the Eclipse Public License, Version 2.0 (the License)", {"epl"}),
+    ("This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0", {"epl"}),
+    ("Licensed under the Apache License, Version 2.0", {"apache"}),
+    ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public"
+     " License as published by the Free Software Foundation; either version 2.1 of the License", {"lgpl"}),
+    ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public"
+     " License as published by the Free Software Foundation", {"agpl"}),
+    ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public"
+     " License as published by the Free Software Foundation", {"gpl"}),
+    ("This work is licensed under a Creative Commons Attribution 4.0 International License.", {"cc-by"}),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", {"cc-by-sa"}),
+    ("Creative Commons Attribution-NonCommercial 4.0 International", {"cc-by-nc"}),
+    ("This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.", {"cc-by-nd"}),
+    ("This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.", {"cc-by-nc-sa"}),
+    ("Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International", {"cc-by-nc-nd"}),
+    ("The terms of this public notice were published by the general library foundation", set()),
+]
+
+
+def test_licenses_are_not_taken_for_more_permissive_neighbours(spark):
+    docs = spark.createDataFrame([(n, text) for n, (text, _) in enumerate(KNOWN)], "doc_id long, text string")
+    for r in find_licenses(docs).collect():
+        assert {n.label for n in r.notices} | {p.label for p in r.phrases} == KNOWN[r.doc_id][1], KNOWN[r.doc_id][0]
