@@ -1,8 +1,8 @@
 """Personal data replaced by surrogates of the same kind.
 
 A surrogate looks like what it replaces: letters stay letters of the same script and case,
-digits stay digits, separators stay, card numbers keep a valid check digit, addresses stay
-in a private range or reserved domain, and a name after a title keeps the ending that is
+digits stay digits, separators stay, card and bank account numbers keep valid check digits,
+addresses stay in a private range or reserved domain, and a name after a title keeps the ending that is
 usual for that title. It depends only on the secret key and on the entity, so an entity
 has the same surrogate in all documents.
 
@@ -12,7 +12,9 @@ Names are replaced word by word, whatever the title before them. So "Mr John Smi
 Two entities could still get the same surrogate, or a surrogate could be somebody's real
 data. So the distinct entities of the corpus are checked against each other: where
 surrogates collide, all but one entity try again with the next number, until all are
-distinct. Only entities that had to try again are looked up when texts are rewritten.
+distinct. Formats of fixed length hold only so many surrogates, so later tries are longer, and
+the search always ends. Only entities that had to try again are looked up when texts are
+rewritten.
 """
 
 from __future__ import annotations
@@ -37,11 +39,15 @@ _NAME = (
     rf"(?:{_CAPITAL}\.\x20?|(?:van|von|der|den|de|del|della|di|da|dos|la|le)\x20)*(?:{_CAPITAL}['’])?"
     rf"%s[^\W\d_]+(?:['’-]{_CAPITAL}[^\W\d_]+)*"
 )
+# Letters and digits of addresses, in any European spelling.
+_MAIL = "A-Za-z0-9À-ÖØ-öø-ɏ"
+_HEX = "[0-9A-Fa-f]{1,4}"
 # Kinds in order of preference where matches overlap.
 KINDS = {
-    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "email": rf"(?<![{_MAIL}._%+-])[{_MAIL}._%+-]+@[{_MAIL}-]+(?:\.[{_MAIL}-]+)+",
     "iban": r"\b[A-Z]{2}\d{2}(?:\x20?[A-Z0-9]{4}){3,7}(?:\x20?[A-Z0-9]{1,3})?\b",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)",
+    "ip6": rf"(?<![\w:])(?:(?:{_HEX}:){{7}}{_HEX}|(?=[A-Fa-f:]*\d)(?:{_HEX}:){{1,6}}(?::{_HEX}){{1,6}})(?![\w:])",
     "card": r"(?<![\d-])\d(?:[\x20-]?\d){12,18}(?![\d-]*\d)",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[\x20.-]?)?(?:\(\d{2,4}\)\x20?|\d{2,4}[\x20.-])\d{3,4}[\x20.-]\d{3,4}(?:-\d{3,4})?(?!\d)|\+\d{8,14}(?!\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
@@ -50,6 +56,7 @@ KINDS = {
 }
 _BEFORE_NAMES = [title + end for title in TITLES for end in (" ", ". ")]
 _NUMBERS = re.compile(r"\d[\dA-Z\x20().-]{5}")
+_COLONS = re.compile(r"[0-9A-Fa-f]:[0-9A-Fa-f:]*:[0-9A-Fa-f]")
 ANY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in KINDS.items()))
 NO_CARD = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in KINDS.items() if kind != "card"))
 _WORD = re.compile(r"(?<![^\W\d_])[^\W\d_a-z][^\W\d_]*")
@@ -59,11 +66,25 @@ SCRIPTS = {
     "latin": ("bcdfghklmnprstvz", "aeiou"),
     "greek": ("βγδζκλμνπρστ", "αεηιου"),
     "cyrillic": ("бвгдзклмнпрст", "аеиоу"),
+    "hebrew": ("בגדזלמנרש", "אהוי"),
+    "arabic": ("بتدرسلمن", "اوي"),
+    "han": ("明华伟芳军丽强敏", "王李张刘陈杨赵黄"),
+    "hangul": ("민서지현준영", "김이박최정강"),
 }
+# First and last letter of each script but Latin.
+_RANGES = {"greek": "ͰϿ", "cyrillic": "Ѐԯ", "hebrew": "את", "arabic": "ءي", "han": "一\u9fff", "hangul": "가힣"}
+# Tries within a format before surrogates get longer.
+MOST_TRIES = 20
 
 
 def _script(letter: str) -> str:
-    return "greek" if "Ͱ" <= letter < "Ѐ" else "cyrillic" if "Ѐ" <= letter < "԰" else "latin"
+    return next((script for script, (first, last) in _RANGES.items() if first <= letter <= last), "latin")
+
+
+def iban_rest(account: str) -> int:
+    """What checks an account number: 1 if its check digits are right."""
+    moved = re.sub(r"\s", "", account)
+    return int("".join(str(int(c, 36)) for c in moved[4:] + moved[:4])) % 97
 
 
 def valid_card(digits: str) -> bool:
@@ -120,10 +141,15 @@ def surrogate(kind: str, entity: str, key: bytes, attempt: int = 0) -> str:
         person, _, _ = entity.rpartition("@")
         # The name grows with the attempts, so even short ones become distinct.
         return f"{_alike(person + 'x' * attempt, numbers)}@{_alike('abcdef', numbers)}.example"
-    if kind == "ip":
+    if kind == "ip" and attempt < MOST_TRIES:
         return ".".join(["10", *(str(next(numbers)) for _ in range(3))])
+    if kind in ("ip", "ip6"):
+        return ":".join(["2001", "db8", *(f"{next(numbers) << 8 | next(numbers):x}" for _ in range(6))])
+    if attempt >= MOST_TRIES:
+        entity += "0" * (attempt - MOST_TRIES + 1)
     if kind == "iban":
-        return entity[:2] + _alike(entity[2:], numbers)
+        new = f"{entity[:2]}00{_alike(entity[4:], numbers)}"
+        return f"{new[:2]}{98 - iban_rest(new):02}{new[4:]}"
     if kind == "phone" and entity.startswith("+"):
         code = re.match(r"\+\d{1,3}(?=\D)|\+\d", entity)[0]
         return code + _alike(entity[len(code) :], numbers)
@@ -134,8 +160,10 @@ def surrogate(kind: str, entity: str, key: bytes, attempt: int = 0) -> str:
 
 
 def may_hold(text: str) -> bool:
-    """Whether a text has what every kind needs: an at sign, a longer number or a title."""
-    return "@" in text or _NUMBERS.search(text) is not None or any(t in text for t in _BEFORE_NAMES)
+    """Whether a text has what every kind needs: an at sign, a longer number, colons or a title."""
+    if "@" in text or _NUMBERS.search(text) is not None or any(t in text for t in _BEFORE_NAMES):
+        return True
+    return ":" in text and _COLONS.search(text) is not None
 
 
 def entities(text: str) -> Iterator[re.Match]:

@@ -3,7 +3,7 @@
 import re
 
 from shopvalue.llm import surrogates
-from shopvalue.llm.surrogates import entities, pseudonymised, surrogate, valid_card
+from shopvalue.llm.surrogates import entities, iban_rest, pseudonymised, surrogate, valid_card
 
 KEY = b"made up for the test"
 TEXT = (
@@ -26,6 +26,26 @@ def test_kinds_and_formats():
     assert re.fullmatch("Mme [А-Я][а-я]+", surrogate("name", "Mme Дубова", KEY))
 
 
+def test_international_formats():
+    # Made-up addresses and accounts.
+    text = "jörg@müller.de from 2001:db8::42:7 and fe80:0:0:0:1:2:3:4b, std::abs at 12:30:45, IBAN DE89 3704 0044 0532 0130 00, Mr 王小明, Frau Ελένη"
+    found = [(m.lastgroup, m[0]) for m in entities(text)]
+    assert [k for k, _ in found] == ["email", "ip6", "ip6", "iban", "name", "name"]
+    for kind, entity in found:
+        new = surrogate(kind, entity, KEY)
+        assert new != entity and [m.lastgroup for m in entities(new)] == [kind]
+    account = surrogate("iban", "DE89 3704 0044 0532 0130 00", KEY)
+    assert iban_rest(account) == iban_rest("DE89 3704 0044 0532 0130 00") == 1
+    assert re.sub(r"\d", "0", account) == "DE00 0000 0000 0000 0000 00"
+    assert re.fullmatch("Mr [一-\u9fff]{3,}", surrogate("name", "Mr 王小明", KEY))
+
+
+def test_no_format_runs_out_of_surrogates():
+    for kind, entity in [("ip", "42.1.2.3"), ("ssn", "123-45-6789"), ("card", "4539 1488 0343 6467"), ("phone", "555-123-4567")]:
+        late = {surrogate(kind, entity, KEY, attempt) for attempt in range(40, 60)}
+        assert len(late) == 20 and min(map(len, late)) > len(entity)
+
+
 def test_numbers_side_by_side():
     # Made-up numbers; together they look like cards with a wrong check digit.
     def kinds(text):
