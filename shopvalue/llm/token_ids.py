@@ -73,15 +73,15 @@ class WordIds:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        special = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._whole = re.compile("|".join([r"\s\s", *special])).search
+        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._long_space = re.compile(r"\s\s").search
         if self._tokenizer.get_vocab_size() > 1 << 16:
             raise ValueError("token ids must fit 16 bits")
         self._words = _Words(self._tokenizer)
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text``, two bytes each."""
-        if self._whole(text):
+        if self._long_space(text) or any(s in text for s in self._special):
             ids = self._tokenizer.encode(text, add_special_tokens=False).ids
             return np.array(ids, dtype=ID_TYPE).tobytes()
         first, *rest = text.split(" ")

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from shopvalue.llm import id_files
-from shopvalue.llm.id_coder import pack_file, unpack_file
+from shopvalue.llm.id_coder import BLOCK_IDS, decode_block, encode_block, pack_file, unpack_file
 from shopvalue.llm.token_ids import word_ids
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -29,6 +29,26 @@ def test_repetition_is_cheap_and_damage_noticed():
         unpack_file(data[:-900] + bytes([data[-900] ^ 1]) + data[-899:])
 
 
+def test_contexts_are_learnt():
+    # Made-up ids: each is one of two that its predecessor allows, so one bit tells it once that is learnt.
+    coins, ids = np.random.default_rng(1).integers(0, 2, 200_000), [7]
+    for coin in coins.tolist():
+        ids.append((ids[-1] * 31 + 109 * coin + 17) % 401)
+    assert len(encode_block(np.array(ids, dtype=np.uint16))) * 8 < 1.5 * len(ids)
+
+
+def test_blocks_stand_alone_and_notice_any_damage():
+    ids = (np.random.default_rng(2).zipf(1.2, BLOCK_IDS + 5000) % 50000).astype(np.uint16)
+    assert (unpack_file(pack_file(np.array([1]), np.array([len(ids)]), ids))[2] == ids).all()
+    block = encode_block(ids[-5000:])
+    assert (decode_block(block, 5000) == ids[-5000:]).all()
+    for at in (0, 5, len(block) // 2, len(block) - 400):
+        with pytest.raises(ValueError):
+            decode_block(block[:at] + bytes([block[at] ^ 64]) + block[at + 1 :], 5000)
+    with pytest.raises(ValueError):
+        decode_block(block[: len(block) // 8 * 4], 5000)
+
+
 def test_documents_in_order(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(id_files, "FILE_BYTES", 2000)
     rows = [(n * 7 % 101, f"text {n} " * (n % 30), n) for n in range(101)] + [(200, None, 0), (201, "", 0), (None, "lost", 0), (5, "again", 0)]
