@@ -29,7 +29,7 @@ KEY_BITS = 32  # context and id, 16 bits each
 MODELS = 4
 SHARES = 1024  # of the interval, for the models to divide
 LEVEL = np.minimum(7, np.ceil(np.log2(np.arange(1, 129)))).astype(np.int64)  # of a context, by its count
-STEPS_AT_ONCE = 4  # few enough for the processor's cache
+STEPS_AT_ONCE = 8  # between which the shares of the models change
 _LOW = np.uint64(0xFFFFFFFF)
 _32 = np.uint64(32)
 _SHARE_BITS = np.uint64(10)
@@ -91,21 +91,25 @@ class _Models:
     def __init__(self) -> None:
         self.orders = [_Order(1), _Order(KINDS), _Order(PAIRS)]
         self.served = np.ones((64, MODELS), dtype=np.int64)
-        self._share()
+        self.serve(np.zeros(0, dtype=np.int64))
+        self._level()
 
-    def _share(self) -> None:
+    def _level(self) -> None:
+        self.levels = [LEVEL[np.minimum(o.total, 127)] * step for o, step in zip(self.orders[1:], (MODELS, 8 * MODELS), strict=True)]
+
+    def serve(self, served: np.ndarray) -> None:
+        """Learn which models served in which state, and share the interval accordingly."""
+        self.served += np.bincount(served.ravel(), minlength=64 * MODELS).reshape(64, MODELS)
         shares = 1 + self.served * (SHARES - MODELS) // self.served.sum(axis=1, keepdims=True)
         shares[:, 0] += SHARES - shares.sum(axis=1)
         self.shares = shares.ravel()
         self.starts = (np.cumsum(shares, axis=1) - shares).ravel()
-        self.levels = [LEVEL[np.minimum(o.total, 127)] * step for o, step in zip(self.orders[1:], (MODELS, 8 * MODELS), strict=True)]
 
-    def learn(self, ids: np.ndarray, one: np.ndarray, two: np.ndarray, served: np.ndarray) -> None:
-        """Add ids with those before them, and which models served in which state."""
+    def learn(self, ids: np.ndarray, one: np.ndarray, two: np.ndarray) -> None:
+        """Add ids with those before them."""
         for order, context in zip(self.orders, (np.zeros_like(one), one, _pair(one, two)), strict=True):
             order.learn(context, ids)
-        self.served += np.bincount(served.ravel(), minlength=64 * MODELS).reshape(64, MODELS)
-        self._share()
+        self._level()
 
     def state(self, one: np.ndarray, pair: np.ndarray) -> np.ndarray:
         """Where the shares of these contexts start in ``shares``."""
@@ -171,19 +175,18 @@ def encode_block(ids: np.ndarray) -> bytes:
     table[: len(ids)] = ids
     before = np.zeros((steps + 2, lanes), dtype=np.int64)
     before[2:] = table.reshape(lanes, steps).T
-    served = np.zeros((steps, lanes), dtype=np.int64)
     models, interval, words = _Models(), _Interval(lanes), []
     for begin, stop in _refreshes(steps):
         for some in range(begin, stop, STEPS_AT_ONCE):
             end = min(stop, some + STEPS_AT_ONCE)
             best, *run = _route(models, before[some + 2 : end + 2], before[some + 1 : end + 1], before[some:end])
-            served[some:end] = best
             parts = [a.astype(np.uint64) for a in (models.starts[best], models.shares[best], *run)]
             for first, share, start, length, whole in zip(*parts, strict=True):
                 words.append(interval.narrow(interval.size >> _SHARE_BITS, first, share))
                 words.append(interval.narrow(interval.size // whole, start, length))
+            models.serve(best)
         if stop < steps:
-            models.learn(before[begin + 2 : stop + 2], before[begin + 1 : stop + 1], before[begin:stop], served[begin:stop])
+            models.learn(before[begin + 2 : stop + 2], before[begin + 1 : stop + 1], before[begin:stop])
             for order in models.orders:
                 order.index()
     words += [(np.arange(lanes), interval.low >> _32), (np.arange(lanes), interval.low & _LOW)]
@@ -241,9 +244,10 @@ def decode_block(data: bytes, total: int) -> np.ndarray:
     context[1] = 1
     everyone = np.arange(lanes)
     for begin, stop in _refreshes(steps):
-        model_at = np.repeat(np.tile(np.arange(MODELS), 64), models.shares)
         slots = _Slots(models)
         for step in range(begin, stop):
+            if (step - begin) % STEPS_AT_ONCE == 0:
+                model_at = np.repeat(np.tile(np.arange(MODELS), 64), models.shares)
             two, one = before[step], before[step + 1]
             pair = _pair(one, two)
             state = models.state(one, pair)
@@ -260,8 +264,10 @@ def decode_block(data: bytes, total: int) -> np.ndarray:
             narrow(unit, start - first, slots.starts[run + 1] - start)
             before[step + 2] = slots.ids[run]
             served[step] = best
+            if (step + 1 - begin) % STEPS_AT_ONCE == 0 or step + 1 == stop:
+                models.serve(served[step - (step - begin) % STEPS_AT_ONCE : step + 1])
         if stop < steps:
-            models.learn(before[begin + 2 : stop + 2], before[begin + 1 : stop + 1], before[begin:stop], served[begin:stop])
+            models.learn(before[begin + 2 : stop + 2], before[begin + 1 : stop + 1], before[begin:stop])
     ids = before[2:].T.reshape(-1)[:total].astype(np.uint16)
     if zlib.crc32(ids.astype("<u2")) != words[0]:
         raise ValueError("a block is damaged")

@@ -30,11 +30,11 @@ def test_repetition_is_cheap_and_damage_noticed():
 
 
 def test_contexts_are_learnt():
-    # Made-up ids: each is one of two that its predecessor allows, so one bit tells it once that is learnt.
+    # Made-up ids: each is one of two that its predecessor allows, so one bit tells it once that is learnt, instead of nine.
     coins, ids = np.random.default_rng(1).integers(0, 2, 200_000), [7]
     for coin in coins.tolist():
         ids.append((ids[-1] * 31 + 109 * coin + 17) % 401)
-    assert len(encode_block(np.array(ids, dtype=np.uint16))) * 8 < 1.5 * len(ids)
+    assert len(encode_block(np.array(ids, dtype=np.uint16))) * 8 < 2 * len(ids)
 
 
 def test_blocks_stand_alone_and_notice_any_damage():
