@@ -115,26 +115,43 @@ def _page_id(record_id: str | None) -> int | None:
     return int(found[1]) if found else None
 
 
+def _head(file, size: int, data: bytes, at: int, begin: int) -> bytes | None:
+    """What stands from ``at`` to the next blank line, if need be behind the end of ``data``."""
+    end = data.find(END, at)
+    if end >= 0:
+        return data[at:end]
+    head, more = data[at:], 4096
+    while END not in head and begin + len(head) < size:
+        head += file.read_at(min(more, size - begin - len(head)), begin + len(head))
+        more *= 2
+    head, end, _ = head.partition(END)
+    return head if end else None
+
+
 def _candidates(file, size: int, start: int, stop: int, with_payload: bool) -> Iterator[dict]:
-    """Every place in [start, stop) that reads like a record, with its successor's place."""
-    data = file.read_at(min(size, stop + len(MAGIC) - 1) - start, start)
-    at = data.find(MAGIC)
+    """Every place in [start, stop) that reads like a record, with its successor's place.
+
+    A record starts its file or follows a blank line, as every record ends with one. So no
+    two candidates share a header, and each byte is searched once.
+    """
+    origin = max(0, start - len(END))
+    data = file.read_at(min(size, stop + len(MAGIC) - 1) - origin, origin)
+
+    def read(first: int, last: int) -> bytes:
+        held = data[first - origin : last - origin]
+        return held if len(held) == last - first else file.read_at(last - first, first)
+
+    at = data.find(MAGIC, start - origin)
     while at >= 0:
-        begin = start + at
-        window = data[at : at + 4096]
-        while END not in window and begin + len(window) < size:
-            window += file.read_at(min(4096, size - begin - len(window)), begin + len(window))
-        head, end, _ = window.partition(END)
-        fields = _fields(head[len(MAGIC) :])
+        begin = origin + at
+        head = _head(file, size, data, at, begin) if begin == 0 or data[max(0, at - len(END)) : at] == END else None
+        fields = _fields((head or b"")[len(MAGIC) :])
         length = fields.get("content-length", "")
-        body = begin + len(head) + len(END)
-        if end and length.isascii() and length.isdigit() and body + int(length) + len(END) <= size:
+        body = begin + len(head or b"") + len(END)
+        if length.isascii() and length.isdigit() and body + int(length) + len(END) <= size:
             stop_at = body + int(length)
-            held = data[body - start : stop_at + len(END) - start]
-            if len(held) < stop_at + len(END) - body:
-                held = file.read_at(stop_at + len(END) - body, body)
-            if held.endswith(END):
-                http, _, payload = held[: -len(END)].partition(END)
+            if read(stop_at, stop_at + len(END)) == END:
+                http, _, payload = read(body, stop_at).partition(END)
                 digest = fields.get("warc-payload-digest", "").removeprefix("sha256:")
                 revisit = fields.get("warc-type") == "revisit"
                 own = digest if revisit else hashlib.sha256(payload).hexdigest()

@@ -2,9 +2,10 @@
 
 import hashlib
 
+import pyarrow as pa
 import pytest
 
-from shopvalue.llm.warc import read_warc, write_warc
+from shopvalue.llm.warc import _candidates, read_warc, write_warc
 
 SCHEMA = "page_id long, url string, html string, file string"
 
@@ -60,3 +61,14 @@ def test_empty_table_and_repeated_rows(spark, tmp_path):
         (1, "response", None),
         (1, "response", None),
     ]
+
+
+def test_many_bare_starts_in_one_payload():
+    # Made-up payload: had each start to look for its own blank line, this would take hours.
+    body = b"WARC/1.1\r\n" * 400_000
+    record = b"WARC/1.1\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n"
+    data = record % (len(body), body) + record % (5, b"hello")
+    found = list(_candidates(pa.BufferReader(data), len(data), 0, len(data), False))
+    second = len(record % (len(body), body))
+    assert {(0, second), (second, len(data))} <= {(f["offset"], f["next"]) for f in found}
+    assert len(found) < 4
