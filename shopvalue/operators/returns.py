@@ -77,3 +77,30 @@ def match_returns(units: DataFrame) -> DataFrame:
     lost = unmatched(stretches.where("returned > matched"), "returned - matched")
     nobodys = unmatched(returned.where("customer_id IS NULL OR product_name IS NULL"), "returned")
     return pieces.union(lost).union(nobodys)
+
+
+def refund_risk(units: DataFrame, matches: DataFrame) -> DataFrame:
+    """How much of each product comes back, and how soon.
+
+    Takes the results of :func:`invoice_units` and :func:`match_returns`. Columns:
+    product_name, sold, came_back (units that reverse a sale), unmatched (returned units
+    without a known sale), share (came_back of sold) and median_days from sale to return,
+    null where nothing came back. Products never sold and lines without a product are left out.
+    """
+    dates = units.select("invoice_no", "invoice_date").distinct()
+    returned, sold = (dates.select(F.col("invoice_no").alias(f"{k}_invoice_no"), F.col("invoice_date").alias(k)) for k in ("return", "sale"))
+    found = matches.where("sale_invoice_no IS NOT NULL").join(returned, "return_invoice_no").join(sold, "sale_invoice_no")
+    days = F.date_diff(F.col("return").cast("date"), F.col("sale").cast("date"))
+    back = found.groupBy("product_name").agg(
+        F.sum("quantity").alias("came_back"), F.percentile(days, F.lit(0.5), F.col("quantity")).alias("median_days")
+    )
+    products = units.where("product_name IS NOT NULL").groupBy("product_name").agg(F.sum("sold").alias("sold"), F.sum("returned").alias("returned"))
+    came_back = F.coalesce("came_back", F.lit(0))
+    return products.where("sold > 0").join(back, "product_name", "left").select(
+        "product_name",
+        "sold",
+        came_back.alias("came_back"),
+        (F.col("returned") - came_back).alias("unmatched"),
+        (came_back / F.col("sold")).alias("share"),
+        "median_days",
+    )

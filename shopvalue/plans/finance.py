@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopvalue.operators.lines import buyer_invoice_totals, invoice_spend
-from shopvalue.operators.returns import invoice_units, match_returns
+from shopvalue.operators.returns import invoice_units, match_returns, refund_risk
 from shopvalue.plans.scoring import RFM_BATCH_RUN_SQL, scored_customers
 from shopvalue.plans.sql_parts import CLEAN_LINES_CTE
 from shopvalue.session import materialize
@@ -64,6 +64,13 @@ def returns_matching(spark: SparkSession, base_dir: str) -> DataFrame:
     return match_returns(materialize(invoice_units(shop.invoices, shop.order_items)))
 
 
+def refund_risk_by_product(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each product's share of sold units that come back, to find faulty or badly described goods."""
+    shop = Shop(spark, base_dir)
+    units = materialize(invoice_units(shop.invoices, shop.order_items))
+    return refund_risk(units, match_returns(units))
+
+
 def product_price_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each product's usual price as periods without gaps.
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import itertools
+import statistics
 from collections import Counter, defaultdict
 
 import pytest
@@ -50,6 +51,26 @@ def test_returns_of_whole_tables(spark, folder):
     assert any(k[3] for k in wanted) and any(k[3] is None for k in wanted)
 
 
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_refund_risk(spark, folder):
+    tables = Shop(spark, data_dir(folder))
+    invoices, lines = tables.invoices.collect(), tables.order_items.collect()
+    day = {r[0]: r[2].date() for r in invoices}
+    sold, returned, waits = Counter(), Counter(), defaultdict(list)
+    for no, product, quantity, *_ in lines:
+        if no in day and quantity and product is not None:
+            (sold if quantity > 0 else returned)[product] += abs(quantity)
+    for (back, _, product, sale, units), times in queued(invoices, lines).items():
+        if sale is not None:
+            waits[product] += [(day[back] - day[sale]).days] * units * times
+    got = {r.product_name: tuple(r)[1:] for r in finance.refund_risk_by_product(spark, data_dir(folder)).collect()}
+    assert got == {
+        p: (n, len(waits[p]), returned[p] - len(waits[p]), len(waits[p]) / n, statistics.median(waits[p]) if waits[p] else None)
+        for p, n in sold.items()
+    }
+    assert any(waits.values())
+
+
 def test_returns_before_and_beyond_sales(spark):
     day = [dt.datetime(2011, 1, d) for d in range(1, 9)]
     heads = [("C1", 1, day[0]), ("2", 1, day[1]), ("3", 1, day[1]), ("C4", 1, day[2]), ("C5", 1, day[3]), ("6", 1, day[4])]
