@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopvalue.operators.lines import LINE_MEASURES
-from shopvalue.operators.ranking import join_null_safe
+from shopvalue.operators.ranking import join_null_safe, sent_if_few
 
 
 def any_null(cols: Sequence[str]) -> Column:
@@ -40,6 +40,16 @@ def key_violations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return join_null_safe(df, dup, cols, "left_semi")
 
 
+def unmatched_keys(child: DataFrame, parent: DataFrame, on: str, parent_key: str | None = None) -> DataFrame:
+    """Distinct values of the child's ``on`` that match no parent key; null is one of them.
+
+    Only keys are shuffled, and few are left in tables that mostly obey the rule. The child's
+    whole rows then meet them where they lie.
+    """
+    keys = parent.select(F.col(parent_key or on).alias(on))
+    return sent_if_few(child.select(on).distinct().join(keys, on, "left_anti"))
+
+
 def orphan_rows(child: DataFrame, parent: DataFrame, on: str, parent_key: str | None = None) -> DataFrame:
     """Child rows whose non-null ``on`` matches no parent key (FOREIGN KEY rule)."""
     keys = parent.select(F.col(parent_key or on).alias(on)).where(F.col(on).isNotNull())
@@ -126,7 +136,7 @@ def quarantined_order_items(invoices: DataFrame, order_items: DataFrame) -> Data
 
     Reasons are ``unknown_invoice`` and ``null_measure``.
     """
-    unknown = order_items.join(invoices.select("invoice_no"), "invoice_no", "left_anti")
+    unknown = join_null_safe(order_items, unmatched_keys(order_items, invoices, "invoice_no"), ["invoice_no"], "left_semi")
     null_measure = null_violations(order_items, LINE_MEASURES)
     return unknown.withColumn("reason", F.lit("unknown_invoice")).unionByName(
         null_measure.withColumn("reason", F.lit("null_measure"))
@@ -144,11 +154,10 @@ def quarantine_summary(failed: dict[str, DataFrame]) -> DataFrame:
 
 def validated_invoices(customers: DataFrame, invoices: DataFrame) -> DataFrame:
     """Invoices passing every invoice rule."""
-    return invoices.where(F.col("customer_id").isNotNull()).join(
-        customers.select("customer_id"), "customer_id", "left_semi"
-    ).select(*invoices.columns)
+    return join_null_safe(invoices, unmatched_keys(invoices, customers, "customer_id"), ["customer_id"], "left_anti")
 
 
 def validated_order_items(invoices: DataFrame, order_items: DataFrame) -> DataFrame:
     """Order lines passing every line rule."""
-    return order_items.dropna(subset=LINE_MEASURES).join(invoices.select("invoice_no"), "invoice_no", "left_semi")
+    unknown = unmatched_keys(order_items, invoices, "invoice_no")
+    return join_null_safe(order_items.dropna(subset=LINE_MEASURES), unknown, ["invoice_no"], "left_anti")
