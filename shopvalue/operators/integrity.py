@@ -52,8 +52,8 @@ def unmatched_keys(child: DataFrame, parent: DataFrame, on: str, parent_key: str
 
 def orphan_rows(child: DataFrame, parent: DataFrame, on: str, parent_key: str | None = None) -> DataFrame:
     """Child rows whose non-null ``on`` matches no parent key (FOREIGN KEY rule)."""
-    keys = parent.select(F.col(parent_key or on).alias(on)).where(F.col(on).isNotNull())
-    return child.where(F.col(on).isNotNull()).join(keys, on, "left_anti").select(*child.columns)
+    child = child.where(F.col(on).isNotNull())
+    return join_null_safe(child, unmatched_keys(child, parent, on, parent_key), [on], "left_semi")
 
 
 def orphan_tag_assignments(assignments: DataFrame, customers: DataFrame, tags: DataFrame) -> DataFrame:
@@ -96,6 +96,12 @@ def _count_repeated(df: DataFrame, cols: Sequence[str], rule: str) -> DataFrame:
     return key_groups(df, cols).agg(F.lit(rule).alias("rule"), rows.alias("violations"))
 
 
+def _count_unmatched(child: DataFrame, parent: DataFrame, on: str, rule: str) -> DataFrame:
+    """Child rows whose ``on`` is null or matches no parent key, from one row per key."""
+    per_key = child.groupBy(on).agg(F.count(F.lit(1)).alias("rows")).join(parent.select(on), on, "left_anti")
+    return per_key.agg(F.lit(rule).alias("rule"), F.coalesce(F.sum("rows"), F.lit(0).cast("long")).alias("violations"))
+
+
 def integrity_report(
     customers: DataFrame,
     invoices: DataFrame,
@@ -111,7 +117,7 @@ def integrity_report(
         _count(null_violations(invoices, ["customer_id"]), "invoices_customer_not_null"),
         _count(null_violations(invoices, ["invoice_date"]), "invoices_date_not_null"),
         _count(orphan_rows(invoices, customers, "customer_id"), "invoices_customer_fk"),
-        _count(order_items.join(invoices.select("invoice_no"), "invoice_no", "left_anti"), "order_items_invoice_fk"),
+        _count_unmatched(order_items, invoices, "invoice_no", "order_items_invoice_fk"),
         _count_repeated(tag_assignments, ["customer_id", "tag_id"], "tag_assignments_pair_unique"),
         _count(orphan_tag_assignments(tag_assignments, customers, tags), "tag_assignments_fk"),
     ]

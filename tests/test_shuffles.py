@@ -30,6 +30,7 @@ def no_broadcasts(spark):
 @pytest.mark.parametrize(
     "check",
     [
+        lambda invoices, items: integrity.orphan_rows(items, invoices, "invoice_no"),
         integrity.quarantined_order_items,
         integrity.validated_order_items,
     ],
