@@ -71,8 +71,12 @@ def orphan_tag_assignments(assignments: DataFrame, customers: DataFrame, tags: D
 
 
 def repeated_rows(df: DataFrame, count_col: str = "copies") -> DataFrame:
-    """Distinct rows stored more than once (nulls equal), with their number of copies."""
-    return key_groups(df, df.columns, count_col)
+    """Distinct rows stored more than once (nulls equal), with their number of copies.
+
+    Most rows are stored once, so counting them before the shuffle would fill the memory of its
+    tasks, and then their disks, without leaving fewer rows.
+    """
+    return key_groups(df.repartition(*df.columns), df.columns, count_col)
 
 
 def line_total_mismatches(order_items: DataFrame) -> DataFrame:

@@ -50,3 +50,11 @@ def test_lines_without_a_number_match_no_invoice(spark):
     assert integrity.orphan_rows(items, shop.invoices(spark), "invoice_no").count() == 0
     assert [r.invoice_no for r in integrity.quarantined_order_items(shop.invoices(spark), items).collect()] == [None]
     assert integrity.validated_order_items(shop.invoices(spark), items).count() == items.count() - 1
+
+
+def test_repeated_rows_are_counted_after_the_shuffle(spark):
+    items = shop.order_items(spark)
+    repeated = integrity.repeated_rows(items.union(items.where("invoice_no = 'D1'")))
+    text = plan(repeated, "simple")
+    assert text.rindex("Exchange") > text.rindex("Aggregate")
+    assert sorted((r.product_name, r.copies) for r in repeated.collect()) == [("CARD", 2), ("MUG", 2)]
