@@ -602,27 +602,20 @@ FROM per_segment
 def segment_product_mix(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     """Each current segment's ``k`` most bought products and their share of its lines.
 
-    Clean named lines are counted per invoice and product, then per customer and
-    product, before they meet the customers' segments, so a best seller or a large
-    account never forms one hot group. The top-k runs per segment over the small
-    per-product table. Columns: segment, rank, product_name, lines, share (percent
+    Invoices get their buyer's segment before they meet the clean named lines. So lines are
+    shuffled once, by invoice, and then counted in each task, where neither a best seller nor
+    a large account is a hot group. The top-k runs per segment over the small per-product
+    table. Columns: segment, rank, product_name, lines, share (percent
     of the segment's named clean lines); ties by product name.
     """
     shop = Shop(spark, base_dir)
     segments = scored_customers(shop).select("customer_id", "segment")
     named = shop.order_items.dropna(subset=["product_name", *lines_ops.LINE_MEASURES])
-    per_invoice = named.groupBy("invoice_no", "product_name").agg(F.count(F.lit(1)).alias("lines"))
+    lines, names = lines_ops.coded_products(named.select("invoice_no", "product_name"))
     heads = shop.invoices.where(F.col("customer_id").isNotNull() & F.col("invoice_date").isNotNull())
-    per_customer = (
-        per_invoice.join(heads.select("invoice_no", "customer_id"), "invoice_no")
-        .groupBy("customer_id", "product_name")
-        .agg(F.sum("lines").alias("lines"))
-    )
-    per_segment = materialize(
-        per_customer.join(segments, "customer_id")
-        .groupBy("segment", "product_name")
-        .agg(F.sum("lines").cast("long").alias("lines"))
-    )
+    heads = heads.join(segments, "customer_id").select("invoice_no", "segment")
+    counts = lines.join(heads, "invoice_no").groupBy("segment", "product").agg(F.count(F.lit(1)).alias("lines"))
+    per_segment = materialize(counts.join(names, "product").select("segment", "product_name", "lines"))
     # Tasks pass on only the first k products of each segment.
     order = Window.partitionBy("segment").orderBy(F.col("lines").desc(), F.col("product_name").asc())
     top = per_segment.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)

@@ -7,7 +7,7 @@ from io import StringIO
 import pytest
 
 import shop_fixture as shop
-from shopvalue.operators import integrity
+from shopvalue.operators import integrity, lines
 
 
 def plan(df, mode):
@@ -58,3 +58,15 @@ def test_repeated_rows_are_counted_after_the_shuffle(spark):
     text = plan(repeated, "simple")
     assert text.rindex("Exchange") > text.rindex("Aggregate")
     assert sorted((r.product_name, r.copies) for r in repeated.collect()) == [("CARD", 2), ("MUG", 2)]
+
+
+@pytest.mark.parametrize("sent", [100, 2])
+def test_coded_products_keep_their_names(spark, monkeypatch, sent):
+    monkeypatch.setattr(lines, "GROUPS_SENT", sent)
+    items = shop.order_items(spark).selectExpr("invoice_no", "nullif(product_name, 'CARD') AS product_name").union(
+        spark.createDataFrame([("Z1", "PEN")], "invoice_no string, product_name string")
+    )
+    coded, names = lines.coded_products(items)
+    assert dict(coded.dtypes)["product"] == ("bigint" if sent == 100 else "string")
+    back = coded.join(names, "product", "left").select("invoice_no", "product_name")
+    assert sorted(back.collect(), key=str) == sorted(items.collect(), key=str)
