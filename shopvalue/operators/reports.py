@@ -103,10 +103,10 @@ def country_customer_counts(customers: DataFrame, min_customers: int = 2) -> Dat
     )
 
 
-def product_sales(lines: DataFrame) -> DataFrame:
-    """Per product name: times_sold, total_quantity and avg_price (plain mean)."""
-    return lines.groupBy("product_name").agg(
-        F.count("product_name").alias("times_sold"),
+def product_sales(lines: DataFrame, product: str = "product_name") -> DataFrame:
+    """Per product name (or other ``product`` column): times_sold, total_quantity and avg_price (plain mean)."""
+    return lines.groupBy(product).agg(
+        F.count(product).alias("times_sold"),
         F.sum("quantity").cast("long").alias("total_quantity"),
         (F.sum("unit_price").cast("double") / F.count("unit_price")).alias("avg_price"),
     )

@@ -455,9 +455,12 @@ def loyal_top_products(
     heads = shop.invoices.where(F.col("invoice_date") >= F.lit(since).cast("timestamp_ntz")).join(
         loyal, "customer_id", "left_semi"
     )
-    lines = shop.order_items.join(heads.select("invoice_no"), "invoice_no", "left_semi")
+    lines, names = lines_ops.coded_products(shop.order_items.select("invoice_no", "product_name", "quantity", "unit_price"))
+    # Spark would move a semi-join below the coding of names, and shuffle the names after all.
+    sales = product_sales(lines.join(heads.select("invoice_no").distinct(), "invoice_no"), "product")
     return (
-        product_sales(lines)
+        sales.join(names, "product", "left")
+        .select("product_name", "times_sold", "total_quantity", "avg_price")
         .where(F.col("times_sold") >= min_lines)
         .orderBy(F.col("times_sold").desc(), F.col("product_name").asc())
         .limit(k)
