@@ -7,7 +7,7 @@ from io import StringIO
 import pytest
 
 import shop_fixture as shop
-from shopvalue.operators import integrity, lines
+from shopvalue.operators import integrity, lines, recommendations
 
 
 def plan(df, mode):
@@ -70,3 +70,25 @@ def test_coded_products_keep_their_names(spark, monkeypatch, sent):
     assert dict(coded.dtypes)["product"] == ("bigint" if sent == 100 else "string")
     back = coded.join(names, "product", "left").select("invoice_no", "product_name")
     assert sorted(back.collect(), key=str) == sorted(items.collect(), key=str)
+    assert sorted(lines.named_products(coded, names).collect(), key=str) == sorted(items.collect(), key=str)
+
+
+def test_recommendations_shuffle_each_owned_product_once(spark, no_broadcasts):
+    rows = [(i, p) for i in range(10) for p in ("AB" if i < 6 else "CD")] + [(10, "C")]
+    got = recommendations.recommended(spark.createDataFrame(rows, "customer_id long, product_name string"), 2)
+    assert "Exchange hashpartitioning" not in plan(got, "simple")  # buyers are whole rows by then
+    assert [r.product_name for r in got.where("customer_id = 10").orderBy("rank").collect()] == ["D", "A"]
+
+
+def test_owned_products_travel_without_dates(spark, no_broadcasts):
+    sold = shop.order_items(spark).where("quantity > 0").selectExpr("invoice_no", "product_name AS product")
+    owned = recommendations.owned_products(shop.customers(spark), shop.invoices(spark), sold)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan(owned, "formatted"))
+    assert not [cols for cols in shuffled if "product" in cols and "invoice_date" in cols]
+    orders = {}
+    for r in sold.join(shop.invoices(spark), "invoice_no").join(shop.customers(spark), "customer_id").collect():
+        orders.setdefault(r.customer_id, {}).setdefault((r.invoice_date, r.invoice_no), set()).add(r.product)
+    expected = {
+        (c, p, any(p in o[i] for i in o if i != max(o)), p in o[max(o)]) for c, o in orders.items() for p in set().union(*o.values())
+    }
+    assert expected and {tuple(r) for r in owned.collect()} == expected
