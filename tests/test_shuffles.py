@@ -7,7 +7,9 @@ from io import StringIO
 import pytest
 
 import shop_fixture as shop
-from shopvalue.operators import integrity, lines, recommendations
+from shopvalue.operators import baskets, integrity, lines, recommendations
+from shopvalue.session import materialize
+from shopvalue.streaming.arrivals import invoice_arrival_rows
 
 
 def plan(df, mode):
@@ -92,3 +94,12 @@ def test_owned_products_travel_without_dates(spark, no_broadcasts):
         (c, p, any(p in o[i] for i in o if i != max(o)), p in o[max(o)]) for c, o in orders.items() for p in set().union(*o.values())
     }
     assert expected and {tuple(r) for r in owned.collect()} == expected
+
+
+def test_arriving_lines_meet_their_invoices_without_names(spark, no_broadcasts):
+    items = shop.order_items(spark)
+    rows = invoice_arrival_rows(shop.invoices(spark), items)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan(rows, "formatted"))
+    assert shuffled and not [cols for cols in shuffled if "product_name" in cols]
+    landed = rows.where("is_line").select(*items.columns)
+    assert sorted(landed.collect(), key=str) == sorted(items.join(shop.invoices(spark), "invoice_no", "left_semi").collect(), key=str)
