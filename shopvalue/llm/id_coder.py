@@ -21,8 +21,8 @@ from collections.abc import Iterator
 import numpy as np
 
 KINDS = 1 << 16  # of ids
-BLOCK_IDS = 1 << 20
-LANES = 2048
+BLOCK_IDS = 1 << 21
+LANES = 4096
 LANE_IDS = 512  # at least, where a block is too short for all lanes
 PAIRS = 1 << 16  # contexts of two ids, hashed
 KEY_BITS = 32  # context and id, 16 bits each
@@ -33,7 +33,8 @@ STEPS_AT_ONCE = 8  # between which the shares of the models change
 _LOW = np.uint64(0xFFFFFFFF)
 _32 = np.uint64(32)
 _SHARE_BITS = np.uint64(10)
-_COUNT = (1 << 20) - 1
+_COUNT_BITS = 21  # hold a count of ids that a block has learnt
+_COUNT = (1 << _COUNT_BITS) - 1
 
 
 def _pair(one: np.ndarray, two: np.ndarray) -> np.ndarray:
@@ -54,6 +55,7 @@ class _Order:
     def learn(self, context: np.ndarray, ids: np.ndarray) -> None:
         self.keys = np.sort(np.concatenate([self.keys, (context << 16 | ids).ravel().astype(np.uint32)]))
         self.total += np.bincount(context.ravel(), minlength=len(self.total))
+        self.part = (1 / np.maximum(self.total, 1)).astype(np.float32)  # of a context, that one id makes
         self.first = np.cumsum(self.total) - self.total
         self.new_run = np.append(True, self.keys[1:] != self.keys[:-1])
         self.runs = np.append(np.flatnonzero(self.new_run), len(self.keys))
@@ -66,7 +68,7 @@ class _Order:
         self.table = np.zeros(1 << self.bits, dtype=np.int64)
         spot, rest = self._spot(keys)
         length = np.diff(self.runs)
-        held = rest << 40 | at - self.first[keys >> 16] << 20 | length
+        held = rest << 2 * _COUNT_BITS | at - self.first[keys >> 16] << _COUNT_BITS | length
         # Of two runs that meet in one spot, one is missed: another model codes its ids.
         # So runs of several ids are written last.
         self.table[spot] = held
@@ -82,7 +84,7 @@ class _Order:
         """Start and length of the runs, packed into one number, and whether they exist."""
         spot, rest = self._spot((context << 16 | ids).astype(np.uint32))
         held = self.table[spot]
-        return held, (held >> 40 == rest) & (held != 0)
+        return held, (held >> 2 * _COUNT_BITS == rest) & (held != 0)
 
 
 class _Models:
@@ -103,6 +105,7 @@ class _Models:
         shares = 1 + self.served * (SHARES - MODELS) // self.served.sum(axis=1, keepdims=True)
         shares[:, 0] += SHARES - shares.sum(axis=1)
         self.shares = shares.ravel()
+        self.chances = self.shares.astype(np.float32)
         self.starts = (np.cumsum(shares, axis=1) - shares).ravel()
 
     def learn(self, ids: np.ndarray, one: np.ndarray, two: np.ndarray) -> None:
@@ -155,17 +158,16 @@ def _route(models: _Models, ids: np.ndarray, one: np.ndarray, two: np.ndarray) -
     """For each id: the state with the best model; start, length and whole of its run there."""
     pair = _pair(one, two)
     state = models.state(one, pair)
-    best, chance = state, models.shares[state] / KINDS
-    run, whole = ids << 20 | 1, np.full_like(ids, KINDS)
+    best, chance = state.copy(), models.chances[state] / KINDS
+    run, whole = ids << _COUNT_BITS | 1, np.full_like(ids, KINDS)
     for k, (order, context) in enumerate(zip(models.orders, (np.zeros_like(one), one, pair), strict=True), 1):
         if len(order.keys):
             found, there = order.find(context, ids)
-            total = order.total[context]
-            own = models.shares[state + k] * (found & _COUNT) / np.maximum(total, 1)
+            own = models.chances[state + k] * (found & _COUNT).astype(np.float32) * order.part[context]
             better = there & (own > chance)
-            chance, best = np.where(better, own, chance), np.where(better, state + k, best)
-            run, whole = np.where(better, found, run), np.where(better, total, whole)
-    return best, run >> 20 & _COUNT, run & _COUNT, whole
+            for kept, new in ((chance, own), (run, found), (best, state + k), (whole, order.total[context])):
+                np.copyto(kept, new, where=better)
+    return best, run >> _COUNT_BITS & _COUNT, run & _COUNT, whole
 
 
 def encode_block(ids: np.ndarray) -> bytes:
@@ -274,7 +276,7 @@ def decode_block(data: bytes, total: int) -> np.ndarray:
     return ids
 
 
-MAGIC = b"IDS2"
+MAGIC = b"IDS3"
 
 
 def pack_file(doc_ids: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> bytes:

@@ -6,8 +6,10 @@ often than they introduce new ones: each Python worker therefore keeps the ids o
 words that it has met and asks the tokenizer only for new ones.
 
 A space between two other characters always starts a new word for these tokenizers.
-Texts with longer runs of white space, where the cut depends on what follows the run,
-go through the tokenizer whole, as do texts that spell out one of its special tokens.
+So does a single line break, which is kept with the word after it: the words on both sides
+of a break make too many pairs to remember. Texts with longer runs of white space, where the
+cut depends on what follows the run, go through the tokenizer whole, as do texts that spell
+out one of its special tokens.
 """
 
 from __future__ import annotations
@@ -21,6 +23,8 @@ import numpy as np
 ID_TYPE = np.dtype("<u2")
 # Words kept per worker (about 130 bytes each) before the store starts afresh.
 WORDS_KEPT = 1_000_000
+# Marks and first words of lines, which follow no space, kept apart from them.
+BARE_WORDS_KEPT = 1 << 14
 # How this family of tokenizers cuts a text into words.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -41,6 +45,7 @@ class _Words(dict):
         super().__init__()
         self._merge = tokenizer.model.tokenize
         self._letters = _byte_letters()
+        self._bare = lru_cache(BARE_WORDS_KEPT)(self.merged)
         self.cut = regex.compile(WORD_PATTERN).findall
 
     def merged(self, word: str) -> bytes:
@@ -52,14 +57,14 @@ class _Words(dict):
         return b"".join([t.id.to_bytes(2, "little") for t in self._merge(spelled)])
 
     def __missing__(self, chunk: str) -> bytes:
-        """Ids of a space followed by a chunk without spaces."""
+        """Ids of a chunk without spaces: with the space before it, unless a line break starts it."""
         if chunk.isalpha():
             ids = self.merged(" " + chunk)
         else:
-            words = self.cut(" " + chunk)
+            words = self.cut(chunk if chunk[:1] == "\n" else " " + chunk)
             # Only a word shorter than the chunk may be looked up, or this never ends.
             ids = b"".join(
-                [self[w[1:]] if w[0] == " " and 1 < len(w) <= len(chunk) else self.merged(w) for w in words]
+                [self[w[1:]] if w[0] == " " and 1 < len(w) <= len(chunk) else self._bare(w) for w in words]
             )
         self[chunk] = ids
         return ids
@@ -84,7 +89,7 @@ class WordIds:
         if self._long_space(text) or any(s in text for s in self._special):
             ids = self._tokenizer.encode(text, add_special_tokens=False).ids
             return np.array(ids, dtype=ID_TYPE).tobytes()
-        first, *rest = text.split(" ")
+        first, *rest = text.replace("\n", " \n").split(" ")
         words = self._words
         if len(words) > WORDS_KEPT:
             words.clear()

@@ -8,7 +8,7 @@ import pytest
 
 from shopvalue.llm import id_files
 from shopvalue.llm.id_coder import BLOCK_IDS, decode_block, encode_block, pack_file, unpack_file
-from shopvalue.llm.token_ids import word_ids
+from shopvalue.llm.token_ids import WordIds, word_ids
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -49,6 +49,21 @@ def test_blocks_stand_alone_and_notice_any_damage():
         decode_block(block[: len(block) // 8 * 4], 5000)
 
 
+def test_a_full_block_of_one_id():
+    ids = np.full(BLOCK_IDS, 7, dtype=np.uint16)
+    assert np.array_equal(decode_block(encode_block(ids), BLOCK_IDS), ids)
+
+
+def test_words_around_line_breaks_are_remembered_apart():
+    coder = WordIds(TOKENIZER)
+    words = ["tea", "Cups", "old,", "4th", "it's", "$$", "été."]
+    texts = [f"{a}\n{b} {b}\n{a}\n" for a in words for b in words] + ["\n", "\na", "a\n\nb", "a \nb", "a\n b", "a\r\nb", " a\tb\n"]
+    for text in texts:
+        ids = coder._tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(coder.encode(text), dtype="<u2").tolist() == ids
+    assert len(coder._words) < 4 * len(words)
+
+
 def test_documents_in_order(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(id_files, "FILE_BYTES", 2000)
     rows = [(n * 7 % 101, f"text {n} " * (n % 30), n) for n in range(101)] + [(200, None, 0), (201, "", 0), (None, "lost", 0), (5, "again", 0)]
